@@ -28,11 +28,40 @@ def _mean_half_up(m: re.Match) -> str:
     return f"(sign({s}) * ((2 * abs({s}) + {n}) // (2 * {n})) / {k}.0)"
 
 
+def _args(m: re.Match) -> list[str]:
+    return [x.strip() for x in m.group(1).split("|")]
+
+
+def _sphere_m(m: re.Match) -> str:
+    """``SPHERE_M[lat1 | lng1 | lat2 | lng2 | radius]``: haversine metres."""
+    la1, lo1, la2, lo2, r = _args(m)
+    h = (f"(pow(sin((radians({la2}) - radians({la1})) / 2), 2) + cos(radians({la1})) * cos(radians({la2}))"
+         f" * pow(sin((radians({lo2}) - radians({lo1})) / 2), 2))")
+    return f"({r} * 2 * asin(sqrt(least(1.0, {h}))))"
+
+
+def _geodesic_m(m: re.Match) -> str:
+    """``GEODESIC_M[lat1 | lng1 | lat2 | lng2]``: WGS84 geodesic metres (Lambert's formula)."""
+    la1, lo1, la2, lo2 = _args(m)
+    f = "(1 / 298.257223563)"
+    b1 = f"atan((1 - {f}) * tan(radians({la1})))"
+    b2 = f"atan((1 - {f}) * tan(radians({la2})))"
+    h = (f"(pow(sin(({b2} - {b1}) / 2), 2) + cos({b1}) * cos({b2})"
+         f" * pow(sin((radians({lo2}) - radians({lo1})) / 2), 2))")
+    sg = f"(2 * asin(sqrt(least(1.0, {h}))))"
+    p, q = f"(({b1} + {b2}) / 2)", f"(({b2} - {b1}) / 2)"
+    x = f"(({sg} - sin({sg})) * pow(sin({p}), 2) * pow(cos({q}), 2) / pow(cos({sg} / 2), 2))"
+    y = f"(({sg} + sin({sg})) * pow(cos({p}), 2) * pow(sin({q}), 2) / pow(sin({sg} / 2), 2))"
+    return f"(CASE WHEN {sg} = 0 THEN 0.0 ELSE 6378137.0 * ({sg} - {f} / 2 * ({x} + {y})) END)"
+
+
 def reference_sql(name: str) -> str:
     """The statement for ``name`` with embedded jobs and mean macros expanded."""
     text = "\n".join(line for line in _raw(name).splitlines() if not line.startswith("--"))
     text = re.sub(r"\{(\w+)\}", lambda m: reference_sql(m.group(1)), text)
-    return re.sub(r"MEAN_HALF_UP\[([^|\]]+)\|([^|\]]+)\|\s*(\d+)\s*\]", _mean_half_up, text).strip()
+    text = re.sub(r"MEAN_HALF_UP\[([^|\]]+)\|([^|\]]+)\|\s*(\d+)\s*\]", _mean_half_up, text)
+    text = re.sub(r"SPHERE_M\[([^\]]+)\]", _sphere_m, text)
+    return re.sub(r"GEODESIC_M\[([^\]]+)\]", _geodesic_m, text).strip()
 
 
 def available() -> list[str]:
