@@ -58,7 +58,7 @@ def _geodesic_m(m: re.Match) -> str:
 def reference_sql(name: str) -> str:
     """The statement for ``name`` with embedded jobs and mean macros expanded."""
     text = "\n".join(line for line in _raw(name).splitlines() if not line.startswith("--"))
-    text = re.sub(r"\{(\w+)\}", lambda m: reference_sql(m.group(1)), text)
+    text = re.sub(r"\{([a-z][a-z_]*)\}", lambda m: reference_sql(m.group(1)), text)
     text = re.sub(r"MEAN_HALF_UP\[([^|\]]+)\|([^|\]]+)\|\s*(\d+)\s*\]", _mean_half_up, text)
     text = re.sub(r"SPHERE_M\[([^\]]+)\]", _sphere_m, text)
     return re.sub(r"GEODESIC_M\[([^\]]+)\]", _geodesic_m, text).strip()
