@@ -183,10 +183,10 @@ def validate_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def reconcile_counts(source: DataFrame, target: DataFrame, by: str = "status") -> DataFrame:
     """Counts per value of ``by`` on both sides (missing = 0), difference and a match flag."""
-    s = source.groupBy(by).agg(F.count(F.lit(1)).alias("source_count"))
-    t = target.groupBy(by).agg(F.count(F.lit(1)).alias("target_count"))
-    j = s.join(t, s[by].eqNullSafe(t[by]), "full_outer").select(
-        F.coalesce(s[by], t[by]).alias(by), F.coalesce("source_count", F.lit(0)).cast("bigint").alias("source_count"),
+    s = source.groupBy(F.col(by).alias("_sk")).agg(F.count(F.lit(1)).alias("source_count"))
+    t = target.groupBy(F.col(by).alias("_tk")).agg(F.count(F.lit(1)).alias("target_count"))
+    j = s.join(t, F.col("_sk").eqNullSafe(F.col("_tk")), "full_outer").select(
+        F.coalesce("_sk", "_tk").alias(by), F.coalesce("source_count", F.lit(0)).cast("bigint").alias("source_count"),
         F.coalesce("target_count", F.lit(0)).cast("bigint").alias("target_count"))
     return j.withColumn("difference", F.abs(F.col("source_count") - F.col("target_count"))) \
             .withColumn("matches", F.col("difference") == 0)
