@@ -91,3 +91,15 @@ def sample_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def active_orders(spark: SparkSession, root: str) -> DataFrame:
     return R.active_orders(orders_one(tables(spark, root)))
+
+
+def export_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Export the seller performance report as headed CSV and JSON lines; return the CSV read back."""
+    from vitrine.session import run_dir
+    from vitrine.sources.export import read_csv, read_json, write_csv, write_json
+    target = target or run_dir(spark, "seller_report")
+    report = seller_performance(spark, root)
+    write_csv(report, f"{target}/csv")
+    write_json(report, f"{target}/json")
+    read_json(spark, f"{target}/json", report.schema)
+    return read_csv(spark, f"{target}/csv", report.schema)
