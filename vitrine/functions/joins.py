@@ -5,16 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast by these helpers.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest estimated size (bytes) of a side that these helpers mark for broadcast.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df``'s optimised plan (no job is run).
 
-    The count is taken on the (small, filtered) side itself. Beyond the bound
-    the frame is returned unmarked and the planner falls back to a shuffled
-    join, with AQE splitting skewed partitions.
+    For scans it comes from file sizes and is an upper bound after filters and
+    projections; plans the optimizer cannot bound report a huge value.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when its estimated size is at most ``max_bytes``.
+
+    Otherwise the frame is left unmarked: the join starts as a shuffled join,
+    and adaptive execution switches it to a broadcast at runtime only if the
+    side's *measured* shuffle output is below the adaptive broadcast threshold,
+    or splits skewed partitions when it stays a shuffled join.
+    """
+    n = estimated_bytes(df)
+    return F.broadcast(df) if n is not None and n <= max_bytes else df

@@ -64,29 +64,86 @@ def ntile_of_rank(rank: Column, n: Column, tiles: int) -> Column:
             .otherwise(r + F.floor((rank - big) / F.greatest(q, F.lit(1))) + 1).cast("int")
 
 
+# Inputs up to this many rows are ranked in one sorted task; larger ones are range-partitioned.
+SINGLE_TASK_MAX_ROWS = 2_000_000
+# Groups up to this many values use the exact percentile aggregate; larger (hot) groups are range-partitioned.
+HOT_GROUP_MIN_ROWS = 1_000_000
+
+
 def global_ntile(df: DataFrame, order: Sequence[Column], tiles: int, name: str,
-                 partitions: int | None = None) -> DataFrame:
-    """``ntile(tiles).over(Window.orderBy(*order))`` computed without a single-partition window."""
+                 partitions: int | None = None, single_task_max_rows: int = SINGLE_TASK_MAX_ROWS) -> DataFrame:
+    """``ntile(tiles).over(Window.orderBy(*order))``, exact at any size.
+
+    The input is counted first (a bounded probe: at most one row more than the
+    limit is read). A small input is ranked by the plain window in one task; a
+    large one never meets a single-partition window -- it is range-partitioned
+    and ranked with per-partition offsets.
+    """
+    if df.limit(single_task_max_rows + 1).count() <= single_task_max_rows:
+        return df.withColumn(name, F.ntile(tiles).over(Window.orderBy(*order)).cast("int"))
     ranked = distributed_rank(df, order, (), None, partitions)
     return ranked.withColumn(name, ntile_of_rank(F.col("_rank_lo"), F.col("_n"), tiles)) \
                  .drop("_rank_lo", "_rank_hi", "_n")
 
 
 def grouped_percentiles(df: DataFrame, keys: Sequence[str], value: str,
-                        quantiles: Mapping[str, float], partitions: int | None = None) -> DataFrame:
-    """Exact linearly interpolated percentiles per group.
+                        quantiles: Mapping[str, float], partitions: int | None = None,
+                        hot_group_min_rows: int = HOT_GROUP_MIN_ROWS) -> DataFrame:
+    """Exact linearly interpolated percentiles of one column per group.
 
     For group size ``n`` and quantile ``q`` the result interpolates between the
     values at 0-based ranks ``floor(q (n-1))`` and ``ceil(q (n-1))`` of the
-    ascending non-null values (the usual "linear" definition; ``q = 0.5`` is the
-    median, the mean of the two middle values for even ``n``). Equal values are
-    pre-aggregated into counts before anything is shuffled. Returns one row per
-    group having a non-null value, with ``keys`` and one column per quantile name.
+    ascending non-null values (``q = 0.5`` is the median: the mean of the two
+    middle values for even ``n``). Returns one row per group having a non-null
+    value, with ``keys`` and one column per quantile name.
+    """
+    spec = {name: (value, q) for name, q in quantiles.items()}
+    return grouped_stats(df.where(F.col(value).isNotNull()), keys, spec, {}, partitions, hot_group_min_rows)
+
+
+def grouped_stats(df: DataFrame, keys: Sequence[str], percentiles: Mapping[str, tuple[str, float]],
+                  other: Mapping[str, Column], partitions: int | None = None,
+                  hot_group_min_rows: int = HOT_GROUP_MIN_ROWS) -> DataFrame:
+    """Per group: exact percentiles ``{name: (column, q)}`` plus ordinary aggregates ``{name: Column}``.
+
+    Group sizes are measured first. When no group exceeds ``hot_group_min_rows``
+    rows, everything is one aggregation using Spark's exact ``percentile``
+    (its per-group state is bounded by that size). Hot groups above it take a
+    range-partitioned path instead: their values are pre-aggregated into
+    (value, count) pairs, spread over many tasks in value order and ranked
+    exactly with per-partition offsets, so a group holding a third of all rows
+    never lands in one task.
     """
     keys = list(keys)
-    counted = (df.select(*keys, F.col(value).cast("double").alias("_v"))
-                 .where(F.col("_v").isNotNull())
-                 .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    exact = [F.percentile(F.col(c).cast("double"), float(q)).alias(name) for name, (c, q) in percentiles.items()]
+    aggs = exact + [col.alias(name) for name, col in other.items()]
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    hot = sizes.where(F.col("_n") > hot_group_min_rows).select(*keys)
+    if hot.isEmpty():
+        return df.groupBy(*keys).agg(*aggs)
+    hot_keys = hot.select(*[F.col(k).alias(f"_h_{k}") for k in keys])
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_h_{k}"))
+    small = df.join(hot_keys, cond, "left_anti").groupBy(*keys).agg(*aggs)
+    hot_rows = df.join(hot_keys, cond, "left_semi")
+    out = hot_rows.groupBy(*keys).agg(*[col.alias(name) for name, col in other.items()]) if other \
+        else hot_rows.select(*keys).distinct()
+    for col_name in sorted({c for c, _ in percentiles.values()}):
+        qs = {name: q for name, (c, q) in percentiles.items() if c == col_name}
+        per_col = _ranked_percentiles(hot_rows, keys, col_name, qs, partitions)
+        on = F.lit(True)
+        right = per_col.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *qs)
+        for k in keys:
+            on = on & F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        out = out.join(right, on, "left").drop(*[f"_r_{k}" for k in keys])
+    return small.unionByName(out.select(*small.columns))
+
+
+def _ranked_percentiles(df: DataFrame, keys: list[str], value: str, quantiles: Mapping[str, float],
+                        partitions: int | None) -> DataFrame:
+    counted = (df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+               .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
     ranked = distributed_rank(counted, [F.col("_v").asc()], keys, "_c", partitions)
     wanted = []
     for name, q in quantiles.items():
@@ -95,13 +152,15 @@ def grouped_percentiles(df: DataFrame, keys: Sequence[str], value: str,
         for which, at in (("lo", lo), ("hi", hi)):
             wanted.append(F.when((F.col("_rank_lo") <= at) & (at <= F.col("_rank_hi")),
                                  F.struct(F.lit(name).alias("q"), F.lit(which).alias("side"),
-                                          (pos - lo).alias("frac"))))
+                                          (hi - pos).alias("w_lo"), (pos - lo).alias("w_hi"))))
     hits = (ranked.select(*keys, "_v", F.explode(F.filter(F.array(*wanted), lambda x: x.isNotNull())).alias("_t"))
-                  .select(*keys, "_v", "_t.q", "_t.side", "_t.frac"))
+                  .select(*keys, "_v", "_t.q", "_t.side", "_t.w_lo", "_t.w_hi"))
     per_q = (hits.groupBy(*keys, "q")
                  .agg(F.max(F.when(F.col("side") == "lo", F.col("_v"))).alias("_lo"),
                       F.max(F.when(F.col("side") == "hi", F.col("_v"))).alias("_hi"),
-                      F.max("frac").alias("_f"))
-                 .withColumn("_p", F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_f")))
+                      F.max("w_lo").alias("_wl"), F.max("w_hi").alias("_wh"))
+                 # Same interpolation arithmetic as Spark's percentile aggregate.
+                 .withColumn("_p", F.when((F.col("_wl") == 0) & (F.col("_wh") == 0), F.col("_lo"))
+                             .otherwise(F.col("_wl") * F.col("_lo") + F.col("_wh") * F.col("_hi"))))
     return per_q.groupBy(*keys).agg(*[F.max(F.when(F.col("q") == name, F.col("_p"))).alias(name)
                                       for name in quantiles])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.geo import (degree_box, ellipsoid_distance_m, plain_decimal_text, point_in_polygon,
                                    sphere_distance_m)
 from vitrine.functions.joins import broadcast_if_small
-from vitrine.functions.ranking import grouped_percentiles
+from vitrine.functions.ranking import grouped_stats
 
 # Inclusive lat/lng boxes (lat_lo, lat_hi, lng_lo, lng_hi): the loaders' box and
 # the tighter one of the table constraint and the exploration maps.
@@ -49,19 +49,11 @@ def zip_points(geo: DataFrame, box=LOADER_BOX) -> DataFrame:
     The medians are exact and computed with range partitioning, so a zip that
     holds a large share of all points is spread over many tasks.
     """
-    coords = geo.select(F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"),
-                        F.explode(F.array(
-                            F.struct(F.lit("lat").alias("coord"), F.col("geolocation_lat").alias("v")),
-                            F.struct(F.lit("lng").alias("coord"), F.col("geolocation_lng").alias("v")))).alias("_c"))
-    coords = coords.select("zip_code_prefix", "_c.coord", "_c.v")
-    med = grouped_percentiles(coords, ["zip_code_prefix", "coord"], "v", {"median": 0.5})
-    pts = med.groupBy("zip_code_prefix").agg(
-        F.max(F.when(F.col("coord") == "lat", F.col("median"))).alias("lat"),
-        F.max(F.when(F.col("coord") == "lng", F.col("median"))).alias("lng"))
-    names = geo.groupBy(F.col("geolocation_zip_code_prefix").alias("zip_code_prefix")).agg(
-        F.min("geolocation_city").alias("city"), F.min("geolocation_state").alias("state"))
+    pts = grouped_stats(
+        geo.withColumnRenamed("geolocation_zip_code_prefix", "zip_code_prefix"), ["zip_code_prefix"],
+        {"lat": ("geolocation_lat", 0.5), "lng": ("geolocation_lng", 0.5)},
+        {"city": F.min("geolocation_city"), "state": F.min("geolocation_state")})
     return (pts.where(in_box(F.col("lat"), F.col("lng"), box))
-            .join(names, "zip_code_prefix", "left")
             .select("zip_code_prefix", "lat", "lng", "city", "state"))
 
 
