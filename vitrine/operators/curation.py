@@ -29,9 +29,15 @@ def one_row_per_order(orders: DataFrame, columns: list[str] | None = None) -> Da
                            for c in cols])
 
 
-def unique_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Collapse exact repeated rows (all columns equal), then keep ``columns``."""
-    d = df.distinct()
+def unique_rows(df: DataFrame, columns: list[str] | None = None, key: str = "order_id") -> DataFrame:
+    """Collapse exact repeated rows (all columns equal), then keep ``columns``.
+
+    The rows are hash-partitioned on ``key`` first. That partitioning already
+    satisfies the de-duplication (``key`` is among its columns) and every later
+    join or aggregate on ``key``, so the child table is shuffled once instead
+    of once for the de-duplication and again for the join.
+    """
+    d = df.repartition(key).distinct()
     return d.select(*columns) if columns else d
 
 

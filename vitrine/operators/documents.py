@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions.joins import broadcast_if_small
+from vitrine.operators.curation import unique_rows
 
 ITEM = T.StructType([T.StructField("product_id", T.StringType()), T.StructField("seller_id", T.StringType()),
                      T.StructField("price", T.DoubleType()), T.StructField("freight_value", T.DoubleType())])
@@ -38,7 +39,7 @@ def geojson_point(lng: Column, lat: Column) -> Column:
 
 def order_items_arrays(items: DataFrame) -> DataFrame:
     """Per order: its distinct item rows as an array ordered by item id, product, seller, price."""
-    it = items.distinct()
+    it = unique_rows(items)
     packed = it.groupBy("order_id").agg(F.sort_array(F.collect_list(F.struct(
         "order_item_id", "product_id", "seller_id", F.col("price").cast("double").alias("price"),
         F.col("freight_value").cast("double").alias("freight_value")))).alias("_items"))
@@ -49,7 +50,7 @@ def order_items_arrays(items: DataFrame) -> DataFrame:
 
 def order_payment_facts(payments: DataFrame) -> DataFrame:
     """Per order: total paid and the type of the largest single payment (lowest sequence on ties)."""
-    p = payments.distinct()
+    p = unique_rows(payments)
     return p.groupBy("order_id").agg(
         F.sum("payment_value").cast("double").alias("payment_total"),
         F.min(F.struct(-F.col("payment_value"), F.col("payment_sequential"), F.col("payment_type")))

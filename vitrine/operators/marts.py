@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.joins import broadcast_if_small
 from vitrine.functions.ranking import global_ntile
+from vitrine.operators.curation import unique_rows
 
 TOTAL = "decimal(18,2)"
 MEAN = "decimal(10,2)"
@@ -47,7 +48,7 @@ def sales_by_category_monthly(orders_one: DataFrame, items: DataFrame, products:
     price and freight rounded half up to cents. Null categories are ``sin_categoria``."""
     o = delivered(orders_one).select("order_id", F.trunc(F.col("order_purchase_timestamp").cast("date"),
                                                           "month").alias("year_month"))
-    it = items.distinct().select("order_id", "product_id", "price", "freight_value")
+    it = unique_rows(items).select("order_id", "product_id", "price", "freight_value")
     cats = backfill_categories(translation, products)
     prod = products.select("product_id", "product_category_name")
     # After the backfill every non-null category has an English name; null ones get the fallback.
@@ -85,7 +86,7 @@ def customer_segments(orders_one: DataFrame, payments: DataFrame, as_of: dt.date
     with delivered, paid orders; the quintiles are exact but computed with range
     partitioning instead of a single-partition window."""
     o = delivered(orders_one).select("order_id", "customer_id", "order_purchase_timestamp")
-    pay = payments.distinct().select("order_id", "payment_value")
+    pay = unique_rows(payments).select("order_id", "payment_value")
     per_order = pay.groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
     joined = o.join(per_order, "order_id")
     asof = F.lit(as_of).cast("timestamp")
@@ -111,7 +112,7 @@ def seller_performance(sellers: DataFrame, items: DataFrame, orders_one: DataFra
     """Every seller with distinct delivered orders, item rows, sales and mean
     price (zeros when it sold nothing)."""
     o = delivered(orders_one).select("order_id")
-    it = items.distinct().select("order_id", "seller_id", "price")
+    it = unique_rows(items).select("order_id", "seller_id", "price")
     per_order = (it.join(o, "order_id").groupBy("seller_id", "order_id")
                  .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("p")))
     per_seller = (per_order.groupBy("seller_id")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.joins import broadcast_if_small
+from vitrine.operators.curation import unique_rows
 from vitrine.operators.marts import MEAN, TOTAL, delivered, mean_money
 
 
@@ -66,7 +67,7 @@ def payment_mix_by_state(orders_one: DataFrame, customers: DataFrame, payments:
     o = delivered(orders_one).where((F.col("order_purchase_timestamp") >= _ts(start)) &
                                     (F.col("order_purchase_timestamp") < _ts(end)))
     o = _orders_with_state(o.select("order_id", "customer_id"), customers)
-    p = payments.distinct().select("order_id", "payment_type", "payment_value", "payment_installments")
+    p = unique_rows(payments).select("order_id", "payment_type", "payment_value", "payment_installments")
     j = o.join(p, "order_id")
     return (j.groupBy("customer_state", "payment_type")
             .agg(F.count(F.lit(1)).alias("payments"),
@@ -127,7 +128,7 @@ def order_payment_totals(orders_one: DataFrame, customers: DataFrame, payments:
                          since=dt.datetime(2018, 6, 1), limit: int = 100) -> DataFrame:
     o = delivered(orders_one).where(F.col("order_purchase_timestamp") >= _ts(since))
     o = _orders_with_state(o.select("order_id", "customer_id"), customers)
-    p = payments.distinct().select("order_id", "payment_value")
+    p = unique_rows(payments).select("order_id", "payment_value")
     per_order = p.groupBy("order_id").agg(F.sum("payment_value").alias("total_paid"))
     return (o.join(per_order, "order_id")
             .select("order_id", "customer_state", F.col("total_paid").cast(TOTAL))
@@ -150,7 +151,7 @@ def state_dashboard(orders_one: DataFrame, customers: DataFrame, payments: DataF
                     state: str = "SP", since=dt.datetime(2018, 1, 1)) -> DataFrame:
     o = orders_one.where(F.col("order_purchase_timestamp") >= _ts(since)).select("order_id", "customer_id")
     c = customers.where(F.col("customer_state") == state).select("customer_id")
-    p = payments.distinct().select("order_id", "payment_value")
+    p = unique_rows(payments).select("order_id", "payment_value")
     j = o.join(c, "customer_id").join(p, "order_id")
     per_order = j.groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
     return per_order.agg(F.lit(state).alias("customer_state"),
@@ -163,7 +164,7 @@ def payments_by_state(orders_one: DataFrame, customers: DataFrame, payments: Dat
     ts = F.col("order_purchase_timestamp")
     o = orders_one.where((ts >= _ts(start)) & (ts < _ts(end))).select("order_id", "customer_id")
     o = _orders_with_state(o, customers)
-    p = payments.distinct().select("order_id", "payment_value")
+    p = unique_rows(payments).select("order_id", "payment_value")
     per_order = p.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"), F.sum("payment_value").alias("v"))
     return (o.join(per_order, "order_id").groupBy("customer_state")
             .agg(F.sum("n").cast("bigint").alias("payments"), F.sum("v").cast(TOTAL).alias("total_paid")))
