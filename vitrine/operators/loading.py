@@ -101,6 +101,11 @@ def order_rules(raw: DataFrame, mapping: DataFrame) -> DataFrame:
     return j.withColumn("reject_reason", reason)
 
 
+ORDER_OUTPUT_COLUMNS = ["order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
+                        "order_delivered_carrier_date", "order_delivered_customer_date",
+                        "order_estimated_delivery_date", "updated_at", "purchase_year"]
+
+
 def load_orders(raw: DataFrame, mapping: DataFrame) -> DataFrame:
     """Orders with a known customer and a valid status, re-pointed to the kept
     customer of the person, one row per order id, with the partition year."""

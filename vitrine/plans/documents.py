@@ -44,9 +44,16 @@ def build_sellers_geo(spark: SparkSession, root: str) -> DataFrame:
     return D.build_sellers_geo(t.sellers, zip_points(t.geo))
 
 
-def attach_review_scores(spark: SparkSession, root: str) -> DataFrame:
+def attach_review_scores(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store the order documents, then update their review score from each order's latest review."""
+    from vitrine.sources.collections import read_collection, replace_collection, upsert_collection
     t = tables(spark, root)
-    return D.attach_review_scores(orders_summary(spark, root), t.reviews).select("_id", "review_score")
+    target = target or run_dir(spark, "orders_summary")
+    replace_collection(orders_summary(spark, root), target, "_id", 16)
+    stored = read_collection(spark, target, D.ORDER_SUMMARY)
+    scored = D.attach_review_scores(stored, t.reviews)
+    upsert_collection(spark, target, D.ORDER_SUMMARY, scored, None, "_id", 16, f"{target}_staging")
+    return read_collection(spark, target, D.ORDER_SUMMARY).select("_id", "review_score")
 
 
 def find_documents(spark: SparkSession, root: str) -> DataFrame:

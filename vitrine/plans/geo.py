@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import geo as G
 from vitrine.plans.common import tables
+from vitrine.session import run_dir
+from vitrine.sources.snapshots import read_snapshot, write_snapshot
 
 # Region searched by points_within: (lng, lat) vertices, closed back to the first.
 REGION = [(-53.1, -22.7), (-49.0, -25.3), (-44.2, -23.4), (-44.8, -21.0), (-51.0, -19.8)]
@@ -21,8 +23,12 @@ def filter_bounding_box(spark: SparkSession, root: str) -> DataFrame:
     return G.filter_bounding_box(tables(spark, root).geo)
 
 
-def build_geo_documents(spark: SparkSession, root: str) -> DataFrame:
-    return G.build_geo_documents(tables(spark, root).geo)
+def build_geo_documents(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """One point document per zip, written as a JSON collection that keeps explicit nulls."""
+    docs = G.build_geo_documents(tables(spark, root).geo)
+    target = target or run_dir(spark, "geolocation_documents")
+    write_snapshot(docs, target, fmt="json")
+    return read_snapshot(spark, target, docs.schema, fmt="json")
 
 
 def warehouse_distances(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,8 @@ from vitrine.operators.geo import zip_points
 from vitrine.operators.marts import backfill_categories as _backfill
 from vitrine.plans.common import tables
 from vitrine.session import run_dir
+from vitrine.operators.curation import one_row_per_order
+from vitrine.sources.partitions import write_partitions
 from vitrine.sources.snapshots import read_snapshot, write_snapshot
 from vitrine.sources.tables import RawTables
 
@@ -23,8 +25,21 @@ def _orders(t: RawTables) -> DataFrame:
     return L.load_orders(t.orders, _mapping(t)[1])
 
 
-def load_geolocation(spark: SparkSession, root: str) -> DataFrame:
-    return zip_points(tables(spark, root).geo)
+def _store(df: DataFrame, target: str, name: str, partition_by=None) -> DataFrame:
+    """Write ``df`` as the next version of table ``name`` under ``target`` and read it back."""
+    spark = df.sparkSession
+    write_snapshot(df, f"{target}/{name}", partition_by=partition_by)
+    return read_snapshot(spark, f"{target}/{name}")
+
+
+def _target(spark: SparkSession, target: str | None) -> str:
+    return target or run_dir(spark, "curated")
+
+
+def load_geolocation(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """One located row per zip, stored with a point column built from lng and lat."""
+    geo = zip_points(tables(spark, root).geo).withColumn("location", F.struct(F.col("lng"), F.col("lat")))
+    return _store(geo, _target(spark, target), "geolocation").drop("location")
 
 
 def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -35,39 +50,74 @@ def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
                                     "order": t.orders.select("order_id")})
 
 
-def load_customers(spark: SparkSession, root: str) -> DataFrame:
-    return _mapping(tables(spark, root))[0]
+def load_customers(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Customers with a known zip, one per person; the id mapping of repeat customers is stored too."""
+    target = _target(spark, target)
+    customers, mapping = _mapping(tables(spark, root))
+    _store(mapping, target, "customer_id_mapping")
+    return _store(customers, target, "customers")
 
 
-def load_sellers(spark: SparkSession, root: str) -> DataFrame:
-    return L.load_sellers(tables(spark, root).sellers)
+def load_sellers(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return _store(L.load_sellers(tables(spark, root).sellers), _target(spark, target), "sellers")
 
 
-def backfill_categories(spark: SparkSession, root: str) -> DataFrame:
+def backfill_categories(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     t = tables(spark, root)
-    return _backfill(t.categories, t.products)
+    return _store(_backfill(t.categories, t.products), _target(spark, target), "product_category_name_translation")
+
 
+def load_products(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return _store(L.load_products(tables(spark, root).products), _target(spark, target), "products")
 
-def load_products(spark: SparkSession, root: str) -> DataFrame:
-    return L.load_products(tables(spark, root).products)
+
+def _reject_report(tagged: DataFrame, table: str, target: str) -> None:
+    _store(L.reject_waterfall({table: tagged}), target, f"rejects_{table}")
+
+
+def load_orders(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Valid orders re-pointed to the kept customer, stored by purchase year (plus a default
+    partition), with the rejected rows counted by reason."""
+    t = tables(spark, root)
+    target = _target(spark, target)
+    mapping = _mapping(t)[1]
+    _reject_report(L.order_rules(t.orders, mapping), "orders", target)
+    return _store(L.load_orders(t.orders, mapping), target, "orders", ["purchase_year"]).select(
+        *L.ORDER_OUTPUT_COLUMNS)
 
 
-def load_orders(spark: SparkSession, root: str) -> DataFrame:
-    return _orders(tables(spark, root))
+def _year(df: DataFrame) -> DataFrame:
+    return df.withColumn("purchase_year", L.purchase_year(F.col("order_purchase_timestamp")))
 
 
-def load_order_items(spark: SparkSession, root: str) -> DataFrame:
+def load_order_items(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Valid items of loaded orders, stored partitioned like the orders, rejects counted by first failing rule."""
     t = tables(spark, root)
-    return L.load_order_items(t.items, _orders(t), t.products, t.sellers).select(*L.ITEM_COLUMNS)
+    target = _target(spark, target)
+    orders = _orders(t)
+    _reject_report(L.item_rules(t.items, orders, t.products, t.sellers), "order_items", target)
+    items = L.load_order_items(t.items, orders, t.products, t.sellers).select(*L.ITEM_COLUMNS)
+    return _store(_year(items), target, "order_items", ["purchase_year"]).select(*L.ITEM_COLUMNS)
 
 
-def load_order_payments(spark: SparkSession, root: str) -> DataFrame:
+def load_order_payments(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Valid payments of loaded orders, stored partitioned like the orders, rejects counted by first failing rule."""
     t = tables(spark, root)
-    return L.load_order_payments(t.payments, _orders(t)).select(*L.PAYMENT_COLUMNS)
+    target = _target(spark, target)
+    orders = _orders(t)
+    _reject_report(L.payment_rules(t.payments, orders), "order_payments", target)
+    pays = L.load_order_payments(t.payments, orders).select(*L.PAYMENT_COLUMNS)
+    return _store(_year(pays), target, "order_payments", ["purchase_year"]).select(*L.PAYMENT_COLUMNS)
 
 
-def load_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return L.load_reviews(tables(spark, root).reviews)
+def load_reviews(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Reviews as a document collection with explicit nulls, plus the share without a message."""
+    target = _target(spark, target)
+    reviews = L.load_reviews(tables(spark, root).reviews)
+    write_snapshot(reviews, f"{target}/reviews", fmt="json")
+    stored = read_snapshot(spark, f"{target}/reviews", reviews.schema, fmt="json")
+    _store(L.missing_message_share(stored), target, "reviews_missing_message")
+    return stored
 
 
 def reject_waterfall(spark: SparkSession, root: str) -> DataFrame:
@@ -162,8 +212,6 @@ def load_count_report(spark: SparkSession, root: str, target: str | None = None)
 
 def write_year_partitions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write one-row-per-order orders into yearly partitions plus a default one; count orders per partition."""
-    from vitrine.operators.curation import one_row_per_order
-    from vitrine.sources.partitions import write_partitions
     target = target or run_dir(spark, "orders_by_year")
     orders = one_row_per_order(tables(spark, root).orders)
     batch = orders.withColumn("purchase_year", L.purchase_year(F.col("order_purchase_timestamp")))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import profile as E
 from vitrine.plans.common import tables
+from vitrine.session import run_dir
+from vitrine.sources.snapshots import write_snapshot
 from vitrine.sources.tables import LOAD_ORDER
 
 
@@ -52,8 +54,13 @@ def children_per_order(spark: SparkSession, root: str) -> DataFrame:
     return E.children_per_order({"items": t.items, "payments": t.payments})
 
 
-def order_calendar(spark: SparkSession, root: str) -> DataFrame:
-    return E.order_calendar(tables(spark, root).orders)
+def order_calendar(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Calendar attributes of every raw order row; the first and last purchase and the row total
+    are stored next to them as a one-row report."""
+    orders = tables(spark, root).orders
+    target = target or run_dir(spark, "order_calendar")
+    write_snapshot(E.calendar_span(orders), f"{target}/span")
+    return E.order_calendar(orders)
 
 
 def monthly_order_volume(spark: SparkSession, root: str) -> DataFrame:
