@@ -74,7 +74,7 @@ def describe_numeric(columns: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
 
 def entity_cardinalities(items: DataFrame, payments: DataFrame, reviews: DataFrame, customers: DataFrame,
                          sellers: DataFrame, products: DataFrame, approximate: bool = False,
-                         rsd: float = 0.01) -> DataFrame:
+                         rsd: float = 0.005) -> DataFrame:
     """Distinct orders with items, payments or reviews; distinct customers, persons, sellers, products.
 
     Exact counts shuffle each id column once; ``approximate=True`` uses

@@ -68,26 +68,43 @@ def autocomplete_categories(products: DataFrame, query: str, limit: int = 10,
             .select("category", "similarity_score", "products_count"))
 
 
+def _with_prefix(sets: DataFrame, key: str, grams: str, freq: DataFrame, threshold: float) -> DataFrame:
+    """The rarest ``n - ceil(t n) + 1`` trigrams of each set (ties by the trigram itself).
+
+    Under one global order (rarest first), two sets whose Jaccard similarity is
+    at least ``t`` always share a trigram within these prefixes, so joining
+    prefixes finds every qualifying pair while common trigrams -- which would
+    pair almost everything -- rarely take part.
+    """
+    exploded = sets.select(key, F.explode(grams).alias("g")).join(broadcast_if_small(freq), "g")
+    ordered = exploded.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("f", "g"))).alias("_o"))
+    n = F.size("_o")
+    keep = n - F.ceil(n * F.lit(threshold) - F.lit(1e-9)) + 1
+    return ordered.select(key, F.explode(F.slice("_o", 1, keep)).alias("_p")).select(key, F.col("_p.g").alias("g"))
+
+
 def fuzzy_join(terms: DataFrame, values: DataFrame, threshold: float = 0.3, k: int = 3) -> DataFrame:
     """Best ``k`` dictionary values per search term by trigram similarity (>= threshold).
 
-    Both sides are reduced to distinct strings with their trigram sets; trigrams
-    are exploded and equi-joined, shared trigrams counted per (term, value), and
-    ``shared / (|a| + |b| - shared)`` gives the similarity of every pair that
-    shares one -- the only pairs that can reach a positive threshold.
+    Exact prefix-filtered set-similarity join: both sides become distinct
+    strings with their trigram sets; each set indexes only its rarest
+    trigrams (see :func:`_with_prefix`), candidate pairs come from an
+    equi-join on those, and every candidate is verified with the exact
+    similarity. Pairs that cannot reach the threshold are never formed.
     """
-    t = terms.select(F.col("term")).where(F.col("term").isNotNull()).distinct() \
-             .withColumn("_ta", trigrams(F.col("term")))
-    v = values.select(F.col("value")).where(F.col("value").isNotNull()).distinct() \
-              .withColumn("_tb", trigrams(F.col("value")))
-    tg = t.select("term", F.size("_ta").alias("na"), F.explode("_ta").alias("g"))
-    vg = v.select("value", F.size("_tb").alias("nb"), F.explode("_tb").alias("g"))
-    shared = (tg.join(broadcast_if_small(vg), "g")
-              .groupBy("term", "value", "na", "nb").agg(F.count(F.lit(1)).alias("s")))
-    scored = shared.select("term", "value",
-                           (F.col("s") / (F.col("na") + F.col("nb") - F.col("s"))).alias("similarity"))
     if threshold <= 0:
         raise ValueError("fuzzy_join needs a positive threshold")
+    t = (terms.select("term").where(F.col("term").isNotNull()).distinct()
+         .withColumn("_ta", trigrams(F.col("term"))))
+    v = (values.select("value").where(F.col("value").isNotNull()).distinct()
+         .withColumn("_tb", trigrams(F.col("value"))))
+    freq = (t.select(F.explode("_ta").alias("g")).unionByName(v.select(F.explode("_tb").alias("g")))
+            .groupBy("g").agg(F.count(F.lit(1)).alias("f")))
+    tp = _with_prefix(t, "term", "_ta", freq, threshold)
+    vp = _with_prefix(v, "value", "_tb", freq, threshold)
+    candidates = tp.join(vp, "g").select("term", "value").distinct()
+    scored = (candidates.join(t, "term").join(broadcast_if_small(v), "value")
+              .select("term", "value", trigram_similarity(F.col("_ta"), F.col("_tb")).alias("similarity")))
     w = Window.partitionBy("term").orderBy(F.desc("similarity"), F.asc("value"))
     return (scored.where(F.col("similarity") >= threshold)
             .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
