@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.joins import broadcast_if_small
 from vitrine.functions.ranking import global_ntile
+from vitrine.session import materialize
 from vitrine.operators.curation import unique_rows
 
 TOTAL = "decimal(18,2)"
@@ -96,6 +97,8 @@ def customer_segments(orders_one: DataFrame, payments: DataFrame, as_of: dt.date
                  F.sum("paid").cast(TOTAL).alias("monetary_value")))
     cust = cust.withColumn("days_since_last", F.floor(
         (F.unix_micros(asof) - F.unix_micros(F.col("last_order_date"))) / F.lit(86_400_000_000)).cast("int"))
+    # One row per customer, stored once and then ranked three times.
+    cust = materialize(cust, "rfm_base")
     cid = F.col("customer_id").asc()
     scored = global_ntile(cust, [F.col("last_order_date").desc(), cid], 5, "r_score")
     scored = global_ntile(scored, [F.col("frequency").desc(), cid], 5, "f_score")

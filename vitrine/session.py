@@ -61,9 +61,21 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/vitrine/{job}/{uuid.uuid4().hex}"
 
 
+def materialize(df, job: str):
+    """Write ``df`` to a new folder under the shared work folder and read it back.
+
+    Used where a plan would otherwise be computed several times (a size probe,
+    a sampling pass, several rankings): the stored copy cuts the lineage, so a
+    lost executor recomputes from the stored files rather than from the raw tables.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so the path can be used with local file APIs."""
     return path[5:] if path.startswith("file:") else path
 
 
-__all__ = ["build_session", "work_dir", "run_dir", "local_path"]
+__all__ = ["build_session", "work_dir", "run_dir", "materialize", "local_path"]
