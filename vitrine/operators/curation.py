@@ -18,11 +18,14 @@ def one_row_per_order(orders: DataFrame, columns: list[str] | None = None) -> Da
     """One row per ``order_id``: the version with the earliest ``updated_at``,
     ties broken by the smaller ``order_status``.
 
-    Expressed as ``min(struct(...))`` per key, so it runs as a hash aggregate
-    with a map-side partial step rather than a sort-based window.
+    Expressed as ``min(struct(...))`` per key: an aggregate with a map-side
+    partial step rather than a window over every version. ``columns`` names the
+    output columns (``order_id`` included); ask only for what the job uses.
     """
-    cols = columns or ORDER_COLUMNS
-    rest = [c for c in cols if c not in ("order_id", "updated_at", "order_status")]
+    cols = list(columns or ORDER_COLUMNS)
+    # Only the requested columns enter the struct, so the scan reads only those
+    # (fields inside an aggregate are not pruned by the optimizer).
+    rest = [c for c in ORDER_COLUMNS if c in cols and c not in ("order_id", "updated_at", "order_status")]
     picked = orders.groupBy("order_id").agg(
         F.min(F.struct("updated_at", "order_status", *rest)).alias("_r"))
     return picked.select(*[F.col("order_id") if c == "order_id" else F.col(f"_r.{c}").alias(c)

@@ -24,7 +24,7 @@ EPOCH = dt.datetime(1970, 1, 1)
 
 
 def _status_table(t: RawTables) -> DataFrame:
-    return one_row_per_order(t.orders).select("order_id", "order_status", "updated_at")
+    return one_row_per_order(t.orders, ["order_id", "order_status", "updated_at"])
 
 
 def apply_updates(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def apply_updates(spark: SparkSession, root: str, target: str | None = None) ->
 
 
 def _before_after(t: RawTables) -> tuple[DataFrame, DataFrame]:
-    before = one_row_per_order(t.orders).select("order_id", "order_status")
+    before = one_row_per_order(t.orders, ["order_id", "order_status"])
     return before, X.apply_latest_changes(before, t.changes)
 
 
@@ -70,7 +70,7 @@ def run_orders_sync(t: RawTables, target: str, mode: str, as_of: dt.datetime,
     """
     spark = t.spark
     if mode == "full":
-        docs = build_orders_summary(orders_one(t), t.customers, t.items, t.payments, as_of)
+        docs = build_orders_summary(orders_one(t, "customer_id", "order_status", "order_purchase_timestamp"), t.customers, t.items, t.payments, as_of)
         replace_collection(docs, target, "_id", buckets)
         n = read_collection(spark, target, ORDER_SUMMARY).count()
         return {"inserted": n, "modified": 0, "total": n}
@@ -79,7 +79,7 @@ def run_orders_sync(t: RawTables, target: str, mode: str, as_of: dt.datetime,
     current = read_collection(spark, target, ORDER_SUMMARY)
     mark = current.agg(F.coalesce(F.max("etl_updated_at"), F.lit(EPOCH).cast("timestamp"))).scalar()
     candidates = t.orders.where(F.col("updated_at") > mark).select("order_id").distinct()
-    chosen = one_row_per_order(t.orders.join(candidates, "order_id", "left_semi")) \
+    chosen = one_row_per_order(t.orders.join(candidates, "order_id", "left_semi"), ["order_id", "updated_at"]) \
         .where(F.col("updated_at") > mark).select("order_id")
     docs = S.documents_for(t, chosen, as_of)
     counts = upsert_collection(spark, target, ORDER_SUMMARY, docs, None, "_id", buckets, f"{target}_staging")
@@ -165,7 +165,7 @@ def audit_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _marts(t: RawTables) -> list[tuple[str, DataFrame]]:
-    o = orders_one(t)
+    o = orders_one(t, "customer_id", "order_status", "order_purchase_timestamp")
     return [("sales_by_category_monthly", M.sales_by_category_monthly(o, t.items, t.products, t.categories)),
             ("customer_segments", M.customer_segments(o, t.payments, AS_OF)),
             ("seller_performance", M.seller_performance(t.sellers, t.items, o, AS_OF))]
@@ -193,7 +193,7 @@ def nightly_full_sync(spark: SparkSession, root: str, target: str | None = None)
     """Rebuild both collections in full, quarantine invalid order documents and reconcile."""
     t = tables(spark, root)
     target = target or run_dir(spark, "nightly")
-    docs = build_orders_summary(orders_one(t), t.customers, t.items, t.payments, AS_OF)
+    docs = build_orders_summary(orders_one(t, "customer_id", "order_status", "order_purchase_timestamp"), t.customers, t.items, t.payments, AS_OF)
     _, bad = validate_documents(docs)
     replace_collection(docs, f"{target}/orders_summary", "_id", BUCKETS)
     write_snapshot(bad, f"{target}/orders_summary_quarantine")
@@ -201,7 +201,7 @@ def nightly_full_sync(spark: SparkSession, root: str, target: str | None = None)
     replace_collection(catalog, f"{target}/products_catalog", "_id", BUCKETS)
     written = read_collection(spark, f"{target}/orders_summary", ORDER_SUMMARY)
     products = read_collection(spark, f"{target}/products_catalog", catalog.schema)
-    source = orders_one(t).join(written.select(F.col("_id").alias("order_id")), "order_id", "left_semi")
+    source = orders_one(t, "order_status").join(written.select(F.col("_id").alias("order_id")), "order_id", "left_semi")
     recon = reconcile_counts(source.select(F.col("order_status").alias("status")), written.select("status"))
     write_snapshot(recon, f"{target}/reconciliation")
     mismatches = read_snapshot(spark, f"{target}/reconciliation").agg(F.count_if(~F.col("matches"))).scalar()

@@ -17,6 +17,8 @@ def tables(spark: SparkSession, root: str) -> RawTables:
     return RawTables(spark, root)
 
 
-def orders_one(t: RawTables) -> DataFrame:
-    """Orders reduced to one row per order id (earliest ``updated_at``)."""
-    return one_row_per_order(t.orders)
+def orders_one(t: RawTables, *columns: str) -> DataFrame:
+    """Orders reduced to one row per order id (earliest ``updated_at``), with only
+    ``columns`` (plus the id) when given, so the scan reads only those."""
+    cols = ["order_id", *[c for c in columns if c != "order_id"]] if columns else None
+    return one_row_per_order(t.orders, cols)

@@ -27,7 +27,7 @@ TAG_QUERIES = {
 
 def orders_summary(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     t = tables(spark, root)
-    return D.build_orders_summary(orders_one(t), t.customers, t.items, t.payments, as_of)
+    return D.build_orders_summary(orders_one(t, "customer_id", "order_status", "order_purchase_timestamp"), t.customers, t.items, t.payments, as_of)
 
 
 def build_orders_summary(spark: SparkSession, root: str) -> DataFrame:

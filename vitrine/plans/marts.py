@@ -12,17 +12,17 @@ from vitrine.plans.common import AS_OF, orders_one, tables
 
 def sales_by_category_monthly(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    return M.sales_by_category_monthly(orders_one(t), t.items, t.products, t.categories)
+    return M.sales_by_category_monthly(orders_one(t, "order_status", "order_purchase_timestamp"), t.items, t.products, t.categories)
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    return M.customer_segments(orders_one(t), t.payments, AS_OF)
+    return M.customer_segments(orders_one(t, "customer_id", "order_status", "order_purchase_timestamp"), t.payments, AS_OF)
 
 
 def seller_performance(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    return M.seller_performance(t.sellers, t.items, orders_one(t), AS_OF)
+    return M.seller_performance(t.sellers, t.items, orders_one(t, "order_status"), AS_OF)
 
 
 def top_categories(spark: SparkSession, root: str) -> DataFrame:
@@ -43,12 +43,12 @@ def seller_state_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_mix_by_state(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    return R.payment_mix_by_state(orders_one(t), t.customers, t.payments)
+    return R.payment_mix_by_state(orders_one(t, "customer_id", "order_status", "order_purchase_timestamp"), t.customers, t.payments)
 
 
 def delivery_time_by_state(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    return R.delivery_time_by_state(orders_one(t), t.customers)
+    return R.delivery_time_by_state(orders_one(t, "customer_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date"), t.customers)
 
 
 def count_orders_in_ranges(spark: SparkSession, root: str) -> DataFrame:
@@ -56,12 +56,12 @@ def count_orders_in_ranges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orders_between(spark: SparkSession, root: str) -> DataFrame:
-    return R.orders_between(orders_one(tables(spark, root)))
+    return R.orders_between(orders_one(tables(spark, root), "order_status", "order_purchase_timestamp"))
 
 
 def order_payment_totals(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    return R.order_payment_totals(orders_one(t), t.customers, t.payments)
+    return R.order_payment_totals(orders_one(t, "customer_id", "order_status", "order_purchase_timestamp"), t.customers, t.payments)
 
 
 def category_revenue_since(spark: SparkSession, root: str) -> DataFrame:
@@ -77,12 +77,12 @@ def lookup_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def state_dashboard(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    return R.state_dashboard(orders_one(t), t.customers, t.payments)
+    return R.state_dashboard(orders_one(t, "customer_id", "order_purchase_timestamp"), t.customers, t.payments)
 
 
 def payments_by_state(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    return R.payments_by_state(orders_one(t), t.customers, t.payments)
+    return R.payments_by_state(orders_one(t, "customer_id", "order_purchase_timestamp"), t.customers, t.payments)
 
 
 def sample_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +90,7 @@ def sample_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def active_orders(spark: SparkSession, root: str) -> DataFrame:
-    return R.active_orders(orders_one(tables(spark, root)))
+    return R.active_orders(orders_one(tables(spark, root), "order_status", "order_purchase_timestamp"))
 
 
 def export_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

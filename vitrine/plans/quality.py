@@ -67,7 +67,7 @@ def validate_documents(spark: SparkSession, root: str, target: str | None = None
     """Validate built order documents, writing passing ones and a quarantine with the broken rules."""
     t = tables(spark, root)
     target = target or run_dir(spark, "validated_orders")
-    docs = build_orders_summary(orders_one(t), t.customers, t.items, t.payments, AS_OF)
+    docs = build_orders_summary(orders_one(t, "customer_id", "order_status", "order_purchase_timestamp"), t.customers, t.items, t.payments, AS_OF)
     good, bad = C.validate_documents(docs)
     write_snapshot(good, f"{target}/orders_summary")
     write_snapshot(bad, f"{target}/quarantine")
@@ -79,7 +79,7 @@ def _feed_state(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     t = tables(spark, root)
     latest = latest_change_per_order(t.changes)
     ids = latest.select("order_id")
-    source = one_row_per_order(t.orders).join(ids, "order_id", "left_semi")
+    source = one_row_per_order(t.orders, ["order_id", "order_status"]).join(ids, "order_id", "left_semi")
     target = latest.where(~F.col("is_delete"))
     return source, target
 
@@ -99,7 +99,7 @@ def sync_coverage(spark: SparkSession, root: str) -> DataFrame:
     """
     t = tables(spark, root)
     _, live = _feed_state(spark, root)
-    docs = build_orders_summary(orders_one(t), t.customers, t.items, t.payments, AS_OF).select(
+    docs = build_orders_summary(orders_one(t, "customer_id", "order_status", "order_purchase_timestamp"), t.customers, t.items, t.payments, AS_OF).select(
         F.col("_id").alias("order_id"))
     documented = live.select("order_id").join(docs, "order_id", "left_semi")
     return C.sync_coverage(t.orders.select("order_id"), documented)

@@ -58,7 +58,8 @@ def documents_for(tables: RawTables, ids: DataFrame, as_of) -> DataFrame:
     those orders (a broadcast semi-join when the id set is small) before any
     shuffle, so a micro-batch costs in proportion to the orders it touches."""
     keys = broadcast_if_small(ids.select("order_id").distinct())
-    orders = one_row_per_order(tables.orders.join(keys, "order_id", "left_semi"))
+    orders = one_row_per_order(tables.orders.join(keys, "order_id", "left_semi"),
+                               ["order_id", "customer_id", "order_status", "order_purchase_timestamp"])
     items = tables.items.join(keys, "order_id", "left_semi")
     payments = tables.payments.join(keys, "order_id", "left_semi")
     return build_orders_summary(orders, tables.customers, items, payments, as_of)
