@@ -62,5 +62,5 @@ def test_distributed_rank_windows_only_within_partitions(spark):
     plan = _plan(distributed_rank(df, [F.col("v"), F.col("id")], [], None, 8))
     assert "rangepartitioning(v" in plan
     # The only window over the data rows is partitioned by the range partition id.
-    data_windows = [line for line in plan.split("\n") if "Window [sum(_w" in line]
-    assert data_windows and all("[_pid" in line for line in data_windows)
+    data_windows = [line for line in plan.split("\n") if "AS _cum" in line]
+    assert data_windows and all("windowspecdefinition(_pid" in line for line in data_windows)
