@@ -28,8 +28,62 @@ def _mean_half_up(m: re.Match) -> str:
     return f"(sign({s}) * ((2 * abs({s}) + {n}) // (2 * {n})) / {k}.0)"
 
 
-def _args(m: re.Match) -> list[str]:
-    return [x.strip() for x in m.group(1).split("|")]
+class _Call:
+    """Arguments of one macro call, split on top-level ' | ' separators."""
+
+    def __init__(self, body: str):
+        self.body = body
+
+    def group(self, i: int) -> str:
+        return self.body
+
+    def groups(self) -> tuple[str, ...]:
+        return tuple(_split_top(self.body))
+
+
+def _split_top(body: str) -> list[str]:
+    parts, depth, start, i = [], 0, 0, 0
+    while i < len(body):
+        ch = body[i]
+        if ch in "([":
+            depth += 1
+        elif ch in ")]":
+            depth -= 1
+        elif depth == 0 and body.startswith(" | ", i):
+            parts.append(body[start:i])
+            start = i + 3
+            i += 3
+            continue
+        i += 1
+    parts.append(body[start:])
+    return [p.strip() for p in parts]
+
+
+def _expand(text: str, name: str, fn) -> str:
+    """Replace every ``NAME[...]`` (brackets balanced) with ``fn(call)``, innermost arguments first."""
+    out, i = [], 0
+    token = name + "["
+    while True:
+        j = text.find(token, i)
+        if j < 0:
+            out.append(text[i:])
+            return "".join(out)
+        depth, k = 0, j + len(name)
+        while True:
+            if text[k] == "[":
+                depth += 1
+            elif text[k] == "]":
+                depth -= 1
+                if depth == 0:
+                    break
+            k += 1
+        out.append(text[i:j])
+        out.append(fn(_Call(text[j + len(token):k])))
+        i = k + 1
+
+
+def _args(m) -> list[str]:
+    return list(m.groups()) if isinstance(m, _Call) else _split_top(m.group(1))
 
 
 def _sphere_m(m: re.Match) -> str:
@@ -55,13 +109,31 @@ def _geodesic_m(m: re.Match) -> str:
     return f"(CASE WHEN {sg} = 0 THEN 0.0 ELSE 6378137.0 * ({sg} - {f} / 2 * ({x} + {y})) END)"
 
 
+def _trigrams(m: re.Match) -> str:
+    """``TRIGRAMS[text]``: distinct trigrams of the words (non-alphanumerics split) padded '  w '."""
+    x = _args(m)[0]
+    words = f"list_filter(regexp_split_to_array(lower({x}), '[^\\p{{L}}\\p{{N}}]+'), lambda w: len(w) > 0)"
+    grams = (f"list_transform({words}, lambda w: list_transform(range(1, len('  ' || w || ' ') - 1), "
+             f"lambda i: substring('  ' || w || ' ', i, 3)))")
+    return f"list_distinct(flatten({grams}))"
+
+
+def _trigram_sim(m: re.Match) -> str:
+    """``TRIGRAM_SIM[a | b]``: shared trigrams over all distinct trigrams (0 when both are empty)."""
+    a, b = _args(m)
+    return (f"(CASE WHEN len(list_distinct(list_concat({a}, {b}))) = 0 THEN 0.0 ELSE "
+            f"len(list_intersect({a}, {b}))::DOUBLE / len(list_distinct(list_concat({a}, {b}))) END)")
+
+
 def reference_sql(name: str) -> str:
     """The statement for ``name`` with embedded jobs and mean macros expanded."""
     text = "\n".join(line for line in _raw(name).splitlines() if not line.startswith("--"))
     text = re.sub(r"\{([a-z][a-z_]*)\}", lambda m: reference_sql(m.group(1)), text)
     text = re.sub(r"MEAN_HALF_UP\[([^|\]]+)\|([^|\]]+)\|\s*(\d+)\s*\]", _mean_half_up, text)
-    text = re.sub(r"SPHERE_M\[([^\]]+)\]", _sphere_m, text)
-    return re.sub(r"GEODESIC_M\[([^\]]+)\]", _geodesic_m, text).strip()
+    for name, fn in (("TRIGRAM_SIM", _trigram_sim), ("TRIGRAMS", _trigrams), ("SPHERE_M", _sphere_m),
+                     ("GEODESIC_M", _geodesic_m)):
+        text = _expand(text, name, fn)
+    return text.strip()
 
 
 def available() -> list[str]:
