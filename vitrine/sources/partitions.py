@@ -14,14 +14,9 @@ def write_partitions(batch: DataFrame, path: str, partition_column: str) -> Data
     A null partition value lands in Spark's default partition folder. Returns
     the whole stored table read back.
     """
-    spark = batch.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        batch.write.mode("overwrite").partitionBy(partition_column).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-    return spark.read.parquet(path)
+    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_column).parquet(path))
+    return batch.sparkSession.read.parquet(path)
 
 
 def insert_ignore(spark: SparkSession, path: str, batch: DataFrame, key: Sequence[str],
