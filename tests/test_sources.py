@@ -56,7 +56,8 @@ def test_bucketed_upsert_is_idempotent(spark, workdir):
 def test_csv_and_json_exports_read_back_exactly(spark, workdir):
     # Made-up report rows with a null city, an empty city, quotes, a line break and microseconds.
     rows = [("s1", None, 'a "b"\nc', 3, Decimal("10.50"), dt.datetime(2021, 6, 30, 1, 2, 3, 450000)),
-            ("s2", "SP", "", 0, Decimal("0.00"), dt.datetime(2021, 6, 30))]
+            ("s2", "SP", "", 0, Decimal("0.00"), dt.datetime(2021, 6, 30)),
+            ("s3", " sp", "  Campo Matião D'Oeste  ", 1, Decimal("1.00"), dt.datetime(2021, 6, 30))]
     df = spark.createDataFrame(rows, "seller_id string, seller_state string, seller_city string, n bigint, "
                                      "gross decimal(18,2), computed_at timestamp")
     write_csv(df, os.path.join(workdir, "csv"))
