@@ -87,12 +87,20 @@ def run_orders_sync(t: RawTables, target: str, mode: str, as_of: dt.datetime,
     return counts
 
 
+def _report_counts(spark: SparkSession, target: str, mode: str, as_of: dt.datetime, counts: dict[str, int]) -> None:
+    """Append one row (mode, as_of, inserted, modified, total) to the sync report next to the collection."""
+    row = [(mode, as_of, counts.get("inserted", 0), counts.get("modified", 0), counts.get("total", 0))]
+    spark.createDataFrame(row, "mode string, as_of timestamp, inserted bigint, modified bigint, total bigint") \
+        .write.mode("append").parquet(f"{target}_sync_report")
+
+
 def sync_orders_summary(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """A full sync at mid-2018, then an incremental sync at the reference time; the collection after both."""
+    """A full sync at mid-2018, then an incremental sync at the reference time; the collection after both.
+    Each run's inserted, modified and total counts are appended to the sync report."""
     t = tables(spark, root)
     target = target or run_dir(spark, "orders_summary")
-    run_orders_sync(t, target, "full", dt.datetime(2018, 7, 1))
-    run_orders_sync(t, target, "incremental", AS_OF)
+    for mode, as_of in (("full", dt.datetime(2018, 7, 1)), ("incremental", AS_OF)):
+        _report_counts(spark, target, mode, as_of, run_orders_sync(t, target, mode, as_of))
     return read_collection(spark, target, ORDER_SUMMARY)
 
 
@@ -127,8 +135,8 @@ def sync_products_catalog(spark: SparkSession, root: str, target: str | None = N
     """A full then an incremental catalogue sync; the catalogue after both."""
     t = tables(spark, root)
     target = target or run_dir(spark, "products_catalog")
-    run_products_sync(t, target, "full", dt.datetime(2018, 7, 1))
-    run_products_sync(t, target, "incremental", AS_OF)
+    for mode, as_of in (("full", dt.datetime(2018, 7, 1)), ("incremental", AS_OF)):
+        _report_counts(spark, target, mode, as_of, run_products_sync(t, target, mode, as_of))
     return read_collection(spark, target, build_products_catalog(t.products, t.categories, AS_OF).schema)
 
 
