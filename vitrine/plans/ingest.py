@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.ids import normalize_hex_id, surrogate_uuid
+
 from vitrine.operators import loading as L
 from vitrine.operators.documents import enrich_products as _enrich
 from vitrine.operators.geo import zip_points
@@ -160,22 +162,29 @@ def run_full_load(spark: SparkSession, root: str, target: str) -> dict[str, str]
         out[name] = write_snapshot(df, f"{target}/{name}", partition_by=partition_by)
         return read_snapshot(spark, f"{target}/{name}")
 
+    def key(entity: str, column: str) -> Column:
+        # The same natural id gives the same key in every table, run and slice: no lookup map.
+        return surrogate_uuid(entity, normalize_hex_id(F.col(column))).alias(f"{entity}_uuid")
+
     geo = zip_points(t.geo).withColumn("location", F.struct(F.col("lng"), F.col("lat")))
     geo = write("geolocation", geo)
     write("product_category_name_translation", _backfill(t.categories, t.products))
     customers, mapping = L.load_customers(t.customers, geo)
     mapping = write("customer_id_mapping", mapping)
-    write("customers", customers)
-    sellers = write("sellers", L.load_sellers(t.sellers))
+    write("customers", customers.select("*", key("customer", "customer_id")))
+    sellers = write("sellers", L.load_sellers(t.sellers).select("*", key("seller", "seller_id")))
     products = _enrich(t.products, t.categories).select("product_id", "specifications", "tags", "photos")
-    products = write("products", L.load_products(t.products).join(products, "product_id", "left"))
-    orders = write("orders", L.load_orders(t.orders, mapping), ["purchase_year"])
+    products = write("products", L.load_products(t.products).join(products, "product_id", "left")
+                     .select("*", key("product", "product_id")))
+    orders = write("orders", L.load_orders(t.orders, mapping).select(
+        "*", key("order", "order_id"), key("customer", "customer_id")), ["purchase_year"])
     year = L.purchase_year(F.col("order_purchase_timestamp")).alias("purchase_year")
-    write("order_items", L.load_order_items(t.items, orders, products, sellers).select(*L.ITEM_COLUMNS, year),
-          ["purchase_year"])
-    write("order_payments", L.load_order_payments(t.payments, orders).select(*L.PAYMENT_COLUMNS, year),
-          ["purchase_year"])
-    write("reviews", L.load_reviews(t.reviews))
+    write("order_items", L.load_order_items(t.items, orders, products, sellers).select(
+        *L.ITEM_COLUMNS, key("order", "order_id"), key("product", "product_id"), key("seller", "seller_id"), year),
+        ["purchase_year"])
+    write("order_payments", L.load_order_payments(t.payments, orders).select(
+        *L.PAYMENT_COLUMNS, key("order", "order_id"), year), ["purchase_year"])
+    write("reviews", L.load_reviews(t.reviews).select("*", key("order", "order_id")))
     return out
 
 
