@@ -8,7 +8,6 @@ multiply payments nor payments items, and every aggregate is keyed on
 from __future__ import annotations
 
 import datetime as dt
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -221,7 +220,3 @@ def filter_by_tags(products: DataFrame, queries: Mapping[str, tuple[str, Sequenc
         hits.append(F.when(ok, F.lit(name)))
     return (products.select("product_id", F.explode(F.array_compact(F.array(*hits))).alias("query"))
             .select("query", "product_id"))
-
-
-def parse_fragment(text: str):
-    return json.loads(text)

@@ -12,7 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.joins import broadcast_if_small
 from vitrine.operators.curation import ORDER_STATUSES, PAYMENT_TYPES
 
 STATE_PATTERN = "^[A-Z]{2}$"
