@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import regex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +43,19 @@ def trigram_similarity(a: Column, b: Column) -> Column:
         F.size(F.array_intersect(a, b)).cast("double") / union)
 
 
+def query_trigrams(query: str) -> list[str]:
+    """Trigram set of a literal query, computed once on the driver with the same
+    rules as :func:`trigrams` (so the per-row plan only sees a constant array)."""
+    grams: set[str] = set()
+    for w in regex.split(r"[^\p{L}\p{N}]+", query.lower()):
+        if w:
+            p = "  " + w + " "
+            grams.update(p[i:i + 3] for i in range(len(p) - 2))
+    return sorted(grams)
+
+
 def similarity(text, query: str) -> Column:
     """Trigram similarity of a text column to a literal query."""
-    return trigram_similarity(trigrams(text), trigrams(F.lit(query)))
+    grams = query_trigrams(query)
+    literal = F.array(*[F.lit(g) for g in grams]) if grams else F.array().cast("array<string>")
+    return trigram_similarity(trigrams(text), literal)

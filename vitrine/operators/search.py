@@ -17,20 +17,25 @@ from vitrine.functions.joins import broadcast_if_small
 from vitrine.functions.text import similarity, trigram_similarity, trigrams, words
 
 
-def _distinct_categories(products: DataFrame) -> DataFrame:
-    return (products.select(F.col("product_category_name").alias("category"))
-            .where(F.col("category").isNotNull()).distinct())
-
-
 def scored_categories(products: DataFrame, query: str) -> DataFrame:
-    return _distinct_categories(products).withColumn("similarity", similarity(F.col("category"), query))
+    """Distinct non-null categories with their product count and similarity to ``query``.
+
+    The similarity is computed once per distinct value. It is tied to the
+    aggregate's count so that a filter on it stays above the aggregation
+    instead of being pushed down to every product row.
+    """
+    counts = (products.where(F.col("product_category_name").isNotNull())
+              .groupBy(F.col("product_category_name").alias("category"))
+              .agg(F.count(F.lit(1)).alias("products_count")))
+    return counts.withColumn("similarity", F.when(F.col("products_count") > 0,
+                                                  similarity(F.col("category"), query)))
 
 
 def fuzzy_search(products: DataFrame, query: str, threshold: float = 0.3, k: int = 5,
                  extra_columns: Sequence[str] = ()) -> DataFrame:
     """Product rows whose category resembles ``query`` (similarity >= threshold), best first."""
     hits = scored_categories(products, query).where(F.col("similarity") >= threshold)
-    hits = hits.withColumnRenamed("category", "product_category_name")
+    hits = hits.select(F.col("category").alias("product_category_name"), "similarity")
     return (products.select("product_id", "product_category_name", *extra_columns)
             .join(broadcast_if_small(hits), "product_category_name")
             .select("product_id", "product_category_name", *extra_columns, "similarity")
@@ -60,9 +65,7 @@ def fuzzy_search_filtered(products: DataFrame, query: str, min_photos: int = 5,
 def autocomplete_categories(products: DataFrame, query: str, limit: int = 10,
                             min_similarity: float = 0.2) -> DataFrame:
     """Category suggestions with similarity and product count, best score then most products."""
-    counts = (products.where(F.col("product_category_name").isNotNull())
-              .groupBy(F.col("product_category_name").alias("category")).agg(F.count(F.lit(1)).alias("products_count")))
-    return (counts.withColumn("similarity_score", similarity(F.col("category"), query))
+    return (scored_categories(products, query).withColumnRenamed("similarity", "similarity_score")
             .where(F.col("similarity_score") >= min_similarity)
             .orderBy(F.desc("similarity_score"), F.desc("products_count"), "category").limit(limit)
             .select("category", "similarity_score", "products_count"))
