@@ -188,3 +188,53 @@ def active_orders(orders_one: DataFrame) -> DataFrame:
             .select("order_id", "order_status", "order_purchase_timestamp"))
 
 
+
+
+def order_status_funnel(orders_one: DataFrame) -> DataFrame:
+    """Per purchase month: orders, and how many reached approval, carrier hand-off and
+    customer delivery, with the median hours between consecutive steps (exact medians;
+    a hot month is range-partitioned rather than sent to one task)."""
+    from vitrine.functions.ranking import grouped_stats
+    ts = F.col("order_purchase_timestamp")
+    month = F.trunc(ts.cast("date"), "month").alias("month")
+
+    def hours(later: str, earlier) -> Column:
+        return (F.unix_micros(F.col(later)) - F.unix_micros(earlier)) / F.lit(3_600_000_000.0)
+    steps = orders_one.select(
+        month, "order_id",
+        F.col("order_approved_at").isNotNull().alias("approved"),
+        F.col("order_delivered_carrier_date").isNotNull().alias("shipped"),
+        F.col("order_delivered_customer_date").isNotNull().alias("delivered"),
+        hours("order_approved_at", ts).alias("h_approve"),
+        hours("order_delivered_carrier_date", F.col("order_approved_at")).alias("h_ship"),
+        hours("order_delivered_customer_date", F.col("order_delivered_carrier_date")).alias("h_deliver"))
+    return grouped_stats(
+        steps, ["month"],
+        {"median_hours_to_approve": ("h_approve", 0.5), "median_hours_to_carrier": ("h_ship", 0.5),
+         "median_hours_to_customer": ("h_deliver", 0.5)},
+        {"orders": F.count(F.lit(1)), "approved": F.count_if("approved"), "shipped": F.count_if("shipped"),
+         "delivered": F.count_if("delivered")}
+    ).select("month", F.col("orders").cast("bigint"), F.col("approved").cast("bigint"),
+             F.col("shipped").cast("bigint"), F.col("delivered").cast("bigint"),
+             "median_hours_to_approve", "median_hours_to_carrier", "median_hours_to_customer")
+
+
+def customer_repeat_rate(orders_one: DataFrame, customers: DataFrame,
+                         windows_days: tuple[int, ...] = (90, 180, 365)) -> DataFrame:
+    """Per cohort (month of a person's first delivered purchase): persons, and persons whose
+    second delivered purchase came within each window of days after the first.
+
+    Two aggregations per person (first purchase, then the earliest later one)
+    instead of a window over each person's history.
+    """
+    people = customers.select("customer_id", "customer_unique_id")
+    buys = (delivered(orders_one).join(people, "customer_id")
+            .select("customer_unique_id", F.col("order_purchase_timestamp").alias("ts")))
+    first = buys.groupBy("customer_unique_id").agg(F.min("ts").alias("first_ts"))
+    second = (buys.join(first, "customer_unique_id").where(F.col("ts") > F.col("first_ts"))
+              .groupBy("customer_unique_id").agg(F.min("ts").alias("second_ts")))
+    p = first.join(second, "customer_unique_id", "left")
+    gap = (F.unix_micros("second_ts") - F.unix_micros("first_ts")) / F.lit(86_400_000_000.0)
+    return (p.groupBy(F.trunc(F.col("first_ts").cast("date"), "month").alias("cohort_month"))
+            .agg(F.count(F.lit(1)).alias("persons"),
+                 *[F.count_if(gap <= d).alias(f"repeat_within_{d}d") for d in windows_days]))

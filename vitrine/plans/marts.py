@@ -103,3 +103,15 @@ def export_report(spark: SparkSession, root: str, target: str | None = None) ->
     write_json(report, f"{target}/json")
     read_json(spark, f"{target}/json", report.schema)
     return read_csv(spark, f"{target}/csv", report.schema)
+
+
+def order_status_funnel(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return R.order_status_funnel(orders_one(t, "order_purchase_timestamp", "order_approved_at",
+                                            "order_delivered_carrier_date", "order_delivered_customer_date"))
+
+
+def customer_repeat_rate(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return R.customer_repeat_rate(orders_one(t, "customer_id", "order_status", "order_purchase_timestamp"),
+                                  t.customers)
