@@ -32,15 +32,16 @@ def one_row_per_order(orders: DataFrame, columns: list[str] | None = None) -> Da
                            for c in cols])
 
 
-def unique_rows(df: DataFrame, columns: list[str] | None = None, key: str = "order_id") -> DataFrame:
+def unique_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Collapse exact repeated rows (all columns equal), then keep ``columns``.
 
-    The rows are hash-partitioned on ``key`` first. That partitioning already
-    satisfies the de-duplication (``key`` is among its columns) and every later
-    join or aggregate on ``key``, so the child table is shuffled once instead
-    of once for the de-duplication and again for the join.
+    The de-duplication is keyed on every column, with a map-side partial step,
+    so the rows of one very large order are spread over many tasks; the join
+    on ``order_id`` that follows is a sort-merge join whose skewed partitions
+    adaptive execution splits. (Partitioning on ``order_id`` first would save a
+    shuffle but would put all rows of a hot order into one task.)
     """
-    d = df.repartition(key).distinct()
+    d = df.distinct()
     return d.select(*columns) if columns else d
 
 
