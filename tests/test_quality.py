@@ -17,9 +17,9 @@ def _promo(pid, product, start, end):
             "period": (start, end), "created_at": D(2018, 1, 1)}
 
 
-def _pairs(spark, promos, bucket_days=30):
+def _pairs(spark, promos, min_bucket_hours=1.0):
     return sorted((r["promotion_id_a"], r["promotion_id_b"], r["overlap_start"], r["overlap_end"])
-                  for r in C.find_promotion_overlaps(frame(spark, "promotions", promos), bucket_days).collect())
+                  for r in C.find_promotion_overlaps(frame(spark, "promotions", promos), min_bucket_hours).collect())
 
 
 def test_touching_periods_do_not_overlap(spark):
@@ -57,8 +57,19 @@ def test_overlap_pairs_match_brute_force_for_any_bucket_width(spark):
             hi = eb if ea is None else ea if eb is None else min(ea, eb)
             if lo is None or hi is None or lo < hi:
                 expected.append((a["promotion_id"], b["promotion_id"], lo, hi))
-    assert _pairs(spark, promos, 30) == sorted(expected)
-    assert _pairs(spark, promos, 1) == sorted(expected)
+    assert _pairs(spark, promos) == sorted(expected)
+    assert _pairs(spark, promos, 24 * 30) == sorted(expected)
+    assert _pairs(spark, promos, 0.01) == sorted(expected)
+
+
+def test_many_short_promotions_on_one_product_form_few_candidates(spark):
+    # One product with 400 back-to-back one-hour promotions and one overlapping pair.
+    start = D(2018, 1, 1)
+    promos = [_promo(f"h{i:03d}", "hot", start + dt.timedelta(hours=i), start + dt.timedelta(hours=i + 1))
+              for i in range(400)]
+    promos.append(_promo("zz", "hot", start + dt.timedelta(hours=5, minutes=30), start + dt.timedelta(hours=6)))
+    assert _pairs(spark, promos) == [("h005", "zz", start + dt.timedelta(hours=5, minutes=30),
+                                      start + dt.timedelta(hours=6))]
 
 
 def test_keys_with_a_null_part_never_collide(spark):

@@ -116,29 +116,39 @@ def apply_delete_policy(products: DataFrame, items: DataFrame, promotions: DataF
             promotions.join(deleted, "product_id", "left_anti"))
 
 
-def find_promotion_overlaps(promotions: DataFrame, bucket_days: int = 30) -> DataFrame:
+def find_promotion_overlaps(promotions: DataFrame, min_bucket_hours: float = 1.0) -> DataFrame:
     """Pairs of promotions on one product whose half-open periods share an instant.
 
     A null start or end is unbounded; empty and inverted periods overlap
     nothing; touching periods do not overlap. Instead of pairing every two
-    promotions of a product, each period is spread over the fixed-width time
-    buckets it covers and pairs are formed only inside a shared bucket -- and
-    kept only in the bucket where their overlap begins, so each pair appears
-    once. Work grows with the overlaps and the periods' lengths, not with the
-    square of a product's promotion count.
+    promotions of a product, each period is spread over the time buckets it
+    covers and pairs are formed only inside a shared bucket -- and kept only
+    in the bucket where their overlap begins, so each pair appears once.
+    Each product gets its own bucket width (its time span divided by its
+    number of promotions, at least ``min_bucket_hours``), so a product with
+    very many short promotions gets fine buckets: candidates stay close to the
+    real overlaps instead of growing with the square of its promotion count.
     """
     p = promotions.select("promotion_id", "product_id", F.col("period.start").alias("s"), F.col("period.end").alias("e"))
     p = p.where(F.col("s").isNull() | F.col("e").isNull() | (F.col("e") > F.col("s")))
-    width = bucket_days * 86_400_000_000
+    last_instant = F.col("e") - F.expr("INTERVAL 1 MICROSECOND")
+    stats = p.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.least(F.min("s"), F.min(last_instant)).alias("_lo"),
+        F.greatest(F.max("s"), F.max(last_instant)).alias("_hi"))
+    min_width = int(min_bucket_hours * 3_600_000_000)
+    span = F.unix_micros("_hi") - F.unix_micros("_lo")
+    stats = stats.select(
+        "product_id", F.coalesce(F.unix_micros("_lo"), F.lit(0)).alias("_lo"),
+        F.coalesce(F.greatest(F.lit(min_width), F.floor(span / F.col("_n"))), F.lit(min_width)).cast("long")
+        .alias("_w"), F.coalesce(span, F.lit(0)).alias("_span"))
+    p = p.join(stats, "product_id")
 
     def bucket(ts: Column) -> Column:
-        return F.floor(F.unix_micros(ts) / F.lit(width)).cast("long")
-    bounds = p.select(F.explode(F.array(bucket(F.col("s")), bucket(F.col("e") - F.expr("INTERVAL 1 MICROSECOND"))))
-                      .alias("b")).agg(F.min("b").alias("lo"), F.max("b").alias("hi"))
-    lo = F.coalesce(bounds.select("lo").scalar(), F.lit(0).cast("long"))
-    hi = F.coalesce(bounds.select("hi").scalar(), lo)
-    first = F.coalesce(bucket(F.col("s")), lo)
-    last = F.coalesce(bucket(F.col("e") - F.expr("INTERVAL 1 MICROSECOND")), hi)
+        return F.floor((F.unix_micros(ts) - F.col("_lo")) / F.col("_w")).cast("long")
+    top = F.floor(F.col("_span") / F.col("_w")).cast("long")
+    first = F.coalesce(bucket(F.col("s")), F.lit(0).cast("long"))
+    last = F.coalesce(bucket(last_instant), top)
     spread = p.withColumn("b", F.explode(F.sequence(first, F.greatest(first, last))))
     a = spread.select(*[F.col(c).alias(f"a_{c}") for c in spread.columns])
     b = spread.select(*[F.col(c).alias(f"b_{c}") for c in spread.columns])
@@ -149,7 +159,8 @@ def find_promotion_overlaps(promotions: DataFrame, bucket_days: int = 30) -> Dat
     end = F.when(F.col("a_e").isNull(), F.col("b_e")).when(F.col("b_e").isNull(), F.col("a_e")) \
            .otherwise(F.least("a_e", "b_e"))
     overlap = start.isNull() | end.isNull() | (start < end)
-    home = F.coalesce(bucket(start), lo)
+    home = F.coalesce(F.floor((F.unix_micros(start) - F.col("a__lo")) / F.col("a__w")).cast("long"),
+                      F.lit(0).cast("long"))
     return (pairs.where(overlap & (F.col("a_b") == home))
             .select(F.col("a_product_id").alias("product_id"), F.col("a_promotion_id").alias("promotion_id_a"),
                     F.col("b_promotion_id").alias("promotion_id_b"), start.alias("overlap_start"),
