@@ -64,3 +64,11 @@ def test_distributed_rank_windows_only_within_partitions(spark):
     # The only window over the data rows is partitioned by the range partition id.
     data_windows = [line for line in plan.split("\n") if "AS _cum" in line]
     assert data_windows and all("windowspecdefinition(_pid" in line for line in data_windows)
+
+
+def test_results_do_not_depend_on_the_callers_time_zone(spark, small):
+    utc = sorted(map(tuple, profile.weekday_hour_matrix(spark, small).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    again = sorted(map(tuple, profile.weekday_hour_matrix(spark, small).collect()))
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    assert again == utc

@@ -14,6 +14,14 @@ AS_OF = dt.datetime(2021, 6, 30)
 
 
 def tables(spark: SparkSession, root: str) -> RawTables:
+    """The raw exports under ``root``.
+
+    Their timestamps are UTC wall-clock values without a zone, so the session
+    zone is pinned to UTC: hours, weekdays and month buckets then mean the same
+    in every session.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return RawTables(spark, root)
 
 
