@@ -34,11 +34,14 @@ def latency_summary(log: DataFrame, by: Sequence[str] = ("engine", "concurrency"
         qs = qs.select(*by, *[F.col("_p")[i].alias(n) for i, n in enumerate(PERCENTILES)])
     else:
         qs = grouped_percentiles(ok, by, "latency_ms", PERCENTILES)
+    # Key columns are renamed on one side: both sides derive from ``log``, so their
+    # key attributes would otherwise be the same and the join condition ambiguous.
+    qs = qs.select(*[F.col(c).alias(f"_q_{c}") for c in by], *PERCENTILES)
     cond = F.lit(True)
     for c in by:
-        cond = cond & counts[c].eqNullSafe(qs[c])
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_q_{c}"))
     j = counts.join(qs, cond, "left")
-    return j.select(*[counts[c] for c in by], F.col("ok_ops").cast("bigint"), F.col("errors").cast("bigint"),
+    return j.select(*by, F.col("ok_ops").cast("bigint"), F.col("errors").cast("bigint"),
                     F.col("total_ops").cast("bigint"), (F.col("ok_ops") / F.lit(float(duration_s))).alias("throughput_ops_s"),
                     *[F.col(n).cast("double").alias(n) for n in PERCENTILES])
 
@@ -49,9 +52,8 @@ def find_breakpoints(summary: DataFrame, factor: float = 3.0, baseline_level: in
     Engines without a (non-null) baseline give no row."""
     base = summary.groupBy("engine").agg(
         F.max(F.when(F.col("concurrency") == baseline_level, F.col("p95_ms"))).alias("baseline_p95_ms"))
-    base = base.where(F.col("baseline_p95_ms").isNotNull())
-    cond = summary["engine"].eqNullSafe(base["engine"])
-    j = summary.join(base, cond).drop(base["engine"])
+    base = base.where(F.col("baseline_p95_ms").isNotNull()).withColumnRenamed("engine", "_b_engine")
+    j = summary.join(base, F.col("engine").eqNullSafe(F.col("_b_engine"))).drop("_b_engine")
     reason = (F.when(F.col("errors") > 0, F.lit("errors"))
               .when(F.col("p95_ms") > F.lit(factor) * F.col("baseline_p95_ms"), F.lit("latency")))
     first = (j.withColumn("_r", reason)
@@ -68,7 +70,8 @@ def scalability_factor(log: DataFrame, small: str = "small", large: str = "large
                               ["engine", "subset"], "latency_ms", {"p95": 0.95})
     piv = p95.groupBy("engine").agg(F.max(F.when(F.col("subset") == small, F.col("p95"))).alias("p95_small"),
                                     F.max(F.when(F.col("subset") == large, F.col("p95"))).alias("p95_large"))
-    j = engines.join(piv, engines["engine"].eqNullSafe(piv["engine"]), "left").drop(piv["engine"])
+    piv = piv.withColumnRenamed("engine", "_p_engine")
+    j = engines.join(piv, F.col("engine").eqNullSafe(F.col("_p_engine")), "left").drop("_p_engine")
     return j.select("engine", "p95_small", "p95_large",
                     (F.col("p95_large") / F.when(F.col("p95_small") != 0, F.col("p95_small"))).alias("factor"))
 
