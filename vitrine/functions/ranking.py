@@ -117,6 +117,9 @@ def grouped_stats(df: DataFrame, keys: Sequence[str], percentiles: Mapping[str,
     keys = list(keys)
     exact = [F.percentile(F.col(c).cast("double"), float(q)).alias(name) for name, (c, q) in percentiles.items()]
     aggs = exact + [col.alias(name) for name, col in other.items()]
+    # A bounded probe first: an input of at most the threshold cannot hold a hot group.
+    if df.limit(hot_group_min_rows + 1).count() <= hot_group_min_rows:
+        return df.groupBy(*keys).agg(*aggs)
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     hot = sizes.where(F.col("_n") > hot_group_min_rows).select(*keys)
     if hot.isEmpty():

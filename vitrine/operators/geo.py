@@ -72,11 +72,10 @@ def build_geo_documents(geo: DataFrame, box=LOADER_BOX) -> DataFrame:
 
 def site_array(warehouses: DataFrame) -> Column:
     """The (size-checked) warehouse rows as a literal array of structs."""
-    n = warehouses.limit(MAX_SITES + 1).count()
-    if n > MAX_SITES:
-        raise ValueError(f"more than {MAX_SITES} warehouses; use a spatial join instead")
     rows = warehouses.select("warehouse_id", "name", "location.lng", "location.lat", "active") \
-                     .orderBy("warehouse_id").collect()
+                     .orderBy("warehouse_id").limit(MAX_SITES + 1).collect()
+    if len(rows) > MAX_SITES:
+        raise ValueError(f"more than {MAX_SITES} warehouses; use a spatial join instead")
     sites = [F.struct(F.lit(r["warehouse_id"]).alias("warehouse_id"), F.lit(r["name"]).alias("name"),
                       F.lit(r["lng"]).cast("double").alias("lng"), F.lit(r["lat"]).cast("double").alias("lat"),
                       F.lit(r["active"]).alias("active")) for r in rows]
@@ -140,10 +139,11 @@ def _zips_within(zips: DataFrame, site, radius_m: float) -> DataFrame:
 
 
 def _named_sites(warehouses: DataFrame, name: str) -> list:
-    named = warehouses.where(F.col("name") == name)
-    if named.limit(MAX_SITES + 1).count() > MAX_SITES:
+    rows = (warehouses.where(F.col("name") == name).select("warehouse_id", "location.lat", "location.lng")
+            .orderBy("warehouse_id").limit(MAX_SITES + 1).collect())
+    if len(rows) > MAX_SITES:
         raise ValueError("too many warehouses share the name")
-    return named.select("warehouse_id", "location.lat", "location.lng").orderBy("warehouse_id").collect()
+    return rows
 
 
 def coverage_count(customers: DataFrame, zips: DataFrame, warehouses: DataFrame, name: str,
