@@ -12,15 +12,17 @@ growing tables.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.geo import (degree_box, ellipsoid_distance_m, plain_decimal_text, point_in_polygon,
-                                   sphere_distance_m)
+from vitrine.functions.geo import (MEAN_EARTH_RADIUS_M, degree_box, ellipsoid_distance_m, plain_decimal_text,
+                                   point_in_polygon, sphere_distance_m)
 from vitrine.functions.joins import broadcast_if_small
 from vitrine.functions.ranking import grouped_stats
+from vitrine.session import materialize
 
 # Inclusive lat/lng boxes (lat_lo, lat_hi, lng_lo, lng_hi): the loaders' box and
 # the tighter one of the table constraint and the exploration maps.
@@ -70,12 +72,22 @@ def build_geo_documents(geo: DataFrame, box=LOADER_BOX) -> DataFrame:
         .alias("location"))
 
 
-def site_array(warehouses: DataFrame) -> Column:
+def site_array(warehouses: DataFrame, max_sites: int = MAX_SITES) -> Column:
     """The (size-checked) warehouse rows as a literal array of structs."""
-    rows = warehouses.select("warehouse_id", "name", "location.lng", "location.lat", "active") \
-                     .orderBy("warehouse_id").limit(MAX_SITES + 1).collect()
-    if len(rows) > MAX_SITES:
-        raise ValueError(f"more than {MAX_SITES} warehouses; use a spatial join instead")
+    rows = _sites_or_none(warehouses, max_sites)
+    if rows is None:
+        raise ValueError(f"more than {max_sites} warehouses to pair with every point")
+    return _literal_sites(rows)
+
+
+def _sites_or_none(warehouses: DataFrame, max_sites: int) -> list | None:
+    """The warehouse rows when there are at most ``max_sites`` of them (one bounded collect), else None."""
+    rows = (warehouses.select("warehouse_id", "name", "location.lng", "location.lat", "active")
+            .orderBy("warehouse_id").limit(max_sites + 1).collect())
+    return rows if len(rows) <= max_sites else None
+
+
+def _literal_sites(rows) -> Column:
     sites = [F.struct(F.lit(r["warehouse_id"]).alias("warehouse_id"), F.lit(r["name"]).alias("name"),
                       F.lit(r["lng"]).cast("double").alias("lng"), F.lit(r["lat"]).cast("double").alias("lat"),
                       F.lit(r["active"]).alias("active")) for r in rows]
@@ -84,6 +96,69 @@ def site_array(warehouses: DataFrame) -> Column:
     return F.array(*sites)
 
 
+def nearest_site_grid(points: DataFrame, key: str, sites: DataFrame, cell_deg: float = 1.0,
+                      square_rounds: int = 3) -> DataFrame:
+    """Exact nearest site (mean-radius sphere, ties to the smaller id) for every point, for site
+    tables too large to inline: a ring search over fixed lat/lng cells.
+
+    Sites are bucketed into ``cell_deg`` cells. In the first rounds each
+    unresolved point looks at the (2k+1)^2 cells around its own (k = 1, 2, 4);
+    later rounds look at whole latitude bands of 2k+1 rows, which every
+    longitude and both poles fall into. A point's best candidate is final once
+    it is no farther than a proven lower bound on the distance to anything
+    outside the searched cells; the rest retry with k doubled, and a band of
+    180 degrees covers every site. Joins are equi-joins on cells (shuffled,
+    with adaptive skew splitting); each round's leftovers are written out to
+    keep the lineage short.
+    """
+    c = float(cell_deg)
+    lng_cells = int(math.ceil(360.0 / c))
+    s = sites.select(F.col("warehouse_id"), F.col("name"), F.col("location.lat").alias("s_lat"),
+                     F.col("location.lng").alias("s_lng"),
+                     F.floor(F.col("location.lat") / c).cast("long").alias("ci"),
+                     F.pmod(F.floor(F.col("location.lng") / c).cast("long"), F.lit(lng_cells)).alias("cj"))
+    remaining = points.select(key, "lat", "lng")
+    found = []
+    k, rnd = 1, 0
+    while True:
+        square = rnd < square_rounds
+        if square:
+            offsets = F.array(*[F.struct(F.lit(di).alias("di"), F.lit(dj).alias("dj"))
+                                for di in range(-k, k + 1) for dj in range(-k, k + 1)])
+            cells = remaining.select(key, "lat", "lng", F.explode(offsets).alias("_o")).select(
+                key, "lat", "lng", (F.floor(F.col("lat") / c).cast("long") + F.col("_o.di")).alias("ci"),
+                F.pmod(F.floor(F.col("lng") / c).cast("long") + F.col("_o.dj"), F.lit(lng_cells)).alias("cj"))
+            cand = cells.join(s, ["ci", "cj"])
+        else:
+            rows = F.sequence(F.lit(-k), F.lit(k))
+            cells = remaining.select(key, "lat", "lng", F.explode(rows).alias("_di")).select(
+                key, "lat", "lng", (F.floor(F.col("lat") / c).cast("long") + F.col("_di")).alias("ci"))
+            cand = cells.join(s.drop("cj"), ["ci"])
+        best = cand.groupBy(key, "lat", "lng").agg(F.min(F.struct(
+            sphere_distance_m(F.col("lat"), F.col("lng"), F.col("s_lat"), F.col("s_lng")).alias("d"),
+            F.col("warehouse_id"), F.col("name"), F.col("s_lat").alias("lat"), F.col("s_lng").alias("lng"))).alias("_n"))
+        span = math.radians(k * c)
+        everything = (not square) and k * c >= 180.0
+        bound = F.lit(MEAN_EARTH_RADIUS_M * span)
+        if square and (2 * k + 1) < lng_cells:
+            far = F.cos(F.radians(F.least(F.lit(90.0), F.abs(F.col("lat")) + k * c)))
+            lng_bound = 2 * MEAN_EARTH_RADIUS_M * F.asin(F.least(F.lit(1.0), F.sqrt(
+                F.greatest(F.lit(0.0), F.cos(F.radians("lat")) * far)) * math.sin(span / 2)))
+            bound = F.least(bound, lng_bound)
+        done = best if everything else best.where(F.col("_n.d") <= bound)
+        found.append(materialize(done.select(key, "_n"), "nearest_site_round"))
+        if everything:
+            break
+        remaining = materialize(remaining.join(found[-1].select(key), key, "left_anti"), "nearest_site_left")
+        if remaining.isEmpty():
+            break
+        k, rnd = k * 2, rnd + 1
+    out = found[0]
+    for f in found[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def located_customers(customers: DataFrame, zips: DataFrame) -> DataFrame:
     """Customers whose zip has a point, with that point's lat/lng."""
     z = zips.select(F.col("zip_code_prefix").alias("customer_zip_code_prefix"), "lat", "lng")
@@ -111,18 +186,35 @@ def _nearest_site(sites: Column, lat: Column, lng: Column) -> Column:
     return F.array_min(scored)
 
 
-def nearest_by_zip(zips: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Per zip: nearest active warehouse and its WGS84 geodesic kilometres (2 decimals)."""
-    sites = site_array(warehouses.where(F.col("active")))
-    z = zips.select("zip_code_prefix", "lat", "lng", _nearest_site(sites, F.col("lat"), F.col("lng")).alias("_n"))
-    return z.where(F.col("_n").isNotNull()).select(
+def _nearest_by_zip_raw(zips: DataFrame, warehouses: DataFrame, max_sites: int) -> DataFrame:
+    """Per zip: nearest active site (id, name) and the unrounded WGS84 geodesic kilometres to it."""
+    active = warehouses.where(F.col("active"))
+    rows = _sites_or_none(active, max_sites)
+    if rows is not None:
+        z = zips.select("zip_code_prefix", "lat", "lng",
+                        _nearest_site(_literal_sites(rows), F.col("lat"), F.col("lng")).alias("_n"))
+        z = z.where(F.col("_n").isNotNull())
+    else:
+        z = nearest_site_grid(zips, "zip_code_prefix", active).join(
+            zips.select("zip_code_prefix", "lat", "lng"), "zip_code_prefix")
+    return z.select(
         "zip_code_prefix", F.col("_n.warehouse_id").alias("warehouse_id"), F.col("_n.name").alias("warehouse_name"),
-        F.round(ellipsoid_distance_m(F.col("lat"), F.col("lng"), F.col("_n.lat"), F.col("_n.lng")) / 1000, 2)
-        .alias("distance_km"))
+        (ellipsoid_distance_m(F.col("lat"), F.col("lng"), F.col("_n.lat"), F.col("_n.lng")) / 1000).alias("km"))
+
+
+def nearest_by_zip(zips: DataFrame, warehouses: DataFrame, max_sites: int = MAX_SITES) -> DataFrame:
+    """Per zip: nearest active warehouse and its WGS84 geodesic kilometres (2 decimals).
+
+    Up to ``max_sites`` active sites are inlined and scored in one projection;
+    beyond that the exact grid search :func:`nearest_site_grid` is used.
+    """
+    raw = _nearest_by_zip_raw(zips, warehouses, max_sites)
+    return raw.select("zip_code_prefix", "warehouse_id", "warehouse_name", F.round("km", 2).alias("distance_km"))
 
 
-def nearest_warehouse(customers: DataFrame, zips: DataFrame, warehouses: DataFrame) -> DataFrame:
-    per_zip = nearest_by_zip(zips, warehouses).withColumnRenamed("zip_code_prefix", "customer_zip_code_prefix")
+def nearest_warehouse(customers: DataFrame, zips: DataFrame, warehouses: DataFrame,
+                      max_sites: int = MAX_SITES) -> DataFrame:
+    per_zip = nearest_by_zip(zips, warehouses, max_sites).withColumnRenamed("zip_code_prefix", "customer_zip_code_prefix")
     return (customers.select("customer_id", "customer_zip_code_prefix")
             .join(broadcast_if_small(per_zip), "customer_zip_code_prefix")
             .select("customer_id", "warehouse_id", "warehouse_name", "distance_km"))
@@ -185,35 +277,37 @@ def customers_within_radius(customers: DataFrame, zips: DataFrame, warehouses: D
 
 
 def shipping_cost(requests: DataFrame, customers: DataFrame, zips: DataFrame, warehouses: DataFrame,
-                  base: float = 5.00, per_km: float = 0.50) -> DataFrame:
+                  base: float = 5.00, per_km: float = 0.50, max_sites: int = MAX_SITES) -> DataFrame:
     """Fee ``round(base + per_km * km, 2)`` per request (order_id, customer_id, requested warehouse name or null).
 
     The requested warehouse must be active; with no request the nearest active
     one is used. An unknown or unlocated customer, or an unusable warehouse,
     costs exactly ``base`` with a null warehouse.
     """
-    all_sites = site_array(warehouses)
-    active_sites = F.filter(all_sites, lambda w: w["active"])
     z = zips.select(F.col("zip_code_prefix").alias("customer_zip_code_prefix"), "lat", "lng")
     located = customers.select("customer_id", "customer_zip_code_prefix").join(
         broadcast_if_small(z), "customer_zip_code_prefix")
-    r = requests.join(located, "customer_id", "left")
-    requested = F.array_min(F.transform(
-        F.filter(all_sites, lambda w: w["name"] == F.col("requested_warehouse")),
-        lambda w: F.struct((~w["active"]).alias("inactive"), w["warehouse_id"].alias("warehouse_id"),
-                           w["lat"].alias("lat"), w["lng"].alias("lng"), w["active"].alias("active"))))
-    nearest = _nearest_site(active_sites, F.col("lat"), F.col("lng"))
-    used = F.when(F.col("requested_warehouse").isNull(),
-                  F.struct(nearest["warehouse_id"].alias("warehouse_id"), nearest["lat"].alias("lat"),
-                           nearest["lng"].alias("lng")))
-    used = used.otherwise(F.when(requested["active"], F.struct(
-        requested["warehouse_id"].alias("warehouse_id"), requested["lat"].alias("lat"),
-        requested["lng"].alias("lng"))))
-    r = r.withColumn("_u", F.when(F.col("lat").isNotNull(), used))
-    km = ellipsoid_distance_m(F.col("lat"), F.col("lng"), F.col("_u.lat"), F.col("_u.lng")) / 1000
-    fee = F.round(F.lit(base) + F.lit(per_km) * km, 2)
-    return r.select("order_id", "customer_id", F.col("_u.warehouse_id").alias("warehouse_id"),
-                    F.coalesce(fee, F.lit(base)).alias("shipping_cost"))
+    nearest = _nearest_by_zip_raw(zips, warehouses, max_sites).select(
+        F.col("zip_code_prefix").alias("customer_zip_code_prefix"), F.col("warehouse_id").alias("_near_id"),
+        F.col("km").alias("_near_km"))
+    # A requested name resolves to its active site (smallest id), or to nothing usable.
+    named = (warehouses.groupBy(F.col("name").alias("requested_warehouse"))
+             .agg(F.min(F.struct((~F.col("active")).alias("inactive"), F.col("warehouse_id"),
+                                 F.col("location.lat").alias("lat"), F.col("location.lng").alias("lng"))).alias("_r")))
+    r = (requests.join(located, "customer_id", "left")
+         .join(broadcast_if_small(nearest), "customer_zip_code_prefix", "left")
+         .join(broadcast_if_small(named), "requested_warehouse", "left"))
+    requested_ok = F.col("_r").isNotNull() & ~F.col("_r.inactive")
+    km_requested = ellipsoid_distance_m(F.col("lat"), F.col("lng"), F.col("_r.lat"), F.col("_r.lng")) / 1000
+    wid = (F.when(F.col("lat").isNull(), F.lit(None))
+           .when(F.col("requested_warehouse").isNull(), F.col("_near_id"))
+           .when(requested_ok, F.col("_r.warehouse_id")))
+    km = (F.when(F.col("lat").isNull(), F.lit(None))
+          .when(F.col("requested_warehouse").isNull(), F.col("_near_km"))
+          .when(requested_ok, km_requested))
+    return r.select("order_id", "customer_id", wid.alias("warehouse_id"), km.alias("_km")) \
+            .select("order_id", "customer_id", "warehouse_id",
+                    F.coalesce(F.round(F.lit(base) + F.lit(per_km) * F.col("_km"), 2), F.lit(base)).alias("shipping_cost"))
 
 
 def points_near(zips: DataFrame, lng: float, lat: float, max_m: float = 50_000,
