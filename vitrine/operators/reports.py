@@ -238,3 +238,26 @@ def customer_repeat_rate(orders_one: DataFrame, customers: DataFrame,
     return (p.groupBy(F.trunc(F.col("first_ts").cast("date"), "month").alias("cohort_month"))
             .agg(F.count(F.lit(1)).alias("persons"),
                  *[F.count_if(gap <= d).alias(f"repeat_within_{d}d") for d in windows_days]))
+
+
+def seller_delivery_sla(orders_one: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per seller: item rows handed to the carrier, how many after their shipping limit, the late
+    share, and the mean review score of the orders behind late and on-time items.
+
+    Items are de-duplicated, matched to the order's carrier hand-off time, and
+    each order's review score is the mean over its reviews (aggregated per
+    order first, so reviews never multiply items).
+    """
+    it = unique_rows(items).select("order_id", "seller_id", "shipping_limit_date")
+    o = orders_one.where(F.col("order_delivered_carrier_date").isNotNull()) \
+        .select("order_id", "order_delivered_carrier_date")
+    scores = reviews.groupBy("order_id").agg(F.avg(F.col("review_score").cast("double")).alias("score"))
+    late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
+    j = it.join(o, "order_id").join(scores, "order_id", "left").withColumn("late", late)
+    return (j.groupBy("seller_id")
+            .agg(F.count(F.lit(1)).alias("shipped_items"), F.count_if("late").alias("late_items"),
+                 F.avg(F.when(F.col("late"), F.col("score"))).alias("late_review_score"),
+                 F.avg(F.when(~F.col("late"), F.col("score"))).alias("on_time_review_score"))
+            .withColumn("late_share", F.col("late_items") / F.col("shipped_items"))
+            .select("seller_id", F.col("shipped_items").cast("bigint"), F.col("late_items").cast("bigint"),
+                    "late_share", "late_review_score", "on_time_review_score"))

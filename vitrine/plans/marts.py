@@ -115,3 +115,8 @@ def customer_repeat_rate(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     return R.customer_repeat_rate(orders_one(t, "customer_id", "order_status", "order_purchase_timestamp"),
                                   t.customers)
+
+
+def seller_delivery_sla(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return R.seller_delivery_sla(orders_one(t, "order_delivered_carrier_date"), t.items, t.reviews)
