@@ -59,11 +59,15 @@ def test_year_partitions_are_pruned(spark, small, workdir):
 
 def test_distributed_rank_windows_only_within_partitions(spark):
     df = spark.range(0, 5000).select(F.col("id"), (F.col("id") % 7).alias("v"))
-    plan = _plan(distributed_rank(df, [F.col("v"), F.col("id")], [], None, 8))
-    assert "rangepartitioning(v" in plan
+    ranked = distributed_rank(df, [F.col("v"), F.col("id")], [], None, 8)
+    plan = _plan(ranked)
     # The only window over the data rows is partitioned by the range partition id.
     data_windows = [line for line in plan.split("\n") if "AS _cum" in line]
     assert data_windows and all("windowspecdefinition(_pid" in line for line in data_windows)
+    # The rows were range-partitioned into several partitions (stored with their partition id).
+    stored = [line for line in plan.split("\n") if "FileScan" in line and "ranked_spread" in line]
+    assert stored
+    assert sorted(r["_rank_lo"] for r in ranked.collect()) == list(range(5000))
 
 
 def test_results_do_not_depend_on_the_callers_time_zone(spark, small):

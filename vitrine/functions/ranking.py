@@ -16,6 +16,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.session import materialize
+
 
 def distributed_rank(df: DataFrame, order: Sequence[Column], keys: Sequence[str] = (),
                      weight: str | None = None, partitions: int | None = None) -> DataFrame:
@@ -33,6 +35,10 @@ def distributed_rank(df: DataFrame, order: Sequence[Column], keys: Sequence[str]
     spread = (df.withColumn("_w", w)
               .repartitionByRange(n_parts, *[F.col(k) for k in keys], *order)
               .withColumn("_pid", F.spark_partition_id()))
+    # Both the per-partition counts and the local ranks must see the same range
+    # bounds; storing the partitioned rows once guarantees it (a recomputed range
+    # exchange would sample anew) and cuts the lineage.
+    spread = materialize(spread, "ranked_spread")
     # One row per (partition, group): a hot group appears at most n_parts times.
     per_part = spread.groupBy("_pid", *keys).agg(F.sum("_w").alias("_pt"))
     by_group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
