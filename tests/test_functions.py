@@ -119,3 +119,15 @@ def test_grouped_stats_paths_agree(spark):
     hot = sorted(map(tuple, grouped_stats(df, ["z"], spec, other, hot_group_min_rows=10).collect()))
     assert fast == hot
     assert not math.isnan(fast[0][1])
+
+
+def test_ranks_stay_exact_without_exchange_reuse(spark):
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(0, 3000).select(F.col("id"), (F.col("id") * 7919 % 101).cast("double").alias("v"))
+        tiles = global_ntile(df, [F.col("v"), F.col("id")], 5, "t", single_task_max_rows=0)
+        expected = global_ntile(df, [F.col("v"), F.col("id")], 5, "t")
+        assert sorted(map(tuple, tiles.collect())) == sorted(map(tuple, expected.collect()))
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
