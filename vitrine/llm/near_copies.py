@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from vitrine.llm.common import read
 from vitrine.llm.components import connected_components
 from vitrine.llm.repeats import window_hashes
-from vitrine.llm.words import WordMemo
 from vitrine.session import materialize
 
 VALUES, BAND = 96, 4
@@ -30,11 +29,6 @@ STEP = 16
 HUBS = 8
 
 
-@lru_cache(1)
-def word_hashes() -> WordMemo:
-    return WordMemo(xxhash.xxh64_intdigest)
-
-
 @lru_cache(1)
 def multipliers() -> np.ndarray:
     return np.random.default_rng(0).integers(1, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -43,7 +37,7 @@ def multipliers() -> np.ndarray:
 def shingles(text: bytes | None, size: int = 5) -> np.ndarray:
     """Hashes of the distinct runs of ``size`` words; a shorter text is one run, an empty one has none."""
     words = (text or b"").split()
-    hashes = np.fromiter(map(word_hashes().__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     return np.unique(window_hashes(hashes, min(size, len(words)))) if words else hashes
 
 

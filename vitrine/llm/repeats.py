@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.common import read
-from vitrine.llm.words import WordMemo
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 NO_ID = np.iinfo(np.int64).max  # documents without an id come after all others
@@ -92,7 +91,6 @@ class WindowBatch:
 
     def __init__(self, window: int, buckets: int):
         self.window, self.buckets = window, buckets
-        self.word_hash = WordMemo(xxhash.xxh64_intdigest)
         self.clear()
 
     def clear(self) -> None:
@@ -104,7 +102,7 @@ class WindowBatch:
         if text and key not in self.docs:
             words = text.split()
             if len(words) >= self.window:
-                self.docs[key] = np.fromiter(map(self.word_hash.__getitem__, words), np.uint64, len(words))
+                self.docs[key] = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
                 self.n_words += len(words)
 
     def packed(self) -> Iterator[tuple]:

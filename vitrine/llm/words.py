@@ -7,6 +7,7 @@ holds wherever that text occurs. ``WordMemo`` keeps such findings.
 from __future__ import annotations
 
 import json
+import unicodedata
 from collections.abc import Callable
 
 import regex
@@ -27,14 +28,23 @@ class WordSplitter:
         self.model = config["model"]
         self.special = [t["content"].encode() for t in config["added_tokens"]]
         self.pattern = regex.compile(config["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.symbols = byte_symbols()
+        self.symbols = dict(enumerate(byte_symbols()))
 
     def holds_special(self, text: bytes) -> bool:
         return any(t in text for t in self.special)
 
+    def normalized(self, text: str) -> str:
+        # Python lowers case as the library does, but for a sigma that ends a word.
+        if unicodedata.is_normalized("NFC", text) and "\u03a3" not in text:
+            return text.lower()
+        return self.library.normalizer.normalize_str(text)
+
     def words(self, text: bytes) -> list[str]:
-        found = self.pattern.findall(self.library.normalizer.normalize_str(text.decode()))
-        return ["".join([self.symbols[b] for b in w.encode()]) for w in found]
+        """Words of a text without white space; letters alone are one word."""
+        plain = self.normalized(text.decode())
+        found = [plain] if plain.isalpha() else self.pattern.findall(plain)
+        return [w if w.isascii() and w.isprintable() else w.encode().decode("latin-1").translate(self.symbols)
+                for w in found]
 
 
 class WordMemo(dict):
