@@ -14,7 +14,7 @@ from vitrine.llm.near_copies import drop_near_copies
 from vitrine.llm.packing import pack_documents
 from vitrine.llm.quality_scores import fit_quality_model, is_held_out, quality_score
 from vitrine.llm.repeats import remove_repeats
-from vitrine.llm.secrets import mask_secrets
+from vitrine.llm.secret_scan import mask_secrets
 from vitrine.session import materialize
 
 LEAST_QUALITY = 0.3
