@@ -125,28 +125,48 @@ class WindowBatch:
                    _planes(hashes[sent], 7), *pack_places(ids, texts, doc[seen], starts[seen]))
 
 
-def compare_bucket(rows: pd.DataFrame) -> pd.DataFrame:
-    """The later windows of one bucket: a row for each document with their starts."""
+def by_document(ids: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Numbers the documents of windows that are ordered by document."""
+    return np.cumsum(np.r_[False, (np.diff(ids) != 0) | (np.diff(texts) != 0)]) if len(ids) else np.zeros(0, int)
+
+
+def compare_bucket(rows: pd.DataFrame, groups: int) -> pd.DataFrame:
+    """The later windows of one bucket, packed into a row for each of ``groups`` groups of documents."""
     sent = [unpack_places(*r) for r in rows[["ids", "texts", "sizes", "starts"]].itertuples(index=False)]
     seen = [unpack_places(*r) for r in rows[["seen_ids", "seen_texts", "seen_sizes", "seen_starts"]].itertuples(index=False)]
     ids, texts, starts = (np.concatenate(x) for x in zip(*sent, strict=True))
     later = later_ones(np.concatenate([_values(h, 7) for h in rows["hashes"]]), ids, starts)
     ids, texts, starts = (np.concatenate([a[later], *b]) for a, b in
                           zip((ids, texts, starts), zip(*seen, strict=True), strict=True))
-    order = np.lexsort((texts, ids))
+    group = (ids ^ texts) % groups
+    order = np.lexsort((starts, texts, ids, group))
+    parts = np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else []
+    packed = []
+    for part in parts:
+        doc = by_document(ids[part], texts[part])
+        first = np.flatnonzero(np.diff(doc, prepend=-1))
+        packed.append((int(group[part[0]]), *pack_places(ids[part][first], texts[part][first], doc, starts[part])))
+    return pd.DataFrame(packed, columns=["docs", "ids", "texts", "sizes", "starts"])
+
+
+def merge_group(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row for each document of a group with the starts of its later windows."""
+    places = [unpack_places(*r) for r in rows[["ids", "texts", "sizes", "starts"]].itertuples(index=False)]
+    ids, texts, starts = (np.concatenate(x) for x in zip(*places, strict=True))
+    order = np.lexsort((starts, texts, ids))
     ids, texts, starts = ids[order], texts[order], starts[order].astype("<u4")
-    first = np.flatnonzero(np.r_[True, (np.diff(ids) != 0) | (np.diff(texts) != 0)]) if len(ids) else []
-    return pd.DataFrame({"id": ids[first], "text_hash": texts[first],
-                         "starts": [s.tobytes() for s in np.split(starts, first[1:])] if len(ids) else []})
+    first = np.flatnonzero(np.diff(by_document(ids, texts), prepend=-1))
+    return pd.DataFrame({"_id": ids[first], "_text_hash": texts[first],
+                         "_starts": [s.tobytes() for s in np.split(starts, first[1:])]})
 
 
-def cut_words(text: bytes | None, starts, window: int) -> tuple[int, int, str]:
+def cut_words(text: bytes | None, starts: bytes | None, window: int) -> tuple[int, int, str]:
     """Words of ``text``, words that windows at ``starts`` cover, and the others joined by one space."""
     words = (text or b"").split()
-    if starts is None or not len(starts):
+    if not starts:
         return len(words), 0, b" ".join(words).decode()
     edges = np.zeros(len(words) + 1, np.int64)
-    at = np.unique(np.frombuffer(b"".join(starts), "<u4")).astype(np.int64)
+    at = np.unique(np.frombuffer(starts, "<u4")).astype(np.int64)
     edges[at] += 1
     np.add.at(edges, at + window, -1)
     covered = np.cumsum(edges[:-1]) > 0
@@ -191,9 +211,9 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
 
     later = (documents.select("doc_id", text_hash, F.col("text").cast("binary"))
              .mapInArrow(hash_windows, PACKED)
-             .groupBy("bucket").applyInPandas(compare_bucket, "id long, text_hash long, starts binary")
-             .groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_text_hash"))
-             .agg(F.collect_list("starts").alias("_starts")))
+             .groupBy("bucket").applyInPandas(lambda rows: compare_bucket(rows, buckets),
+                                              "docs int, ids binary, texts binary, sizes binary, starts binary")
+             .groupBy("docs").applyInPandas(merge_group, "_id long, _text_hash long, _starts binary"))
     here = (F.coalesce(documents["doc_id"], F.lit(int(NO_ID))) == later["_id"]) & (text_hash == later["_text_hash"])
     return (documents.join(later, here, "left")
             .withColumn("cut", cut(F.col("text").cast("binary"), F.col("_starts")))
