@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from vitrine.llm.transducer import byte_symbols
 
 # Distinct pieces of text whose result a worker keeps.
-MAX_WORDS = 600_000
+MAX_WORDS = 400_000
 
 
 class WordSplitter:
