@@ -96,7 +96,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, piece_chars: int = 65_536
         maps = pd.DataFrame(list(map(counter(definition).state_map, pieces)), columns=StateMap._fields)
         return maps.astype({"tokens": "Int64"})
 
-    def compose(key, maps: pd.DataFrame) -> pd.DataFrame:
+    def compose(key: tuple, maps: pd.DataFrame) -> pd.DataFrame:
         c = counter(definition)
         ordered = [StateMap(h, None if pd.isna(n) else int(n), t)
                    for h, n, t in maps.sort_values("piece")[["head", "tokens", "tail"]].itertuples(index=False)]
