@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
+from vitrine.operators.reports import mean_rounded
+from vitrine.plans import changes as plan
 from vitrine.operators import changes as X
 from vitrine.operators.curation import latest_change_per_order
 from vitrine.plans import changes as plans
@@ -108,10 +110,10 @@ def test_stream_equals_batch_with_replays_and_many_files(spark, small, workdir):
     from vitrine.streaming import order_feed as S
     t = RawTables(spark, small)
     store, ckpt = os.path.join(workdir, "store"), os.path.join(workdir, "ckpt")
-    stream = S.read_change_stream(spark, feed_dir, "order_changes_*.parquet", max_files_per_trigger=1)
+    stream = S.read_change_stream(spark, os.path.join(feed_dir, "order_changes_*.parquet"), max_files_per_trigger=1)
     S.stream_orders_summary(t, stream, store, ckpt, buckets=4).awaitTermination()
     # A restart with nothing new leaves the result unchanged.
-    S.stream_orders_summary(t, S.read_change_stream(spark, feed_dir, "order_changes_*.parquet"), store, ckpt,
+    S.stream_orders_summary(t, S.read_change_stream(spark, os.path.join(feed_dir, "order_changes_*.parquet")), store, ckpt,
                             buckets=4).awaitTermination()
     streamed = S.read_documents(spark, store)
     live = latest_change_per_order(changes).where(~F.col("is_delete")).select(F.col("order_id"))
@@ -119,8 +121,28 @@ def test_stream_equals_batch_with_replays_and_many_files(spark, small, workdir):
         .join(live.withColumnRenamed("order_id", "_id"), "_id", "left_semi")
     assert _strip(streamed) == _strip(batch)
     notes = os.path.join(workdir, "notes")
-    S.stream_notifications(S.read_change_stream(spark, feed_dir, "order_changes_*.parquet", 1),
+    S.stream_notifications(S.read_change_stream(spark, os.path.join(feed_dir, "order_changes_*.parquet"), 1),
                            notes, os.path.join(workdir, "nckpt")).awaitTermination()
     emitted = S.read_notifications(spark, notes)
     assert emitted.count() == X.order_change_feed(changes).count()
     assert emitted.select("change_id").distinct().count() == emitted.count()
+
+
+def test_feed_is_the_same_for_a_file_and_a_folder(spark, small, workdir):
+    folder = os.path.join(workdir, "order_changes.parquet")
+    spark.read.parquet(os.path.join(small, "order_changes.parquet")).repartition(3).write.parquet(folder)
+    emitted = [{r["change_id"] for r in plan.order_change_feed(spark, root).collect()} for root in (small, workdir)]
+    assert emitted[0] == emitted[1] and len(emitted[0]) > 100
+
+
+def test_audit_rows_keep_nulls_and_ids_differ_between_runs(spark):
+    before = spark.createDataFrame([("a", None), ("b", "new")], "order_id string, order_status string")
+    after = spark.createDataFrame([("a", "paid"), ("c", None)], "order_id string, order_status string")
+    runs = [X.audit_changes(before, after, "order_id", "orders", D(2021, 6, 30)).collect() for _ in range(2)]
+    assert '"order_status":null' in next(r["changes"] for r in runs[0] if r["record_pk"] == "c")
+    assert len({r["audit_id"] for run in runs for r in run}) == 6
+
+
+def test_means_are_rounded_once(spark):
+    amounts = spark.range(20_001).selectExpr("CAST(if(id = 0, 300.01, 0) AS DECIMAL(10,2)) AS v")
+    assert str(amounts.agg(mean_rounded(amounts["v"], 2, "decimal(18,2)")).first()[0]) == "0.01"

@@ -62,6 +62,12 @@ def test_trigram_similarity_is_symmetric_and_null_safe(spark):
     assert rows[2]["ab"] is None
 
 
+def test_geodesics_on_the_ellipsoid_to_the_millimetre(spark):
+    for points, metres in (((-23.5505, -46.6333, -3.1190, -60.0217), 2_680_986.268),
+                           ((-30.0346, -51.2177, -8.0476, -34.8770), 2_971_817.373)):
+        assert _one(spark, ellipsoid_distance_m(*points)) == pytest.approx(metres, abs=1e-3)
+
+
 def test_words_fold_accents(spark):
     got = _one(spark, words(F.lit("Entrega ATRASOU, não_chegou!"), fold_accents=True))
     assert got == ["entrega", "atrasou", "nao", "chegou"]

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from vitrine.session import is_local
 from vitrine.sources import collections as K
 from vitrine.sources.export import read_csv, read_json, write_csv, write_json
 from vitrine.sources.partitions import insert_ignore, write_partitions
@@ -41,18 +42,35 @@ def test_snapshots_switch_versions_as_units(spark, workdir):
 
 def test_bucketed_upsert_is_idempotent(spark, workdir):
     schema = spark.createDataFrame([], "_id string, v int").schema
-    root, stage = os.path.join(workdir, "docs"), os.path.join(workdir, "stage")
+    root = os.path.join(workdir, "docs")
     K.replace_collection(spark.createDataFrame([(f"k{i}", i) for i in range(20)], schema), root, "_id", 4)
     new = spark.createDataFrame([("k1", 100), ("k99", 99)], schema)
     gone = spark.createDataFrame([("k2",), ("nope",)], "_id string")
-    first = K.upsert_collection(spark, root, schema, new, gone, "_id", 4, stage)
+    first = K.upsert_collection(spark, root, schema, new, gone, "_id", 4)
     assert first == {"inserted": 1, "modified": 1, "deleted": 1}
     after = sorted(map(tuple, K.read_collection(spark, root, schema).collect()))
-    K.upsert_collection(spark, root, schema, new, gone, "_id", 4, stage)
+    K.upsert_collection(spark, root, schema, new, gone, "_id", 4)
     assert sorted(map(tuple, K.read_collection(spark, root, schema).collect())) == after
     assert len(after) == 20 and ("k1", 100) in after and ("k99", 99) in after
 
 
+def test_deleting_a_buckets_last_document_removes_it(spark, workdir):
+    schema = spark.createDataFrame([], "_id string, v int").schema
+    root = os.path.join(workdir, "docs")
+    docs = spark.createDataFrame([(f"k{i}", i) for i in range(6)], schema)
+    K.upsert_collection(spark, root, schema, docs, None, "_id", 64)
+    before = K.read_collection(spark, root, schema)
+    counts = K.upsert_collection(spark, root, schema, docs.limit(0), docs.select("_id"), "_id", 64)
+    assert counts == {"inserted": 0, "modified": 0, "deleted": 6}
+    assert K.read_collection(spark, root, schema).count() == 0
+    assert before.count() == 6  # whoever still reads the old version sees it whole
+
+
+def test_a_cluster_needs_a_shared_work_folder():
+    assert is_local("local[4]") and is_local("local")
+    assert not any(map(is_local, ["local-cluster[2,1,1024]", "yarn", "spark://host:7077"]))
+
+
 def test_csv_and_json_exports_read_back_exactly(spark, workdir):
     # Made-up report rows with a null city, an empty city, quotes, a line break and microseconds.
     rows = [("s1", None, 'a "b"\nc', 3, Decimal("10.50"), dt.datetime(2021, 6, 30, 1, 2, 3, 450000)),

@@ -12,19 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from vitrine.functions.geo import MEAN_EARTH_RADIUS_M, WGS84_A, WGS84_F
+from vitrine.functions.geo import MEAN_EARTH_RADIUS_M, geodesic_sql
 
 
 def _geodesic_body() -> str:
-    f = repr(WGS84_F)
-    b1 = f"atan((1 - {f}) * tan(radians(lat1)))"
-    b2 = f"atan((1 - {f}) * tan(radians(lat2)))"
-    h = f"pow(sin(({b2} - {b1}) / 2), 2) + cos({b1}) * cos({b2}) * pow(sin((radians(lng2) - radians(lng1)) / 2), 2)"
-    sg = f"(2 * asin(sqrt(least(1.0D, {h}))))"
-    p, q = f"(({b1} + {b2}) / 2)", f"(({b2} - {b1}) / 2)"
-    x = f"(({sg} - sin({sg})) * pow(sin({p}), 2) * pow(cos({q}), 2) / pow(cos({sg} / 2), 2))"
-    y = f"(({sg} + sin({sg})) * pow(cos({p}), 2) * pow(sin({q}), 2) / pow(sin({sg} / 2), 2))"
-    return f"CASE WHEN {sg} = 0 THEN 0.0D ELSE {WGS84_A!r} * ({sg} - {f} / 2 * ({x} + {y})) / 1000 END"
+    metres = geodesic_sql("lat1", "lng1", "lat2", "lng2",
+                          lambda name, value, body: f"transform(array(CAST({value} AS DOUBLE)), {name} -> {body})[0]",
+                          lambda name, first, following: f"aggregate(sequence(1, 10), {first}, ({name}, i) -> {following})")
+    return f"{metres} / 1000"
 
 
 TRIGRAMS_BODY = (

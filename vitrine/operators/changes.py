@@ -7,6 +7,7 @@ The same functions serve batch reads and Structured Streaming micro-batches.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -44,7 +45,12 @@ def apply_latest_changes(before: DataFrame, changes: DataFrame) -> DataFrame:
 
 def audit_changes(before: DataFrame, after: DataFrame, key: str, table_name: str, as_of: dt.datetime) -> DataFrame:
     """One audit row per differing key between two snapshots with JSON row images:
-    ``I`` {"inserted_row"}, ``U`` {"before", "after"} (null-safe difference) or ``D`` {"deleted_row"}."""
+    ``I`` {"inserted_row"}, ``U`` {"before", "after"} (null-safe difference) or ``D`` {"deleted_row"}.
+    Images keep null fields. Ids differ between the rows of a run and between runs."""
+    def image(*parts: Column) -> Column:
+        return F.to_json(F.struct(*parts), {"ignoreNullFields": "false"})
+
+    run = uuid.uuid4().hex
     cols = [c for c in before.columns]
     b = before.select(F.col(key).alias("_k"), F.struct(*[F.col(c) for c in cols]).alias("_b"))
     a = after.select(F.col(key).alias("_k"), F.struct(*[F.col(c) for c in cols]).alias("_a"))
@@ -53,11 +59,11 @@ def audit_changes(before: DataFrame, after: DataFrame, key: str, table_name: str
     for c in cols:
         differs = differs | ~F.col(f"_b.{c}").eqNullSafe(F.col(f"_a.{c}"))
     op = (F.when(F.col("_b").isNull(), "I").when(F.col("_a").isNull(), "D").when(differs, "U"))
-    changes = (F.when(op == "I", F.to_json(F.struct(F.col("_a").alias("inserted_row"))))
-               .when(op == "D", F.to_json(F.struct(F.col("_b").alias("deleted_row"))))
-               .otherwise(F.to_json(F.struct(F.col("_b").alias("before"), F.col("_a").alias("after")))))
+    changes = (F.when(op == "I", image(F.col("_a").alias("inserted_row")))
+               .when(op == "D", image(F.col("_b").alias("deleted_row")))
+               .otherwise(image(F.col("_b").alias("before"), F.col("_a").alias("after"))))
     rows = j.withColumn("operation", op).where(F.col("operation").isNotNull())
-    return rows.select(F.monotonically_increasing_id().alias("audit_id"), F.lit(table_name).alias("table_name"),
+    return rows.select(F.xxhash64(F.lit(run), F.col("_k")).alias("audit_id"), F.lit(table_name).alias("table_name"),
                        F.col("_k").alias("record_pk"), "operation", changes.alias("changes"),
                        _ts(as_of).alias("changed_at"))
 

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrine.functions.joins import broadcast_if_small
 from vitrine.operators.curation import unique_rows
 
 ITEM = T.StructType([T.StructField("product_id", T.StringType()), T.StructField("seller_id", T.StringType()),
@@ -79,7 +78,7 @@ def build_products_catalog(products: DataFrame, translation: DataFrame, as_of: d
     """One catalogue document per product with flattened dimensions and a
     Portuguese/English category (English falls back to Portuguese)."""
     tr = translation.select("product_category_name", "product_category_name_english")
-    p = products.join(broadcast_if_small(tr), "product_category_name", "left")
+    p = products.join(tr, "product_category_name", "left")
     pc = F.col("product_category_name")
     category = F.when(pc.isNull() | (pc == ""), F.lit(None)).otherwise(F.struct(
         pc.alias("name_pt"), F.coalesce(F.col("product_category_name_english"), pc).alias("name_en")))
@@ -96,7 +95,7 @@ def build_products_catalog(products: DataFrame, translation: DataFrame, as_of: d
 def build_sellers_geo(sellers: DataFrame, zip_points: DataFrame) -> DataFrame:
     """Seller documents with the GeoJSON point of their zip, null when the zip has none."""
     z = zip_points.select(F.col("zip_code_prefix").alias("seller_zip_code_prefix"), "lat", "lng")
-    j = sellers.join(broadcast_if_small(z), "seller_zip_code_prefix", "left")
+    j = sellers.join(z, "seller_zip_code_prefix", "left")
     return j.select(F.col("seller_id").alias("_id"), F.col("seller_zip_code_prefix").alias("zip_code_prefix"),
                     F.col("seller_city").alias("city"), F.col("seller_state").alias("state"),
                     F.when(F.col("lat").isNotNull(), geojson_point(F.col("lng"), F.col("lat")))
@@ -143,7 +142,7 @@ PLACEHOLDER_PHOTOS = ["photo_1.jpg", "photo_2.jpg"]
 def enrich_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Attach the category's specification JSON, ``tags = [category]`` and placeholder photos."""
     specs = categories.select("product_category_name", "specifications")
-    p = products.join(broadcast_if_small(specs), "product_category_name", "left")
+    p = products.join(specs, "product_category_name", "left")
     pc = F.col("product_category_name")
     empty = F.array().cast("array<string>")
     return p.select(

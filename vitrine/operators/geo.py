@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.geo import (MEAN_EARTH_RADIUS_M, degree_box, ellipsoid_distance_m, plain_decimal_text,
                                    point_in_polygon, sphere_distance_m)
-from vitrine.functions.joins import broadcast_if_small
 from vitrine.functions.ranking import grouped_stats
 from vitrine.session import materialize
 
@@ -162,7 +161,7 @@ def nearest_site_grid(points: DataFrame, key: str, sites: DataFrame, cell_deg: f
 def located_customers(customers: DataFrame, zips: DataFrame) -> DataFrame:
     """Customers whose zip has a point, with that point's lat/lng."""
     z = zips.select(F.col("zip_code_prefix").alias("customer_zip_code_prefix"), "lat", "lng")
-    return customers.join(broadcast_if_small(z), "customer_zip_code_prefix")
+    return customers.join(z, "customer_zip_code_prefix")
 
 
 def warehouse_distances(customers: DataFrame, zips: DataFrame, warehouses: DataFrame) -> DataFrame:
@@ -174,7 +173,7 @@ def warehouse_distances(customers: DataFrame, zips: DataFrame, warehouses: DataF
         .alias("distance_km")))).alias("_w"))
     per_zip = per_zip.select(F.col("zip_code_prefix").alias("customer_zip_code_prefix"), "_w.*")
     return (customers.select("customer_id", "customer_zip_code_prefix")
-            .join(broadcast_if_small(per_zip), "customer_zip_code_prefix")
+            .join(per_zip, "customer_zip_code_prefix")
             .select("customer_id", "warehouse_id", "warehouse_name", "distance_km"))
 
 
@@ -216,7 +215,7 @@ def nearest_warehouse(customers: DataFrame, zips: DataFrame, warehouses: DataFra
                       max_sites: int = MAX_SITES) -> DataFrame:
     per_zip = nearest_by_zip(zips, warehouses, max_sites).withColumnRenamed("zip_code_prefix", "customer_zip_code_prefix")
     return (customers.select("customer_id", "customer_zip_code_prefix")
-            .join(broadcast_if_small(per_zip), "customer_zip_code_prefix")
+            .join(per_zip, "customer_zip_code_prefix")
             .select("customer_id", "warehouse_id", "warehouse_name", "distance_km"))
 
 
@@ -250,7 +249,7 @@ def coverage_count(customers: DataFrame, zips: DataFrame, warehouses: DataFrame,
         part = _zips_within(zips, s, radius_m)
         near = part if near is None else near.unionByName(part)
     near = near.withColumnRenamed("zip_code_prefix", "customer_zip_code_prefix")
-    counts = (customers.select("customer_zip_code_prefix").join(broadcast_if_small(near), "customer_zip_code_prefix")
+    counts = (customers.select("customer_zip_code_prefix").join(near, "customer_zip_code_prefix")
               .groupBy("warehouse_id").agg(F.count(F.lit(1)).alias("customers")))
     ids = warehouses.where(F.col("name") == name).select("warehouse_id")
     return ids.join(counts, "warehouse_id", "left").select(
@@ -270,7 +269,7 @@ def customers_within_radius(customers: DataFrame, zips: DataFrame, warehouses: D
         near = part if near is None else near.unionByName(part)
     near = near.groupBy(F.col("zip_code_prefix").alias("customer_zip_code_prefix")).agg(
         F.min("distance_m").alias("distance_m"))
-    return (customers.join(broadcast_if_small(near), "customer_zip_code_prefix")
+    return (customers.join(near, "customer_zip_code_prefix")
             .select("customer_id", "customer_state", F.round(F.col("distance_m") / 1000, 2).alias("distance_km"),
                     "distance_m")
             .orderBy("distance_m", "customer_id").limit(limit).drop("distance_m"))
@@ -286,7 +285,7 @@ def shipping_cost(requests: DataFrame, customers: DataFrame, zips: DataFrame, wa
     """
     z = zips.select(F.col("zip_code_prefix").alias("customer_zip_code_prefix"), "lat", "lng")
     located = customers.select("customer_id", "customer_zip_code_prefix").join(
-        broadcast_if_small(z), "customer_zip_code_prefix")
+        z, "customer_zip_code_prefix")
     nearest = _nearest_by_zip_raw(zips, warehouses, max_sites).select(
         F.col("zip_code_prefix").alias("customer_zip_code_prefix"), F.col("warehouse_id").alias("_near_id"),
         F.col("km").alias("_near_km"))
@@ -295,8 +294,8 @@ def shipping_cost(requests: DataFrame, customers: DataFrame, zips: DataFrame, wa
              .agg(F.min(F.struct((~F.col("active")).alias("inactive"), F.col("warehouse_id"),
                                  F.col("location.lat").alias("lat"), F.col("location.lng").alias("lng"))).alias("_r")))
     r = (requests.join(located, "customer_id", "left")
-         .join(broadcast_if_small(nearest), "customer_zip_code_prefix", "left")
-         .join(broadcast_if_small(named), "requested_warehouse", "left"))
+         .join(nearest, "customer_zip_code_prefix", "left")
+         .join(named, "requested_warehouse", "left"))
     requested_ok = F.col("_r").isNotNull() & ~F.col("_r.inactive")
     km_requested = ellipsoid_distance_m(F.col("lat"), F.col("lng"), F.col("_r.lat"), F.col("_r.lng")) / 1000
     wid = (F.when(F.col("lat").isNull(), F.lit(None))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions.ids import normalize_hex_id, surrogate_uuid
-from vitrine.functions.joins import broadcast_if_small
 from vitrine.operators.curation import ORDER_STATUSES, PAYMENT_TYPES, one_row_per_order
 
 # Purchase years with their own partition; every other year goes to the default partition.
@@ -50,7 +49,7 @@ def load_customers(raw: DataFrame, zips: DataFrame) -> tuple[DataFrame, DataFram
     ``customer_id`` to the kept ``customer_id`` of the same person.
     """
     known = zips.select(F.col("zip_code_prefix").alias("customer_zip_code_prefix"))
-    q = raw.join(broadcast_if_small(known), "customer_zip_code_prefix", "left_semi").select(
+    q = raw.join(known, "customer_zip_code_prefix", "left_semi").select(
         "customer_id", "customer_unique_id", F.col("customer_zip_code_prefix").alias("zip_code_prefix"),
         F.substring("customer_city", 1, CITY_WIDTH).alias("customer_city"),
         F.substring("customer_state", 1, STATE_WIDTH).alias("customer_state"))
@@ -121,8 +120,8 @@ def item_rules(raw: DataFrame, orders: DataFrame, products: DataFrame, sellers:
     p = products.select(F.col("product_id").alias("_pid")).distinct()
     s = sellers.select(F.col("seller_id").alias("_sid")).distinct()
     j = (raw.join(o, raw["order_id"] == o["_oid"], "left")
-            .join(broadcast_if_small(p), F.col("product_id") == F.col("_pid"), "left")
-            .join(broadcast_if_small(s), F.col("seller_id") == F.col("_sid"), "left"))
+            .join(p, F.col("product_id") == F.col("_pid"), "left")
+            .join(s, F.col("seller_id") == F.col("_sid"), "left"))
     bad_values = ((F.col("order_item_id") <= 0) | (F.col("price") < 0) | F.col("freight_value").isNull()
                   | (F.col("freight_value") < 0))
     reason = (F.when(F.col("_oid").isNull(), F.lit("unknown_order"))
@@ -207,8 +206,8 @@ def staging_violation_counts(items: DataFrame, orders: DataFrame, products: Data
     p = products.select(F.col("product_id").alias("_pid")).distinct()
     s = sellers.select(F.col("seller_id").alias("_sid")).distinct()
     j = (items.join(o, items["order_id"] == o["_oid"], "left")
-              .join(broadcast_if_small(p), F.col("product_id") == F.col("_pid"), "left")
-              .join(broadcast_if_small(s), F.col("seller_id") == F.col("_sid"), "left"))
+              .join(p, F.col("product_id") == F.col("_pid"), "left")
+              .join(s, F.col("seller_id") == F.col("_sid"), "left"))
     agg = j.agg(F.count_if(F.col("_oid").isNull()).alias("missing_order"),
                 F.count_if(F.col("_pid").isNull()).alias("missing_product"),
                 F.count_if(F.col("_sid").isNull()).alias("missing_seller"),

@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.joins import broadcast_if_small
 from vitrine.functions.ranking import global_ntile
 from vitrine.session import materialize
 from vitrine.operators.curation import unique_rows
@@ -53,10 +52,10 @@ def sales_by_category_monthly(orders_one: DataFrame, items: DataFrame, products:
     cats = backfill_categories(translation, products)
     prod = products.select("product_id", "product_category_name")
     # After the backfill every non-null category has an English name; null ones get the fallback.
-    prod_cat = (prod.join(broadcast_if_small(cats), "product_category_name", "left")
+    prod_cat = (prod.join(cats, "product_category_name", "left")
                 .select("product_id", F.when(F.col("product_category_name").isNull(), F.lit(UNCATEGORISED))
                         .otherwise(F.col("product_category_name_english")).alias("category")))
-    lines = it.join(o, "order_id").join(broadcast_if_small(prod_cat), "product_id")
+    lines = it.join(o, "order_id").join(prod_cat, "product_id")
     per_order = (lines.groupBy("year_month", "category", "order_id")
                  .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("p"),
                       F.sum("freight_value").alias("fr"), F.count("freight_value").alias("nf"),

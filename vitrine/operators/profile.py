@@ -11,7 +11,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.joins import broadcast_if_small
 from vitrine.functions.ranking import grouped_percentiles
 
 
@@ -177,8 +176,8 @@ def translated_items(items: DataFrame, products: DataFrame, translation: DataFra
     unknown products and null or untranslated categories drop out."""
     tr = translation.select("product_category_name", F.col("product_category_name_english").alias("category"))
     prod = products.select("product_id", "product_category_name").where(F.col("product_category_name").isNotNull())
-    prod = prod.join(broadcast_if_small(tr), "product_category_name")
-    return items.join(broadcast_if_small(prod.select("product_id", "category")), "product_id")
+    prod = prod.join(tr, "product_category_name")
+    return items.join(prod.select("product_id", "category"), "product_id")
 
 
 def top_categories_by_items(items: DataFrame, products: DataFrame, translation: DataFrame, k: int = 20) -> DataFrame:

@@ -8,7 +8,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.joins import broadcast_if_small
 from vitrine.operators.curation import unique_rows
 from vitrine.operators.marts import MEAN, TOTAL, delivered, mean_money
 
@@ -18,10 +17,17 @@ def _ts(x) -> Column:
 
 
 def mean_rounded(values: Column, scale: int, out_type: str) -> Column:
-    """Mean rounded half up, computed in decimal arithmetic (sum / count) so the
-    rounding sees the exact quotient."""
-    total = F.sum(values.cast("decimal(38,6)"))
-    return F.round(total / F.when(F.count(values) > 0, F.count(values)), scale).cast(out_type)
+    """Mean rounded half up to ``scale`` decimals, in whole numbers.
+
+    A decimal quotient is itself rounded, so the mean is taken as the count of ``10**-scale`` steps that fit
+    into the total plus half a step, by remainders.
+    """
+    total = (F.sum(values.cast("decimal(28,6)")) * 1_000_000).cast("decimal(38,0)")
+    step = (F.count(values) * 10 ** (6 - scale)).cast("decimal(28,0)")
+    doubled = (2 * F.abs(total) + step).cast("decimal(38,0)")
+    steps = ((doubled - doubled % (2 * step)) / (2 * step)).cast("decimal(28,0)")
+    return F.when(F.count(values) > 0, F.signum(total).cast("int") * steps * F.lit(f"1e-{scale}").cast(f"decimal(10,{scale})")) \
+        .cast(out_type)
 
 
 def top_categories(m1: DataFrame, year: int = 2018, k: int = 10) -> DataFrame:
@@ -144,7 +150,7 @@ def category_revenue_since(m1: DataFrame, since=dt.date(2018, 1, 1), k: int = 10
 def lookup_orders(orders_one: DataFrame, ids: DataFrame) -> DataFrame:
     """Whole order rows for a batch of ids (a one-column frame ``order_id``)."""
     batch = ids.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    return orders_one.join(broadcast_if_small(batch), "order_id", "left_semi")
+    return orders_one.join(batch, "order_id", "left_semi")
 
 
 def state_dashboard(orders_one: DataFrame, customers: DataFrame, payments: DataFrame,

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.joins import broadcast_if_small
 from vitrine.functions.text import similarity, trigram_similarity, trigrams, words
 
 
@@ -37,7 +36,7 @@ def fuzzy_search(products: DataFrame, query: str, threshold: float = 0.3, k: int
     hits = scored_categories(products, query).where(F.col("similarity") >= threshold)
     hits = hits.select(F.col("category").alias("product_category_name"), "similarity")
     return (products.select("product_id", "product_category_name", *extra_columns)
-            .join(broadcast_if_small(hits), "product_category_name")
+            .join(hits, "product_category_name")
             .select("product_id", "product_category_name", *extra_columns, "similarity")
             .orderBy(F.desc("similarity"), "product_id").limit(k))
 
@@ -79,7 +78,7 @@ def _with_prefix(sets: DataFrame, key: str, grams: str, freq: DataFrame, thresho
     prefixes finds every qualifying pair while common trigrams -- which would
     pair almost everything -- rarely take part.
     """
-    exploded = sets.select(key, F.explode(grams).alias("g")).join(broadcast_if_small(freq), "g")
+    exploded = sets.select(key, F.explode(grams).alias("g")).join(freq, "g")
     ordered = exploded.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("f", "g"))).alias("_o"))
     n = F.size("_o")
     keep = n - F.ceil(n * F.lit(threshold) - F.lit(1e-9)) + 1
@@ -106,7 +105,7 @@ def fuzzy_join(terms: DataFrame, values: DataFrame, threshold: float = 0.3, k: i
     tp = _with_prefix(t, "term", "_ta", freq, threshold)
     vp = _with_prefix(v, "value", "_tb", freq, threshold)
     candidates = tp.join(vp, "g").select("term", "value").distinct()
-    scored = (candidates.join(t, "term").join(broadcast_if_small(v), "value")
+    scored = (candidates.join(t, "term").join(v, "value")
               .select("term", "value", trigram_similarity(F.col("_ta"), F.col("_tb")).alias("similarity")))
     w = Window.partitionBy("term").orderBy(F.desc("similarity"), F.asc("value"))
     return (scored.where(F.col("similarity") >= threshold)

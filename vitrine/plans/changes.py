@@ -16,7 +16,7 @@ from vitrine.plans.common import AS_OF, orders_one, tables
 from vitrine.session import run_dir
 from vitrine.sources.collections import read_collection, replace_collection, upsert_collection
 from vitrine.sources.snapshots import read_snapshot, write_snapshot
-from vitrine.sources.tables import RawTables
+from vitrine.sources.tables import RawTables, table_path
 from vitrine.streaming import order_feed as S
 
 BUCKETS = 64
@@ -52,7 +52,7 @@ def audit_changes(spark: SparkSession, root: str, target: str | None = None) ->
 def order_change_feed(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Run the notification stream over the whole feed and return what it emitted."""
     target = target or run_dir(spark, "order_notifications")
-    q = S.stream_notifications(S.read_change_stream(spark, root, "order_changes.parquet"),
+    q = S.stream_notifications(S.read_change_stream(spark, table_path(root, "order_changes")),
                                f"{target}/out", f"{target}/checkpoint")
     q.awaitTermination()
     return S.read_notifications(spark, f"{target}/out")
@@ -82,7 +82,7 @@ def run_orders_sync(t: RawTables, target: str, mode: str, as_of: dt.datetime,
     chosen = one_row_per_order(t.orders.join(candidates, "order_id", "left_semi"), ["order_id", "updated_at"]) \
         .where(F.col("updated_at") > mark).select("order_id")
     docs = S.documents_for(t, chosen, as_of)
-    counts = upsert_collection(spark, target, ORDER_SUMMARY, docs, None, "_id", buckets, f"{target}_staging")
+    counts = upsert_collection(spark, target, ORDER_SUMMARY, docs, None, "_id", buckets)
     counts["total"] = read_collection(spark, target, ORDER_SUMMARY).count()
     return counts
 
@@ -108,9 +108,8 @@ def run_products_sync(t: RawTables, target: str, mode: str, as_of: dt.datetime,
                       buckets: int = BUCKETS) -> dict[str, int]:
     """Full rebuild, or incremental upsert of catalogue documents whose content changed.
 
-    Products carry no change timestamp, so the incremental mode compares a hash
-    of each rebuilt document (all fields but ``etl_updated_at``) with the stored
-    one; new or changed documents are upserted and vanished products removed.
+    Products carry no change timestamp, so the incremental mode compares each
+    rebuilt document (all fields but ``etl_updated_at``) with the stored one; new or changed documents are upserted and vanished products removed.
     """
     spark = t.spark
     docs = build_products_catalog(t.products, t.categories, as_of)
@@ -118,15 +117,13 @@ def run_products_sync(t: RawTables, target: str, mode: str, as_of: dt.datetime,
         replace_collection(docs, target, "_id", buckets)
         n = read_collection(spark, target, docs.schema).count()
         return {"inserted": n, "modified": 0, "total": n}
-    fields = [c for c in docs.columns if c != "etl_updated_at"]
-    digest = F.xxhash64(*[F.col(c) for c in fields])
+    content = F.struct(*[F.col(c) for c in docs.columns if c != "etl_updated_at"])
     current = read_collection(spark, target, docs.schema)
-    old = current.select("_id", digest.alias("_h_old"))
-    fresh = docs.withColumn("_h", digest)
-    changed = fresh.join(old, "_id", "left").where(F.col("_h_old").isNull() | (F.col("_h_old") != F.col("_h"))) \
-                   .select(*docs.columns)
+    old = current.select("_id", content.alias("_old"))
+    # A document without a stored version has a null ``_old``, which no document equals.
+    changed = docs.join(old, "_id", "left").where(~content.eqNullSafe(F.col("_old"))).select(*docs.columns)
     gone = current.select("_id").join(docs.select("_id"), "_id", "left_anti")
-    counts = upsert_collection(spark, target, docs.schema, changed, gone, "_id", buckets, f"{target}_staging")
+    counts = upsert_collection(spark, target, docs.schema, changed, gone, "_id", buckets)
     counts["total"] = read_collection(spark, target, docs.schema).count()
     return counts
 
@@ -145,7 +142,7 @@ def stream_orders_summary(spark: SparkSession, root: str, target: str | None = N
     """Stream the whole change feed into the order documents (from empty) and return them."""
     t = tables(spark, root)
     target = target or run_dir(spark, "orders_summary_stream")
-    changes = S.read_change_stream(spark, root, "order_changes.parquet", max_files_per_trigger)
+    changes = S.read_change_stream(spark, table_path(root, "order_changes"), max_files_per_trigger)
     q = S.stream_orders_summary(t, changes, f"{target}/store", f"{target}/checkpoint", BUCKETS)
     q.awaitTermination()
     return S.read_documents(spark, f"{target}/store")

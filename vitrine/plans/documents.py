@@ -52,7 +52,7 @@ def attach_review_scores(spark: SparkSession, root: str, target: str | None = No
     replace_collection(orders_summary(spark, root), target, "_id", 16)
     stored = read_collection(spark, target, D.ORDER_SUMMARY)
     scored = D.attach_review_scores(stored, t.reviews)
-    upsert_collection(spark, target, D.ORDER_SUMMARY, scored, None, "_id", 16, f"{target}_staging")
+    upsert_collection(spark, target, D.ORDER_SUMMARY, scored, None, "_id", 16)
     return read_collection(spark, target, D.ORDER_SUMMARY).select("_id", "review_score")
 
 

@@ -15,10 +15,6 @@ REGION = [(-53.1, -22.7), (-49.0, -25.3), (-44.2, -23.4), (-44.8, -21.0), (-51.0
 CENTRE = (-46.64, -23.55)
 
 
-def load_geolocation(spark: SparkSession, root: str) -> DataFrame:
-    return G.zip_points(tables(spark, root).geo)
-
-
 def filter_bounding_box(spark: SparkSession, root: str) -> DataFrame:
     return G.filter_bounding_box(tables(spark, root).geo)
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+from vitrine.functions.geo import geodesic_sql
+
 SQL_DIR = Path(__file__).with_name("sql")
 
 
@@ -95,18 +97,10 @@ def _sphere_m(m: re.Match) -> str:
 
 
 def _geodesic_m(m: re.Match) -> str:
-    """``GEODESIC_M[lat1 | lng1 | lat2 | lng2]``: WGS84 geodesic metres (Lambert's formula)."""
-    la1, lo1, la2, lo2 = _args(m)
-    f = "(1 / 298.257223563)"
-    b1 = f"atan((1 - {f}) * tan(radians({la1})))"
-    b2 = f"atan((1 - {f}) * tan(radians({la2})))"
-    h = (f"(pow(sin(({b2} - {b1}) / 2), 2) + cos({b1}) * cos({b2})"
-         f" * pow(sin((radians({lo2}) - radians({lo1})) / 2), 2))")
-    sg = f"(2 * asin(sqrt(least(1.0, {h}))))"
-    p, q = f"(({b1} + {b2}) / 2)", f"(({b2} - {b1}) / 2)"
-    x = f"(({sg} - sin({sg})) * pow(sin({p}), 2) * pow(cos({q}), 2) / pow(cos({sg} / 2), 2))"
-    y = f"(({sg} + sin({sg})) * pow(cos({p}), 2) * pow(sin({q}), 2) / pow(sin({sg} / 2), 2))"
-    return f"(CASE WHEN {sg} = 0 THEN 0.0 ELSE 6378137.0 * ({sg} - {f} / 2 * ({x} + {y})) END)"
+    """``GEODESIC_M[lat1 | lng1 | lat2 | lng2]``: WGS84 geodesic metres."""
+    return "(" + geodesic_sql(
+        *_args(m), lambda name, value, body: f"list_transform([CAST({value} AS DOUBLE)], lambda {name}: {body})[1]",
+        lambda name, first, following: f"list_reduce([{first}] || [0e0 for i in range(10)], lambda {name}, i: {following})") + ")"
 
 
 def _trigrams(m: re.Match) -> str:

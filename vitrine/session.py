@@ -43,6 +43,11 @@ def build_session(master: str | None = None, app_name: str = "vitrine",
     return builder.getOrCreate()
 
 
+def is_local(master: str) -> bool:
+    """Whether driver and executors are one process, so that a local folder reaches them all."""
+    return master == "local" or master.startswith("local[")
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for written tables and streaming checkpoints.
 
@@ -54,6 +59,8 @@ def work_dir(spark: SparkSession) -> str:
     if not d:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         d = jdir.get() if jdir.isDefined() else None
+    if not d and not is_local(spark.sparkContext.master):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     if not d:
         d = tempfile.mkdtemp(prefix="vitrine-")
         spark.conf.set("spark.checkpoint.dir", d)

@@ -1,13 +1,12 @@
 """Keyed document collections that support whole replacement and bucket-local upserts.
 
-A collection is a versioned snapshot (see :mod:`vitrine.sources.snapshots`)
-whose rows are partitioned into ``bucket = pmod(xxhash64(key), buckets)``
-folders. A full rebuild writes a new version, so readers switch atomically
-from the old complete contents to the new. An upsert touches only the buckets
-that hold affected keys: their new contents are computed, staged to a separate
-folder (so nothing is overwritten while it is being read), then swapped in
-with a dynamic partition overwrite. Re-running an upsert with the same input
-gives the same contents, which makes micro-batch replays harmless.
+Rows are dealt into ``bucket = pmod(xxhash64(key), buckets)`` folders. A version of the collection
+(see :mod:`vitrine.sources.snapshots`) is a small table that names the folder of every bucket with
+documents. An upsert computes the buckets that hold affected keys, writes them to new folders, and
+then writes a new version that lists these and the untouched folders of the version before. Nothing
+that readers see is ever overwritten: they switch from the old complete contents to the new, a failed
+write leaves the old ones, and a bucket whose last document is deleted is no longer listed. Re-running an
+upsert with the same input gives the same contents, which makes micro-batch replays harmless.
 """
 
 from __future__ import annotations
@@ -18,8 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrine.functions.joins import broadcast_if_small
-from vitrine.sources.snapshots import current_path, write_snapshot
+from vitrine.sources.snapshots import read_snapshot, write_snapshot
 
 BUCKET = "_bucket"
 
@@ -28,59 +26,59 @@ def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def _folders(spark: SparkSession, root: str) -> dict[int, str]:
+    """Folder of each bucket in the current version; at most as many as there are buckets."""
+    listed = read_snapshot(spark, root)
+    return {r["bucket"]: r["folder"] for r in listed.collect()} if listed is not None else {}
+
+
+def _write_buckets(docs: DataFrame, root: str) -> dict[int, str]:
+    """Write ``docs``, which have a bucket column, to new folders; the folder of each bucket with documents."""
+    data = f"{root.rstrip('/')}/data/{uuid.uuid4().hex}"
+    docs.write.mode("errorifexists").partitionBy(BUCKET).parquet(data)
+    written = docs.sparkSession.read.schema(docs.schema).parquet(data).select(BUCKET).distinct().collect()
+    return {r[0]: f"{data}/{BUCKET}={r[0]}" for r in written}
+
+
+def _write_version(spark: SparkSession, root: str, folders: dict[int, str]) -> str:
+    return write_snapshot(spark.createDataFrame(sorted(folders.items()), "bucket int, folder string").coalesce(1), root)
+
+
 def replace_collection(docs: DataFrame, root: str, key: str, buckets: int) -> str:
     """Write ``docs`` as the new complete version of the collection."""
-    return write_snapshot(docs.withColumn(BUCKET, bucket_of(F.col(key), buckets)), root, partition_by=[BUCKET])
+    folders = _write_buckets(docs.withColumn(BUCKET, bucket_of(F.col(key), buckets)), root)
+    return _write_version(docs.sparkSession, root, folders)
+
+
+def _read_folders(spark: SparkSession, folders: list[str], schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def read_collection(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Current contents of the collection (empty with ``schema`` when none exists)."""
-    path = current_path(spark, root)
-    if path is None:
-        return spark.createDataFrame([], schema)
-    with_bucket = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
-    return spark.read.schema(with_bucket).parquet(path).select(*schema.fieldNames())
+    return _read_folders(spark, sorted(_folders(spark, root).values()), schema)
 
 
 def upsert_collection(spark: SparkSession, root: str, schema: T.StructType, new_docs: DataFrame,
-                      remove_keys: DataFrame | None, key: str, buckets: int, staging_root: str) -> dict[str, int]:
-    """Insert or replace ``new_docs`` and delete ``remove_keys`` by ``key``.
+                      remove_keys: DataFrame | None, key: str, buckets: int) -> dict[str, int]:
+    """Insert or replace ``new_docs`` and delete ``remove_keys`` by ``key``, as a new version.
 
-    Only buckets holding an affected key are read and rewritten. Returns the
+    Only buckets holding an affected key are read and written. Returns the
     numbers of inserted, modified (replaced) and deleted documents.
     """
-    cols = schema.fieldNames()
-    new_docs = new_docs.select(*cols).withColumn(BUCKET, bucket_of(F.col(key), buckets))
-    touched = new_docs.select(key, BUCKET)
+    new_docs = new_docs.select(*schema.fieldNames())
+    touched = new_docs.select(key)
     if remove_keys is not None:
-        removed = remove_keys.select(key).withColumn(BUCKET, bucket_of(F.col(key), buckets))
-        touched = touched.unionByName(removed)
+        touched = touched.unionByName(remove_keys.select(key))
     touched = touched.distinct()
-    affected_buckets = [r[0] for r in touched.select(BUCKET).distinct().collect()]
-    path = current_path(spark, root)
-    if path is None:
-        current = spark.createDataFrame([], schema).withColumn(BUCKET, F.lit(0))
-    else:
-        current = spark.read.schema(T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])) \
-                       .parquet(path)
-    current = current.where(F.col(BUCKET).isin(affected_buckets)) if affected_buckets else current.limit(0)
-    keys = broadcast_if_small(touched.select(key))
-    kept = current.join(keys, key, "left_anti")
-    result = kept.unionByName(new_docs)
-    stage = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    result.write.mode("errorifexists").partitionBy(BUCKET).parquet(stage)
-    existing_keys = current.select(key)
-    new_keys = new_docs.select(key)
-    inserted = new_keys.join(existing_keys, key, "left_anti").count()
-    modified = new_keys.join(existing_keys, key, "left_semi").count()
-    deleted = 0
-    if remove_keys is not None:
-        gone = remove_keys.select(key).join(new_keys, key, "left_anti")
-        deleted = gone.join(existing_keys, key, "left_semi").count()
-    staged = spark.read.schema(T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])).parquet(stage)
-    if path is None:
-        write_snapshot(staged, root, partition_by=[BUCKET])
-    elif affected_buckets:
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(path))
-    return {"inserted": inserted, "modified": modified, "deleted": deleted}
+    affected = {r[0] for r in touched.select(bucket_of(F.col(key), buckets)).distinct().collect()}
+    folders = _folders(spark, root)
+    current = _read_folders(spark, [f for b, f in sorted(folders.items()) if b in affected], schema)
+    result = current.join(touched, key, "left_anti").unionByName(new_docs)
+    written = _write_buckets(result.withColumn(BUCKET, bucket_of(F.col(key), buckets)), root)
+    new_keys = _read_folders(spark, sorted(written.values()), schema).select(key).join(touched, key, "left_semi")
+    before = current.select(key).join(touched, key, "left_semi")
+    n_new, n_before = new_keys.count(), before.count()
+    modified = new_keys.join(before, key, "left_semi").count()
+    _write_version(spark, root, {b: f for b, f in folders.items() if b not in affected} | written)
+    return {"inserted": n_new - modified, "modified": modified, "deleted": n_before - modified}

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vitrine.functions.joins import broadcast_if_small
 from vitrine.operators.changes import order_change_feed
 from vitrine.operators.curation import latest_change_per_order, one_row_per_order
 from vitrine.operators.documents import ORDER_SUMMARY, build_orders_summary
@@ -27,13 +26,18 @@ CHANGE_STATE = RAW_SCHEMAS["order_changes"]
 LATEST_SCHEMA = "order_id string, updated_at timestamp, change_id bigint, operation string, order_status string"
 
 
-def read_change_stream(spark: SparkSession, folder: str, file_glob: str = "order_changes*.parquet",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The change feed under ``folder`` (files matching ``file_glob``) as a stream."""
-    r = spark.readStream.schema(CHANGE_STATE).option("pathGlobFilter", file_glob)
+def read_change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The change feed at ``path`` as a stream: one Parquet file, or a folder of part files.
+
+    A path that holds no Parquet file is an error, not an empty feed.
+    """
+    if not spark.read.schema(CHANGE_STATE).parquet(path).inputFiles():
+        raise ValueError(f"no change feed at {path}")
+    r = spark.readStream.schema(CHANGE_STATE)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(folder)
+    # A stream's plain path must be a folder; a pattern that only ``path`` matches may also be a file.
+    return r.parquet(path if set("*?[{") & set(path) else f"{path[:-1]}[{path[-1]}]")
 
 
 def _trigger(writer, available_now: bool):
@@ -55,9 +59,8 @@ def stream_notifications(changes: DataFrame, sink: str, checkpoint: str, availab
 
 def documents_for(tables: RawTables, ids: DataFrame, as_of) -> DataFrame:
     """Order documents of the orders in ``ids`` only: every input is narrowed to
-    those orders (a broadcast semi-join when the id set is small) before any
-    shuffle, so a micro-batch costs in proportion to the orders it touches."""
-    keys = broadcast_if_small(ids.select("order_id").distinct())
+    those orders before any shuffle, so a micro-batch costs in proportion to the orders it touches."""
+    keys = ids.select("order_id").distinct()
     orders = one_row_per_order(tables.orders.join(keys, "order_id", "left_semi"),
                                ["order_id", "customer_id", "order_status", "order_purchase_timestamp"])
     items = tables.items.join(keys, "order_id", "left_semi")
@@ -91,7 +94,7 @@ class OrderSummaryUpdater:
             return
         state_root, docs_root = f"{self.target}/latest_changes", f"{self.target}/documents"
         schema = spark.createDataFrame([], LATEST_SCHEMA).schema
-        keys = broadcast_if_small(latest.select("order_id"))
+        keys = latest.select("order_id")
         known = read_collection(spark, state_root, schema).join(keys, "order_id", "left_semi")
         merged = latest_change_per_order(known.unionByName(latest))
         # Materialise the merged changes once: a written table cuts the lineage, and
@@ -100,12 +103,12 @@ class OrderSummaryUpdater:
         merged.write.mode("errorifexists").parquet(stage)
         merged = spark.read.parquet(stage)
         upsert_collection(spark, state_root, schema, merged.select(*schema.fieldNames()), None, "order_id",
-                          self.buckets, f"{self.target}/_staging")
+                          self.buckets)
         live = merged.where(~F.col("is_delete")).select("order_id")
         batch_time = batch.agg(F.max("received_at")).scalar()
         docs = documents_for(self.tables, live, batch_time)
         upsert_collection(spark, docs_root, ORDER_SUMMARY, docs, merged.select(F.col("order_id").alias("_id")),
-                          "_id", self.buckets, f"{self.target}/_staging")
+                          "_id", self.buckets)
 
 
 def stream_orders_summary(tables: RawTables, changes: DataFrame, target: str, checkpoint: str,
