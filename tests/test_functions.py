@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.geo import ellipsoid_distance_m, plain_decimal_text, point_in_polygon, sphere_distance_m
@@ -80,10 +81,9 @@ def test_point_in_polygon(spark):
     assert got == [True, False, False, True]
 
 
-@pytest.mark.parametrize("single_task_max_rows", [10_000, 0])
-def test_ntile_tile_sizes_for_seven_rows(spark, single_task_max_rows):
+def test_ntile_tile_sizes_for_seven_rows(spark):
     df = spark.createDataFrame([(f"c{i}", float(i)) for i in range(7)], "id string, v double")
-    tiles = global_ntile(df, [F.col("v").desc(), F.col("id")], 5, "t", single_task_max_rows=single_task_max_rows)
+    tiles = global_ntile(df, [F.col("v").desc(), F.col("id")], 5, "t")
     sizes = sorted(tiles.groupBy("t").count().collect())
     assert [r["count"] for r in sizes] == [2, 2, 1, 1, 1]
     assert tiles.where(F.col("id") == "c6").first()["t"] == 1
@@ -97,32 +97,30 @@ def test_distributed_rank_matches_window_on_skewed_groups(spark):
     df = spark.createDataFrame(rows, "k string, v double").withColumn("id", F.monotonically_increasing_id())
     ranked = distributed_rank(df, [F.col("v"), F.col("id")], ["k"], None, 8)
     got = {(r["id"]): r["_rank_lo"] for r in ranked.collect()}
-    from pyspark.sql import Window
     expected = df.withColumn("r", F.row_number().over(Window.partitionBy("k").orderBy("v", "id")) - 1)
     assert got == {r["id"]: r["r"] for r in expected.collect()}
 
 
-@pytest.mark.parametrize("threshold", [1_000_000, 5])
-def test_grouped_percentiles_match_numpy(spark, threshold):
+def test_grouped_percentiles_match_numpy(spark):
     rnd = random.Random(3)
     data = {"a": [rnd.gauss(0, 1) for _ in range(101)], "b": [1.0, 2.0], "c": [4.0], "d": [3.0, 3.0, 3.0, 9.0]}
     rows = [(k, v) for k, vs in data.items() for v in vs] + [("c", None)]
     df = spark.createDataFrame(rows, "k string, v double")
     qs = {"p25": 0.25, "median": 0.5, "p95": 0.95}
-    got = {r["k"]: r for r in grouped_percentiles(df, ["k"], "v", qs, hot_group_min_rows=threshold).collect()}
+    got = {r["k"]: r for r in grouped_percentiles(df, ["k"], "v", qs).collect()}
     for k, vs in data.items():
         for name, q in qs.items():
             assert got[k][name] == pytest.approx(float(np.quantile(vs, q)), rel=1e-12, abs=1e-12)
 
 
-def test_grouped_stats_paths_agree(spark):
+def test_grouped_stats_equal_one_aggregate(spark):
     rnd = random.Random(11)
     rows = [(rnd.randint(0, 5), rnd.random(), rnd.random(), f"city{rnd.randint(0, 3)}") for _ in range(600)]
     df = spark.createDataFrame(rows, "z int, lat double, lng double, city string")
     spec = {"lat": ("lat", 0.5), "lng": ("lng", 0.5)}
     other = {"city": F.min("city")}
-    fast = sorted(map(tuple, grouped_stats(df, ["z"], spec, other).collect()))
-    hot = sorted(map(tuple, grouped_stats(df, ["z"], spec, other, hot_group_min_rows=10).collect()))
+    fast = sorted(map(tuple, df.groupBy("z").agg(F.percentile("lat", 0.5), F.percentile("lng", 0.5), F.min("city")).collect()))
+    hot = sorted(map(tuple, grouped_stats(df, ["z"], spec, other).collect()))
     assert fast == hot
     assert not math.isnan(fast[0][1])
 
@@ -132,8 +130,8 @@ def test_ranks_stay_exact_without_exchange_reuse(spark):
     spark.conf.set("spark.sql.exchange.reuse", "false")
     try:
         df = spark.range(0, 3000).select(F.col("id"), (F.col("id") * 7919 % 101).cast("double").alias("v"))
-        tiles = global_ntile(df, [F.col("v"), F.col("id")], 5, "t", single_task_max_rows=0)
-        expected = global_ntile(df, [F.col("v"), F.col("id")], 5, "t")
+        tiles = global_ntile(df, [F.col("v"), F.col("id")], 5, "t")
+        expected = df.withColumn("t", F.ntile(5).over(Window.orderBy("v", "id")))
         assert sorted(map(tuple, tiles.collect())) == sorted(map(tuple, expected.collect()))
     finally:
         spark.conf.set("spark.sql.exchange.reuse", before)

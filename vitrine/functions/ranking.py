@@ -70,31 +70,17 @@ def ntile_of_rank(rank: Column, n: Column, tiles: int) -> Column:
             .otherwise(r + F.floor((rank - big) / F.greatest(q, F.lit(1))) + 1).cast("int")
 
 
-# Inputs up to this many rows are ranked in one sorted task; larger ones are range-partitioned.
-SINGLE_TASK_MAX_ROWS = 2_000_000
-# Groups up to this many values use the exact percentile aggregate; larger (hot) groups are range-partitioned.
-HOT_GROUP_MIN_ROWS = 1_000_000
-
-
 def global_ntile(df: DataFrame, order: Sequence[Column], tiles: int, name: str,
-                 partitions: int | None = None, single_task_max_rows: int = SINGLE_TASK_MAX_ROWS) -> DataFrame:
-    """``ntile(tiles).over(Window.orderBy(*order))``, exact at any size.
-
-    The input is counted first (a bounded probe: at most one row more than the
-    limit is read). A small input is ranked by the plain window in one task; a
-    large one never meets a single-partition window -- it is range-partitioned
-    and ranked with per-partition offsets.
-    """
-    if df.limit(single_task_max_rows + 1).count() <= single_task_max_rows:
-        return df.withColumn(name, F.ntile(tiles).over(Window.orderBy(*order)).cast("int"))
+                 partitions: int | None = None) -> DataFrame:
+    """``ntile(tiles).over(Window.orderBy(*order))`` without a single-partition window:
+    rows are range-partitioned and ranked with per-partition offsets."""
     ranked = distributed_rank(df, order, (), None, partitions)
     return ranked.withColumn(name, ntile_of_rank(F.col("_rank_lo"), F.col("_n"), tiles)) \
                  .drop("_rank_lo", "_rank_hi", "_n")
 
 
 def grouped_percentiles(df: DataFrame, keys: Sequence[str], value: str,
-                        quantiles: Mapping[str, float], partitions: int | None = None,
-                        hot_group_min_rows: int = HOT_GROUP_MIN_ROWS) -> DataFrame:
+                        quantiles: Mapping[str, float], partitions: int | None = None) -> DataFrame:
     """Exact linearly interpolated percentiles of one column per group.
 
     For group size ``n`` and quantile ``q`` the result interpolates between the
@@ -103,50 +89,32 @@ def grouped_percentiles(df: DataFrame, keys: Sequence[str], value: str,
     middle values for even ``n``). Returns one row per group having a non-null
     value, with ``keys`` and one column per quantile name.
     """
-    spec = {name: (value, q) for name, q in quantiles.items()}
-    return grouped_stats(df.where(F.col(value).isNotNull()), keys, spec, {}, partitions, hot_group_min_rows)
+    return _ranked_percentiles(df, list(keys), value, quantiles, partitions)
 
 
 def grouped_stats(df: DataFrame, keys: Sequence[str], percentiles: Mapping[str, tuple[str, float]],
-                  other: Mapping[str, Column], partitions: int | None = None,
-                  hot_group_min_rows: int = HOT_GROUP_MIN_ROWS) -> DataFrame:
+                  other: Mapping[str, Column], partitions: int | None = None) -> DataFrame:
     """Per group: exact percentiles ``{name: (column, q)}`` plus ordinary aggregates ``{name: Column}``.
 
-    Group sizes are measured first. When no group exceeds ``hot_group_min_rows``
-    rows, everything is one aggregation using Spark's exact ``percentile``
-    (its per-group state is bounded by that size). Hot groups above it take a
-    range-partitioned path instead: their values are pre-aggregated into
-    (value, count) pairs, spread over many tasks in value order and ranked
-    exactly with per-partition offsets, so a group holding a third of all rows
-    never lands in one task.
+    Values are counted before they are ranked and ranked over many tasks, so a group
+    that holds a third of all rows never lands in one.
     """
     keys = list(keys)
-    exact = [F.percentile(F.col(c).cast("double"), float(q)).alias(name) for name, (c, q) in percentiles.items()]
-    aggs = exact + [col.alias(name) for name, col in other.items()]
-    # A bounded probe first: an input of at most the threshold cannot hold a hot group.
-    if df.limit(hot_group_min_rows + 1).count() <= hot_group_min_rows:
-        return df.groupBy(*keys).agg(*aggs)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    hot = sizes.where(F.col("_n") > hot_group_min_rows).select(*keys)
-    if hot.isEmpty():
-        return df.groupBy(*keys).agg(*aggs)
-    hot_keys = hot.select(*[F.col(k).alias(f"_h_{k}") for k in keys])
-    cond = F.lit(True)
+    out = df.groupBy(*keys).agg(*[col.alias(name) for name, col in other.items()]) if other \
+        else df.select(*keys).distinct()
+    # All columns are ranked in one pass, as groups of their own.
+    columns = sorted({c for c, _ in percentiles.values()})
+    long = df.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_column"), F.col(c).cast("double").alias("_value")) for c in columns])).alias("_x"))
+    found = _ranked_percentiles(long.select(*keys, "_x.*"), [*keys, "_column"], "_value",
+                                {f"_q{q}".replace(".", "_"): q for _, q in percentiles.values()}, partitions)
+    right = found.groupBy(*[F.col(k).alias(f"_r_{k}") for k in keys]).agg(*[
+        F.max(F.when(F.col("_column") == c, F.col(f"_q{q}".replace(".", "_")))).alias(name)
+        for name, (c, q) in percentiles.items()])
+    on = F.lit(True)
     for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_h_{k}"))
-    small = df.join(hot_keys, cond, "left_anti").groupBy(*keys).agg(*aggs)
-    hot_rows = df.join(hot_keys, cond, "left_semi")
-    out = hot_rows.groupBy(*keys).agg(*[col.alias(name) for name, col in other.items()]) if other \
-        else hot_rows.select(*keys).distinct()
-    for col_name in sorted({c for c, _ in percentiles.values()}):
-        qs = {name: q for name, (c, q) in percentiles.items() if c == col_name}
-        per_col = _ranked_percentiles(hot_rows, keys, col_name, qs, partitions)
-        on = F.lit(True)
-        right = per_col.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *qs)
-        for k in keys:
-            on = on & F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        out = out.join(right, on, "left").drop(*[f"_r_{k}" for k in keys])
-    return small.unionByName(out.select(*small.columns))
+        on = on & F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+    return out.join(right, on, "left").select(*keys, *percentiles, *other)
 
 
 def _ranked_percentiles(df: DataFrame, keys: list[str], value: str, quantiles: Mapping[str, float],

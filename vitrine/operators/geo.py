@@ -71,14 +71,6 @@ def build_geo_documents(geo: DataFrame, box=LOADER_BOX) -> DataFrame:
         .alias("location"))
 
 
-def site_array(warehouses: DataFrame, max_sites: int = MAX_SITES) -> Column:
-    """The (size-checked) warehouse rows as a literal array of structs."""
-    rows = _sites_or_none(warehouses, max_sites)
-    if rows is None:
-        raise ValueError(f"more than {max_sites} warehouses to pair with every point")
-    return _literal_sites(rows)
-
-
 def _sites_or_none(warehouses: DataFrame, max_sites: int) -> list | None:
     """The warehouse rows when there are at most ``max_sites`` of them (one bounded collect), else None."""
     rows = (warehouses.select("warehouse_id", "name", "location.lng", "location.lat", "active")
@@ -166,12 +158,11 @@ def located_customers(customers: DataFrame, zips: DataFrame) -> DataFrame:
 
 def warehouse_distances(customers: DataFrame, zips: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Kilometres (2 decimals, WGS84 geodesic) from every located customer to every active warehouse."""
-    sites = site_array(warehouses.where(F.col("active")))
-    per_zip = zips.select("zip_code_prefix", F.explode(F.transform(sites, lambda w: F.struct(
-        w["warehouse_id"].alias("warehouse_id"), w["name"].alias("warehouse_name"),
-        F.round(ellipsoid_distance_m(F.col("lat"), F.col("lng"), w["lat"], w["lng"]) / 1000, 2)
-        .alias("distance_km")))).alias("_w"))
-    per_zip = per_zip.select(F.col("zip_code_prefix").alias("customer_zip_code_prefix"), "_w.*")
+    sites = warehouses.where(F.col("active")).select(
+        "warehouse_id", F.col("name").alias("warehouse_name"), F.col("location.lat").alias("_lat"), F.col("location.lng").alias("_lng"))
+    per_zip = zips.crossJoin(sites).select(
+        F.col("zip_code_prefix").alias("customer_zip_code_prefix"), "warehouse_id", "warehouse_name",
+        F.round(ellipsoid_distance_m(F.col("lat"), F.col("lng"), F.col("_lat"), F.col("_lng")) / 1000, 2).alias("distance_km"))
     return (customers.select("customer_id", "customer_zip_code_prefix")
             .join(per_zip, "customer_zip_code_prefix")
             .select("customer_id", "warehouse_id", "warehouse_name", "distance_km"))
