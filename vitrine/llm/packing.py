@@ -145,7 +145,7 @@ def _sequence(pieces: list, sequence: int) -> Iterator[tuple]:
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2,
-                   shard_tokens: int = 2_000_000) -> DataFrame:
+                   shard_tokens: int = 1_000_000) -> DataFrame:
     """Packs every row of ``documents`` into sequences of at most ``window`` tokens.
 
     A document is its token ids by the tokenizer's JSON file at ``tokenizer`` and then ``end_id``; a

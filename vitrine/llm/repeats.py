@@ -24,7 +24,7 @@ from vitrine.llm.common import read
 BASE = np.uint64(0x9E3779B97F4A7C15)
 NO_ID = np.iinfo(np.int64).max  # documents without an id come after all others
 # Words that a task hashes at a time, and bytes of text for each bucket of hashes.
-BATCH_WORDS = 1_000_000
+BATCH_WORDS = 500_000
 BUCKET_BYTES = 24_000_000
 PACKED = ("bucket int, ids binary, texts binary, sizes binary, starts binary, hashes binary, "
           "seen_ids binary, seen_texts binary, seen_sizes binary, seen_starts binary")

@@ -9,6 +9,7 @@ many tasks and their maps then combined in order.
 
 from __future__ import annotations
 
+import json
 from functools import lru_cache, reduce
 from pathlib import Path
 from typing import NamedTuple
@@ -38,7 +39,7 @@ class TokenCounter:
 
     def __init__(self, definition: str):
         self.splitter = WordSplitter(definition)
-        model = self.splitter.model
+        model = json.loads(definition)["model"]
         self.transducer = WordTransducer(model["vocab"], model["merges"], model["end_of_word_suffix"])
         self.by_word = WordMemo(self.transducer.count)
         self.by_text = WordMemo(self._between_spaces)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from functools import lru_cache
 
 # States after which the transducer starts afresh, to bound a worker's memory.
-MAX_STATES = 250_000
+MAX_STATES = 150_000
 
 
 @lru_cache(None)

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from vitrine.llm.transducer import byte_symbols
 
 # Distinct pieces of text whose result a worker keeps.
-MAX_WORDS = 400_000
+MAX_WORDS = 200_000
 
 
 class WordSplitter:
@@ -25,7 +25,6 @@ class WordSplitter:
     def __init__(self, definition: str):
         config = json.loads(definition)
         self.library = Tokenizer.from_str(definition)
-        self.model = config["model"]
         self.special = [t["content"].encode() for t in config["added_tokens"]]
         self.pattern = regex.compile(config["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.symbols = dict(enumerate(byte_symbols()))
