@@ -10,7 +10,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.curation import latest_change_per_order
@@ -155,3 +155,31 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> tu
     counts = j.agg(F.count_if(in_b & ~in_t).alias("inserted"), F.count_if(in_b & in_t & changed).alias("modified"),
                    F.count(F.lit(1)).alias("total"))
     return j.select(*out_cols), counts
+
+
+def order_status_history(changes: DataFrame) -> DataFrame:
+    """The periods in which each order had a status, from its changes in order of ``updated_at``.
+
+    Of changes at one time the one with the greatest ``change_id`` counts. Replayed copies and late arrivals
+    change nothing. A delete ends a period and starts none; neighbouring periods of one status are one.
+    """
+    last = F.max(F.struct("change_id", (F.upper("operation") == "DELETE").alias("gone"), "order_status"))
+    steps = changes.groupBy("order_id", "updated_at").agg(last.alias("c")).select("order_id", "updated_at", "c.gone", "c.order_status")
+    order = Window.partitionBy("order_id").orderBy("updated_at")
+    same = F.lag("order_status").over(order).eqNullSafe(F.col("order_status"))
+    goes_on = same & ~F.coalesce(F.lag("gone").over(order), F.lit(True))
+    edges = steps.withColumn("goes_on", goes_on).where(F.col("gone") | ~F.col("goes_on"))
+    periods = edges.withColumn("valid_to", F.lead("updated_at").over(order)).where(~F.col("gone"))
+    return periods.select("order_id", "order_status", F.col("updated_at").alias("valid_from"), "valid_to",
+                          F.col("valid_to").isNull().alias("is_current"))
+
+
+def update_rows(table: DataFrame, where: Column, values: dict[str, Column], as_of: dt.datetime) -> DataFrame:
+    """``table`` with ``values`` set and ``updated_at`` stamped on the rows that ``where`` holds for.
+
+    The stamp is set even if no value changes. Other rows keep their values and their stamp, null if they had none.
+    """
+    hit = F.coalesce(where, F.lit(False))
+    stamp = F.col("updated_at") if "updated_at" in table.columns else F.lit(None).cast("timestamp")
+    return table.withColumns({**{c: F.when(hit, v).otherwise(F.col(c)) for c, v in values.items()},
+                              "updated_at": F.when(hit, _ts(as_of)).otherwise(stamp)})

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.ranking import grouped_percentiles
@@ -292,3 +292,34 @@ def kpi_summary(payments: DataFrame, orders: DataFrame, customers: DataFrame, se
         reviews.agg(F.avg(F.col("review_score").cast("double"))).scalar().alias("avg_review"),
         (revenue.cast("double") / F.when(paid_orders > 0, paid_orders)).alias("avg_order_value"),
         delivery_performance(orders).select("on_time_rate").scalar().alias("on_time_rate"))
+
+
+def whole_number_histogram(values: DataFrame, series: str, lo: int, hi: int, bins: int) -> DataFrame:
+    """Equal-width histogram of whole numbers clipped to [lo, hi], over the range that they then fill.
+
+    Bins are found by whole-number division, so a value on an edge is always in the upper bin. A single
+    distinct value fills the middle of a range of width one. No values give no rows.
+    """
+    clipped = values.dropna().select(F.least(F.greatest(values.columns[0], F.lit(lo)), F.lit(hi)).cast("bigint").alias("v"))
+    counts = clipped.groupBy("v").agg(F.count("*").alias("n"))
+    ends = counts.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).where("lo IS NOT NULL")
+    place = F.when(F.col("hi") == F.col("lo"), F.lit(bins // 2)).otherwise(
+        F.least(F.expr(f"(v - lo) * {bins} DIV (hi - lo)"), F.lit(bins - 1))).cast("int")
+    filled = counts.crossJoin(ends).groupBy(place.alias("bin")).agg(F.sum("n").alias("n"))
+    half = F.when(F.col("hi") == F.col("lo"), F.lit(0.5)).otherwise(F.lit(0.0))
+    grid = ends.select((F.col("lo") - half).alias("lo"), (F.col("hi") + half).alias("hi"),
+                       F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+
+    def edge(i: Column) -> Column:
+        return F.col("lo") + i * (F.col("hi") - F.col("lo")) / bins
+
+    return grid.join(filled, "bin", "left").select(
+        F.lit(series).alias("series"), "bin", edge(F.col("bin")).alias("bin_start"), edge(F.col("bin") + 1).alias("bin_end"),
+        F.coalesce("n", F.lit(0)).alias("count"))
+
+
+def delivery_histograms(orders: DataFrame) -> DataFrame:
+    """Histograms of whole delivery days and of the delay against the estimate, of delivered order rows."""
+    d = delivery_days(orders)
+    return whole_number_histogram(d.select("delivery_days"), "delivery_days", 0, 80, 50).unionByName(
+        whole_number_histogram(d.select("delay"), "delay", -30, 30, 50))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.curation import ORDER_STATUSES, PAYMENT_TYPES
 
-STATE_PATTERN = "^[A-Z]{2}$"
+STATE_PATTERN = r"^[A-Z]{2}\z"
 
 
 def _fails(check: Column) -> Column:
@@ -211,5 +211,67 @@ def sync_coverage(source_ids: DataFrame, target_ids: DataFrame) -> DataFrame:
         (t * 100.0 / F.when(s > 0, s)).alias("coverage_pct"))
 
 
+LETTERS = "abcdefghijklmnopqrstuvwxyz"
+
+
+def repair_states(table: DataFrame, column: str) -> tuple[Column, Column, Column]:
+    """For state codes in ``column``: which break the pattern, what replaces them, and whether that keeps it."""
+    fixed = F.translate(F.trim(column), LETTERS, LETTERS.upper())
+    return ~F.col(column).rlike(STATE_PATTERN), fixed, fixed.rlike(STATE_PATTERN)
+
+
+def repair_categories(products: DataFrame, categories: DataFrame) -> tuple[DataFrame, tuple[Column, Column, Column]]:
+    """``products`` with columns for the same three questions about their category names, and these columns."""
+    names = categories.select("product_category_name").dropna().distinct()
+    fixed = F.translate(F.trim("product_category_name"), LETTERS.upper(), LETTERS)
+    tagged = (products.withColumn("_fixed", fixed)
+              .join(names.select(F.col("product_category_name").alias("_known")), F.col("product_category_name") == F.col("_known"), "left")
+              .join(names.select(F.col("product_category_name").alias("_valid")), F.col("_fixed") == F.col("_valid"), "left"))
+    return tagged, (F.col("product_category_name").isNotNull() & F.col("_known").isNull(), F.col("_fixed"), F.col("_valid").isNotNull())
+
+
+def retire_categories(categories: DataFrame, products: DataFrame, request: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Deletes the categories matching ``request``; their products stay and lose their category.
+
+    Returns (products cleared per deleted category, remaining categories, all products).
+    """
+    gone = categories.where(request).select("product_category_name").distinct()
+    uses = products.groupBy("product_category_name").agg(F.count("*").alias("n"))
+    cleared = gone.join(uses, "product_category_name", "left").select(
+        "product_category_name", F.coalesce("n", F.lit(0)).alias("products_cleared"))
+    marked = products.join(gone.withColumnRenamed("product_category_name", "_gone"),
+                           F.col("product_category_name") == F.col("_gone"), "left")
+    kept = marked.withColumn("product_category_name", F.when(F.col("_gone").isNull(), F.col("product_category_name"))).drop("_gone")
+    return cleared, categories.where(~F.coalesce(request, F.lit(False))), kept
+
+
+def one_document_per_key(candidates: DataFrame, key: str, rules: Mapping[str, Column]) -> DataFrame:
+    """One of the candidates for each ``key``, a passing one where there is one, with ``failed_rules``.
+
+    ``rules`` are failure predicates. ``failed_rules`` is empty if any candidate passes; otherwise it names
+    every rule that any candidate breaks, ascending.
+    """
+    names = sorted(rules)
+    tagged = candidates.select(*candidates.columns, *[rules[n].alias(f"_{n}") for n in names])
+    fails = F.greatest(*[F.col(f"_{n}") for n in names], F.lit(False))
+    rest = [c for c in candidates.columns if c != key]
+    best = tagged.groupBy(key).agg(F.min(F.struct(fails.alias("_fails"), *rest)).alias("_best"), *[F.max(f"_{n}").alias(f"_{n}") for n in names])
+    broken = F.array_compact(F.array(*[F.when(F.col(f"_{n}"), F.lit(n)) for n in names]))
+    return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in rest],
+                       F.when(F.col("_best._fails"), broken).otherwise(F.array().cast("array<string>")).alias("failed_rules"))
+
+
+def geolocation_rules() -> dict[str, Column]:
+    """Failure predicates of geolocation documents; a missing value fails."""
+    return {"zip_range": ~F.coalesce(F.col("zip_code_prefix").between(1000, 99999), F.lit(False)),
+            "city_length": ~F.coalesce(F.length("city") <= 60, F.lit(False)),
+            "state_pattern": ~F.coalesce(F.col("state").rlike(STATE_PATTERN), F.lit(False))}
+
+
+def review_rules() -> dict[str, Column]:
+    return {"score_range": ~F.coalesce(F.col("review_score").between(1, 5), F.lit(False))}
+
+
 __all__ = ["check_rows", "check_unique", "check_foreign_keys", "apply_delete_policy", "find_promotion_overlaps",
-           "validate_documents", "reconcile_counts", "sync_coverage"]
+           "validate_documents", "reconcile_counts", "sync_coverage", "repair_states", "repair_categories", "retire_categories",
+           "one_document_per_key", "geolocation_rules", "review_rules"]

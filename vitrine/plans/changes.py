@@ -15,7 +15,7 @@ from vitrine.operators.quality import reconcile_counts, validate_documents
 from vitrine.plans.common import AS_OF, orders_one, tables
 from vitrine.session import run_dir
 from vitrine.sources.collections import read_collection, replace_collection, upsert_collection
-from vitrine.sources.snapshots import read_snapshot, write_snapshot
+from vitrine.sources.snapshots import read_snapshot, write_snapshot, write_together
 from vitrine.sources.tables import RawTables, table_path
 from vitrine.streaming import order_feed as S
 
@@ -184,13 +184,10 @@ def table_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_marts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Recompute the three marts and store each as a new complete version."""
-    t = tables(spark, root)
-    target = target or run_dir(spark, "marts")
-    rows = []
-    for name, df in _marts(t):
-        path = write_snapshot(df, f"{target}/{name}")
-        rows.append((name, spark.read.parquet(path).count()))
+    """Recompute the three marts and replace them as one unit."""
+    marts = dict(_marts(tables(spark, root)))
+    path = write_together(marts, target or run_dir(spark, "marts"))
+    rows = [(name, spark.read.parquet(f"{path}/{name}").count()) for name in marts]
     return spark.createDataFrame(rows, "mart_name string, rows bigint")
 
 
@@ -224,3 +221,8 @@ def nightly_full_sync(spark: SparkSession, root: str, target: str | None = None)
     return a.unionByName(b)
 
 
+def order_status_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Which status each order had from when to when, written as a table."""
+    target = target or run_dir(spark, "order_status_history")
+    write_snapshot(X.order_status_history(tables(spark, root).changes), target)
+    return read_snapshot(spark, target)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.operators.curation import one_row_per_order
 from vitrine.sources.tables import RawTables
@@ -30,3 +31,17 @@ def orders_one(t: RawTables, *columns: str) -> DataFrame:
     ``columns`` (plus the id) when given, so the scan reads only those."""
     cols = ["order_id", *[c for c in columns if c != "order_id"]] if columns else None
     return one_row_per_order(t.orders, cols)
+
+
+def bought_between(t: RawTables, start: dt.datetime, end: dt.datetime | None = None) -> RawTables:
+    """``t`` with only the orders of which some version was bought from ``start`` to before ``end``, and their children.
+
+    The period filters the order scan. All versions of these orders stay, as the one that counts may lie
+    outside the period; jobs still compare its time themselves.
+    """
+    ts = F.col("order_purchase_timestamp")
+    inside = ts >= F.lit(start).cast("timestamp")
+    if end:
+        inside &= ts < F.lit(end).cast("timestamp")
+    ids = t.orders.where(inside).select("order_id")
+    return t.replace(**{n: t[n].join(ids, "order_id", "left_semi") for n in ("orders", "items", "payments")})

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import documents as D
 from vitrine.operators.geo import zip_points
-from vitrine.plans.common import AS_OF, orders_one, tables
+from vitrine.plans.common import AS_OF, bought_between, orders_one, tables
 from vitrine.session import run_dir
 from vitrine.sources.snapshots import read_snapshot, write_snapshot
+from vitrine.sources.tables import RawTables
 
 # Specification fragments searched by filter_by_specification: name -> JSON fragment.
 SPEC_FRAGMENTS = {
@@ -25,9 +26,13 @@ TAG_QUERIES = {
 }
 
 
-def orders_summary(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    t = tables(spark, root)
-    return D.build_orders_summary(orders_one(t, "customer_id", "order_status", "order_purchase_timestamp"), t.customers, t.items, t.payments, as_of)
+def orders_summary(spark: SparkSession, root: str) -> DataFrame:
+    return _order_documents(tables(spark, root))
+
+
+def _order_documents(t: RawTables) -> DataFrame:
+    orders = orders_one(t, "customer_id", "order_status", "order_purchase_timestamp")
+    return D.build_orders_summary(orders, t.customers, t.items, t.payments, AS_OF)
 
 
 def build_orders_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -62,11 +67,13 @@ def find_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_state_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    return D.document_state_dashboard(orders_summary(spark, root), "SP", dt.datetime(2018, 1, 1))
+    since = dt.datetime(2018, 1, 1)
+    return D.document_state_dashboard(_order_documents(bought_between(tables(spark, root), since)), "SP", since)
 
 
 def document_sales_by_state(spark: SparkSession, root: str) -> DataFrame:
-    return D.document_sales_by_state(orders_summary(spark, root), dt.datetime(2017, 1, 1), dt.datetime(2018, 1, 1))
+    year = dt.datetime(2017, 1, 1), dt.datetime(2018, 1, 1)
+    return D.document_sales_by_state(_order_documents(bought_between(tables(spark, root), *year)), *year)
 
 
 def enrich_products(spark: SparkSession, root: str) -> DataFrame:

@@ -151,7 +151,8 @@ def run_full_load(spark: SparkSession, root: str, target: str) -> dict[str, str]
 
     Parents are written before children, and children are validated against the
     *written* parents read back from storage (which also cuts the lineage, so a
-    lost executor recomputes at most one step). Keys are natural ids or
+    lost executor recomputes at most one step). Rejected rows are counted by the
+    first rule they fail in the table ``rejects``. Keys are natural ids or
     deterministic hashes, so a rerun writes identical tables. Returns the
     folder of each written table.
     """
@@ -185,6 +186,9 @@ def run_full_load(spark: SparkSession, root: str, target: str) -> dict[str, str]
     write("order_payments", L.load_order_payments(t.payments, orders).select(
         *L.PAYMENT_COLUMNS, key("order", "order_id"), year), ["purchase_year"])
     write("reviews", L.load_reviews(t.reviews).select("*", key("order", "order_id")))
+    write("rejects", L.reject_waterfall({"orders": L.order_rules(t.orders, mapping),
+                                         "order_items": L.item_rules(t.items, orders, products, sellers),
+                                         "order_payments": L.payment_rules(t.payments, orders)}))
     return out
 
 

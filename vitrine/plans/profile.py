@@ -122,3 +122,7 @@ def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
     return E.kpi_summary(t.payments, t.orders, t.customers, t.sellers, t.products, t.reviews)
 
 
+
+
+def delivery_histograms(spark: SparkSession, root: str) -> DataFrame:
+    return E.delivery_histograms(tables(spark, root).orders)

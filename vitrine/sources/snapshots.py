@@ -47,12 +47,29 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version:08d}"
 
 
+def next_path(spark: SparkSession, root: str) -> str:
+    existing = versions(spark, root, committed=False)
+    return version_path(root, (existing[-1] if existing else 0) + 1)
+
+
+def write_together(tables: dict[str, DataFrame], root: str) -> str:
+    """Write several tables as one version at ``root``, each in a folder of its name; returns the version's folder.
+
+    The version is complete only once all of them are, so readers see all new tables or all old ones.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    path = next_path(spark, root)
+    for name, df in tables.items():
+        df.write.parquet(f"{path}/{name}")
+    fs, marker, _ = _fs(spark, f"{path}/_SUCCESS")
+    fs.create(marker).close()
+    return path
+
+
 def write_snapshot(df: DataFrame, root: str, fmt: str = "parquet", partition_by: list[str] | None = None,
                    options: dict | None = None) -> str:
     """Write ``df`` as the next version of the table at ``root``; returns its folder."""
-    spark = df.sparkSession
-    existing = versions(spark, root, committed=False)
-    path = version_path(root, (existing[-1] if existing else 0) + 1)
+    path = next_path(df.sparkSession, root)
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)

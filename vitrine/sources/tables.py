@@ -97,3 +97,9 @@ class RawTables:
             return self[name]
         except KeyError as exc:
             raise AttributeError(name) from exc
+
+    def replace(self, **tables: DataFrame) -> RawTables:
+        """The same tables with some of them exchanged."""
+        out = RawTables(self.spark, self.root)
+        out._cache = self._cache | {self.ALIASES.get(n, n): df for n, df in tables.items()}
+        return out
