@@ -8,6 +8,7 @@ anywhere: its parts are encoded by many tasks and their pieces put together in o
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 from pathlib import Path
 
@@ -46,10 +47,12 @@ class PieceCodec:
         elif not begins:
             words = words[1:]
         # The library puts a space before what it encodes, which is the one that was cut off.
+        new = [w for w in set(words) if w and w not in self.by_word]
+        self.by_word.learn(new, [array("i", ids).tobytes() for ids in self.library.encode(new, num_threads=1)])
         return np.frombuffer(b"".join(map(self.by_word.__getitem__, words)), "<i4")
 
     def decode(self, ids: np.ndarray) -> str:
-        return b"".join([self.text[i] for i in ids]).replace(SPACE, b" ").decode(errors="replace")[1:]
+        return b"".join(map(self.text.__getitem__, ids.tolist())).replace(SPACE, b" ").decode(errors="replace")[1:]
 
 
 @lru_cache(1)

@@ -58,3 +58,9 @@ class WordMemo(dict):
             self.clear()
         self[text] = out = self.find(text)
         return out
+
+    def learn(self, texts: list, results: list) -> None:
+        """Keeps results that were found together."""
+        if len(self) + len(texts) > MAX_WORDS:
+            self.clear()
+        self.update(zip(texts, results, strict=True))
