@@ -1,11 +1,12 @@
 """Packs documents into training sequences with lexically similar neighbours side by side.
 
-Documents are read shard by shard, a shard being as many consecutive rows of one input partition as
-hold a given number of tokens. Each shard gets an inverted index with BM25 weights. The first unused
-document seeds a window; the index returns its best unused neighbours, which fill the window in
-order. A document that reaches past the end is cut, and what is left of it seeds the next window.
-All windows are thus full but for a shard's last, which is cut into sequences whose lengths are
-powers of two and so need no padding. Nothing is shuffled, and a lost task is repeated alone.
+Documents are dealt into groups by the seed document they are most similar to, with one seed for each
+shard's worth of tokens, and ordered by group. A shard is as many consecutive documents as hold a given
+number of tokens. Each shard gets an inverted index with BM25 weights, whose term statistics are those
+of all documents. The first unused document seeds a window; the index returns its best unused neighbours,
+which fill the window in order. A document that reaches past the end is cut, and what is left of it seeds
+the next window. All windows are thus full but for a shard's last, which is cut into sequences whose
+lengths are powers of two and so need no padding.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.common import read, tokenizer_file
 from vitrine.llm.words import WordMemo, WordSplitter
+from vitrine.session import materialize
 
 K1, B = 1.2, 0.75
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -55,27 +59,33 @@ def encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
+class TermStatistics(NamedTuple):
+    idf: np.ndarray  # by token id
+    mean_length: float
+
+
 class ShardIndex:
     """Inverted index over a shard's token ids with BM25 weights."""
 
-    def __init__(self, docs: list[np.ndarray], query_terms: int):
+    def __init__(self, docs: list[np.ndarray], statistics: TermStatistics):
         sizes = np.array([len(d) for d in docs])
         pairs, tf = np.unique((np.concatenate(docs).astype(np.int64) << 32)
                               | np.repeat(np.arange(len(docs)), sizes), return_counts=True)
         terms, self.docs = pairs >> 32, (pairs & 0xFFFFFFFF).astype(np.int32)
         self.terms, self.starts, df = np.unique(terms, return_index=True, return_counts=True)
         self.ends = self.starts + df
-        self.idf = np.log1p((len(docs) - df + 0.5) / (df + 0.5))
-        norm = K1 * (1 - B + B * sizes / sizes.mean())
-        self.weights = np.repeat(self.idf, df) * tf * (K1 + 1) / (tf + norm[self.docs])
-        self.n, self.query_terms = len(docs), query_terms
+        norm = K1 * (1 - B + B * sizes / statistics.mean_length)
+        self.weights = statistics.idf[terms] * tf * (K1 + 1) / (tf + norm[self.docs])
+        self.n = len(docs)
 
     def neighbours(self, doc: np.ndarray, used: np.ndarray, wanted: int) -> np.ndarray:
         """Unused documents that share a term with ``doc``, best first, at most ``wanted``."""
-        terms, tf = np.unique(doc, return_counts=True)
-        at = np.searchsorted(self.terms, terms)
-        best = np.argsort(-self.idf[at] * tf, kind="stable")[:self.query_terms]
-        spans = [slice(self.starts[i], self.ends[i]) for i in at[best]]
+        terms = np.unique(doc)
+        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        known = at[self.terms[at] == terms]
+        if not len(known):
+            return known
+        spans = [slice(a, b) for a, b in zip(self.starts[known].tolist(), self.ends[known].tolist(), strict=True)]
         scores = np.bincount(np.concatenate([self.docs[s] for s in spans]),
                              np.concatenate([self.weights[s] for s in spans]), self.n)
         scores[used] = 0
@@ -88,9 +98,9 @@ class ShardIndex:
         return top[scores[top] > 0]
 
 
-def pack_shard(docs: list[np.ndarray], window: int, query_terms: int = 48) -> Iterator[tuple[int, int, int, int, int]]:
+def pack_shard(docs: list[np.ndarray], window: int, statistics: TermStatistics) -> Iterator[tuple[int, int, int, int, int]]:
     """``(document, start, length, sequence, offset)`` of every piece, sequences counted from 0."""
-    index = ShardIndex(docs, query_terms)
+    index = ShardIndex(docs, statistics)
     used = np.zeros(len(docs), bool)
     pieces: list[tuple[int, int, int]] = []
     room, unused, queue, wanted = window, 0, [], 16
@@ -144,6 +154,42 @@ def _sequence(pieces: list, sequence: int) -> Iterator[tuple]:
         offset += length
 
 
+def term_statistics(tokens: DataFrame, n_docs: int, n_tokens: int) -> TermStatistics:
+    """Statistics over all rows of ``tokens``. As many numbers as the vocabulary has reach the driver."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        df = np.zeros(0, np.int64)
+        for batch in batches:
+            for ids in batch.column(0):
+                terms = np.unique(np.frombuffer(ids.as_py(), "<u4"))
+                if terms[-1] >= len(df):
+                    df = np.pad(df, (0, int(terms[-1]) + 1 - len(df)))
+                df[terms] += 1
+        terms = np.flatnonzero(df)
+        yield pa.RecordBatch.from_arrays([pa.array(terms, pa.int64()), pa.array(df[terms], pa.int64())], ["term", "df"])
+
+    rows = tokens.select("ids").mapInArrow(count, "term long, df long").groupBy("term").agg(F.sum("df").alias("df")).toPandas()
+    df = np.zeros(int(rows["term"].max()) + 1 if len(rows) else 0)
+    df[rows["term"].to_numpy(np.int64)] = rows["df"]
+    return TermStatistics(np.log1p((n_docs - df + 0.5) / (df + 0.5)), n_tokens / max(n_docs, 1))
+
+
+def group_by_seed(tokens: DataFrame, seeds: int, statistics: TermStatistics) -> DataFrame:
+    """``tokens`` with ``near``, the number of the most similar of ``seeds`` different documents, chosen by hash."""
+    chosen = tokens.select("text_hash").distinct().orderBy("text_hash").limit(seeds)
+    rows = tokens.join(F.broadcast(chosen), "text_hash").groupBy("text_hash").agg(F.first("ids").alias("ids")).collect()
+    texts = [bytes(r["ids"]) for r in sorted(rows, key=lambda r: r["text_hash"])]
+
+    @F.pandas_udf("int")
+    def nearest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        index = ShardIndex([np.frombuffer(t, "<u4") for t in texts], statistics)
+        unused = np.zeros(len(texts), bool)
+        for ids in batches:
+            found = (index.neighbours(np.frombuffer(i, "<u4"), unused, 1) for i in ids)
+            yield pd.Series([int(f[0]) if len(f) else 0 for f in found], dtype="int32")
+
+    return tokens.withColumn("near", nearest("ids") if len(texts) > 1 else F.lit(0))
+
+
 def pack_documents(documents: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2,
                    shard_tokens: int = 1_000_000) -> DataFrame:
     """Packs every row of ``documents`` into sequences of at most ``window`` tokens.
@@ -156,14 +202,26 @@ def pack_documents(documents: DataFrame, tokenizer: str, window: int = 4096, end
     """
     definition = Path(tokenizer).read_text(encoding="utf-8")
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, end = encoder(definition).encode, np.array([end_id], "<u4").tobytes()
+        for batch in batches:
+            ids = [encode(text.as_py() or b"").tobytes() + end for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    tokens = materialize(documents.select("doc_id", F.col("text").cast("binary")).mapInArrow(encode, "doc_id long, ids binary")
+                         .withColumn("text_hash", F.xxhash64("ids")), "tokens")
+    n_docs, n_bytes = tokens.agg(F.count("*"), F.sum(F.length("ids"))).first()
+    n_tokens = (n_bytes or 0) // 4
+    shards = n_tokens // shard_tokens + 1
+    statistics = term_statistics(tokens, n_docs, n_tokens)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(definition).encode, np.array([end_id], "<u4")
         first = TaskContext.get().partitionId() << 32
-        ids, docs, held = [], [], 0
+        ids, docs, held, group = [], [], 0, None
 
         def packed() -> pa.RecordBatch:
-            nonlocal first
-            rows = list(pack_shard(docs, window))
+            nonlocal first, held
+            rows = list(pack_shard(docs, window, statistics))
             out = pa.RecordBatch.from_arrays([
                 pa.array([ids[d] for d, *_ in rows], pa.int64()),
                 pa.array([s for _, s, *_ in rows], pa.int64()),
@@ -174,22 +232,25 @@ def pack_documents(documents: DataFrame, tokenizer: str, window: int = 4096, end
                 pa.array([o for *_, o in rows], pa.int64())],
                 ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
             first += rows[-1][3] + 1
+            held = 0
             ids.clear()
             docs.clear()
             return out
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for doc_id, text, near in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
+                if held >= shard_tokens or near != group and held >= shard_tokens // 2:
+                    yield packed()
+                group = near
                 ids.append(doc_id)
-                docs.append(np.concatenate([encode(text.as_py() or b""), end]))
+                docs.append(np.frombuffer(text.as_py(), "<u4"))
                 held += len(docs[-1])
-                if held >= shard_tokens:
-                    yield packed()
-                    held = 0
         if docs:
             yield packed()
 
-    return documents.select("doc_id", F.col("text").cast("binary")).mapInArrow(pack, PIECES)
+    order = ["near", "text_hash", F.xxhash64("doc_id")]
+    dealt = group_by_seed(tokens, shards, statistics).repartitionByRange(shards // 2 + 1, *order).sortWithinPartitions(*order)
+    return dealt.select("doc_id", "ids", "near").mapInArrow(pack, PIECES)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
