@@ -3,7 +3,8 @@
 A logistic regression over word n-grams tells licence families apart and from other text. Its sparse
 weights become constants of a Spark expression that scores every paragraph in place. A prediction
 counts if it is more certain than on almost all ordinary paragraphs and if the paragraph holds most of
-one of the family's statements.
+one of the family's statements. Statements may be wrapped over neighbouring lines. SPDX lines name their
+licence by an identifier, which is looked up.
 """
 
 from __future__ import annotations
@@ -20,17 +21,32 @@ from pyspark.sql import functions as F
 from vitrine.llm.common import read
 from vitrine.llm.secret_scan import let
 
-# Usual short statements of each licence family.
+# Usual short statements of each licence family and the beginnings of its full notices.
 STATEMENTS = {
     "apache": ["Licensed under the Apache License, Version 2.0.",
                "This file is distributed under the terms of the Apache License 2.0."],
+    "agpl": ["Licensed under the GNU Affero General Public License, version 3.",
+             "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License"],
     "bsd": ["Released under the BSD License.", "Redistribution and use in source and binary forms are permitted."],
     "cc-by": ["Licensed under CC BY 4.0.", "Licensed under the Creative Commons Attribution 4.0 License."],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "Licensed under Creative Commons Attribution NonCommercial 4.0."],
-    "gpl": ["This work is licensed under the GNU General Public License, version 3.", "Distributed under the GNU GPL."],
+    "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "Licensed under Creative Commons Attribution ShareAlike 4.0."],
+    "cc0": ["Released under CC0 1.0.", "Dedicated to the public domain under CC0 1.0 Universal."],
+    "gpl": ["This work is licensed under the GNU General Public License, version 3.", "Distributed under the GNU GPL.",
+            "you can redistribute it and/or modify it under the terms of the GNU General Public License"],
+    "isc": ["Released under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "lgpl": ["Licensed under the GNU Lesser General Public License, version 3.", "Distributed under the GNU LGPL.",
+             "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"],
+    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+            "Licensed under the Mozilla Public License 2.0."],
     "mit": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person."],
     "reserved": ["All rights reserved.", "No part of this text may be reproduced without permission."],
 }
+# Beginnings of SPDX identifiers, longer ones first where one begins another.
+SPDX = {"apache-": "apache", "agpl-": "agpl", "lgpl-": "lgpl", "gpl-": "gpl", "mpl-": "mpl", "bsd-": "bsd", "isc": "isc", "mit": "mit",
+        "cc0-": "cc0", "cc-by-nc-": "cc-by-nc", "cc-by-sa-": "cc-by-sa", "cc-by-": "cc-by"}
+SPAN = 4  # lines over which a statement may be wrapped
 OTHER = "other"
 GAPS = r"[^a-z0-9]+"
 
@@ -93,8 +109,23 @@ def constant(value, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
-def licence_of(paragraph: Column, model: LicenceModel, least_held: float = 0.7) -> Column:
-    """The licence family that ``paragraph`` states, or null."""
+def spdx_licence(line: Column) -> Column:
+    """The licence family that an SPDX line names, or null."""
+    name = F.regexp_extract(F.lower(line), r"spdx-license-identifier:[\s(]*([a-z0-9.+-]+)", 1)
+    return F.when(F.lower(line).contains("spdx-license-identifier"),
+                  let(name, lambda n: F.coalesce(*(F.when(n.startswith(k), F.lit(v)) for k, v in SPDX.items()))))
+
+
+def known_grams(line: Column, model: LicenceModel) -> Column:
+    """The n-grams of ``line`` that the model has weights for."""
+    words = F.filter(F.split(F.lower(line), GAPS), lambda w: w != "")
+    grams = let(words, lambda w: F.concat(w, F.zip_with(
+        w, F.slice(w, F.lit(2), F.greatest(F.size(w) - 1, F.lit(0))), lambda a, b: F.concat_ws(" ", a, b))))
+    return F.array_intersect(constant(model.grams, "array<string>"), grams)
+
+
+def licence_of(known: Column, model: LicenceModel, least_held: float = 0.7) -> Column:
+    """The licence family that a paragraph with these ``known`` n-grams states, or null."""
     other = len(model.families)
     weights = F.map_from_arrays(constant(model.grams, "array<string>"), constant(model.weights[:-1], "array<array<double>>"))
     statements = constant([[word_grams(t) for t in STATEMENTS[f]] for f in model.families], "array<array<array<string>>>")
@@ -110,11 +141,30 @@ def licence_of(paragraph: Column, model: LicenceModel, least_held: float = 0.7)
                 & F.exists(statements[at - 1], lambda t: F.size(F.array_intersect(t, known)) >= least_held * F.size(t)),
                 constant(model.families, "array<string>")[at - 1]))))
 
-    words = F.filter(F.split(F.lower(paragraph), GAPS), lambda w: w != "")
-    grams = let(words, lambda w: F.concat(w, F.zip_with(
-        w, F.slice(w, F.lit(2), F.greatest(F.size(w) - 1, F.lit(0))), lambda a, b: F.concat_ws(" ", a, b))))
-    known = F.array_intersect(constant(model.grams, "array<string>"), grams)
-    return let(known, lambda k: F.when(F.size(k) > 2, classify(k)))
+    # A text that holds most of a statement has two of its words in order.
+    return F.when((F.size(known) > 2) & F.exists(known, lambda g: g.contains(" ")), classify(known))
+
+
+def licences_of_lines(lines: Column, model: LicenceModel) -> Column:
+    """The licence family, or null, of each of ``lines``.
+
+    A line counts if it states a licence by itself, or if it is the last from which the lines up to the next
+    blank one, at most ``SPAN``, state one that none of them states alone.
+    """
+    def wrapped(known: Column, at: Column) -> Column:
+        """Known n-grams of the lines from ``at`` on that belong together."""
+        near = F.slice(known, at + 1, F.lit(SPAN))
+        blank = F.array_position(F.transform(near, lambda k: k.isNull()), F.lit(True)).cast("int")
+        return F.array_distinct(F.flatten(F.when(blank > 0, F.slice(near, F.lit(1), blank - 1)).otherwise(near)))
+
+    known = F.transform(lines, lambda p: F.when(F.trim(p) != "", known_grams(p, model)))
+    return let(known, lambda k: let(
+        F.transform(k, lambda own, i: F.struct(licence_of(own, model).alias("own"), licence_of(wrapped(k, i), model).alias("joined"))),
+        lambda found: F.transform(found, lambda x, i: F.coalesce(
+            spdx_licence(lines[i]), x["own"],
+            F.when(x["joined"].isNotNull()
+                   & ~F.exists(F.slice(found, i + 2, F.lit(SPAN - 1)), lambda y: y["own"].eqNullSafe(x["joined"]))
+                   & ~F.coalesce(F.get(found, i + 1)["joined"].eqNullSafe(x["joined"]), F.lit(False)), x["joined"])))))
 
 
 def fit_licence_model(documents: DataFrame, paragraphs: int = 4_000, max_chars: int = 400) -> LicenceModel:
@@ -128,12 +178,12 @@ def fit_licence_model(documents: DataFrame, paragraphs: int = 4_000, max_chars:
 def find_licences(documents: DataFrame, model: LicenceModel) -> DataFrame:
     """``doc_id`` and ``licences``, the ``(paragraph, family)`` of each statement, for every row of ``documents``.
 
-    Paragraphs are lines, counted from 0. Null and empty texts have none. Repeated rows each get their
+    Paragraphs are lines, counted from 0; see ``licences_of_lines`` for wrapped statements. Null and empty texts have none. Repeated rows each get their
     result; other columns are ignored.
     """
-    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"),
-                        lambda p, i: F.struct(i.alias("paragraph"), licence_of(p, model).alias("family")))
-    return documents.select("doc_id", F.filter(lines, lambda x: x["family"].isNotNull()).alias("licences"))
+    lines = F.split(F.coalesce("text", F.lit("")), "\n")
+    found = let(lines, lambda x: F.transform(licences_of_lines(x, model), lambda f, i: F.struct(i.alias("paragraph"), f.alias("family"))))
+    return documents.select("doc_id", F.filter(found, lambda x: x["family"].isNotNull()).alias("licences"))
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
