@@ -146,50 +146,58 @@ CURATED_SOURCES = {
 }
 
 
-def run_full_load(spark: SparkSession, root: str, target: str) -> dict[str, str]:
+def entity_key(entity: str, column: str) -> Column:
+    """Surrogate key of a natural id: the same in every table, run and slice, so no lookup table is needed."""
+    return surrogate_uuid(entity, normalize_hex_id(F.col(column))).alias(f"{entity}_uuid")
+
+
+def keyed_orders(orders: DataFrame) -> DataFrame:
+    return orders.select("*", entity_key("order", "order_id"), entity_key("customer", "customer_id"))
+
+
+def keyed_items(items: DataFrame) -> DataFrame:
+    return _year(items.select(*L.ITEM_COLUMNS, entity_key("order", "order_id"), entity_key("product", "product_id"),
+                              entity_key("seller", "seller_id")))
+
+
+def keyed_payments(payments: DataFrame) -> DataFrame:
+    return _year(payments.select(*L.PAYMENT_COLUMNS, entity_key("order", "order_id")))
+
+
+def load_parents(t: RawTables, target: str) -> dict[str, DataFrame]:
+    """Write the tables that orders refer to, each read back from storage."""
+    geo = _store(zip_points(t.geo).withColumn("location", F.struct(F.col("lng"), F.col("lat"))), target, "geolocation")
+    categories = _store(_backfill(t.categories, t.products), target, "product_category_name_translation")
+    customers, mapping = L.load_customers(t.customers, geo)
+    mapping = _store(mapping, target, "customer_id_mapping")
+    customers = _store(customers.select("*", entity_key("customer", "customer_id")), target, "customers")
+    sellers = _store(L.load_sellers(t.sellers).select("*", entity_key("seller", "seller_id")), target, "sellers")
+    extras = _enrich(t.products, t.categories).select("product_id", "specifications", "tags", "photos")
+    products = _store(L.load_products(t.products).join(extras, "product_id", "left")
+                      .select("*", entity_key("product", "product_id")), target, "products")
+    return {"geolocation": geo, "product_category_name_translation": categories, "customer_id_mapping": mapping,
+            "customers": customers, "sellers": sellers, "products": products}
+
+
+def run_full_load(spark: SparkSession, root: str, target: str) -> None:
     """Load every raw export under ``root`` into curated tables under ``target``.
 
     Parents are written before children, and children are validated against the
     *written* parents read back from storage (which also cuts the lineage, so a
     lost executor recomputes at most one step). Rejected rows are counted by the
     first rule they fail in the table ``rejects``. Keys are natural ids or
-    deterministic hashes, so a rerun writes identical tables. Returns the
-    folder of each written table.
+    deterministic hashes, so a rerun writes identical tables.
     """
     t = tables(spark, root)
-    out: dict[str, str] = {}
-
-    def write(name: str, df: DataFrame, partition_by=None) -> DataFrame:
-        out[name] = write_snapshot(df, f"{target}/{name}", partition_by=partition_by)
-        return read_snapshot(spark, f"{target}/{name}")
-
-    def key(entity: str, column: str) -> Column:
-        # The same natural id gives the same key in every table, run and slice: no lookup map.
-        return surrogate_uuid(entity, normalize_hex_id(F.col(column))).alias(f"{entity}_uuid")
-
-    geo = zip_points(t.geo).withColumn("location", F.struct(F.col("lng"), F.col("lat")))
-    geo = write("geolocation", geo)
-    write("product_category_name_translation", _backfill(t.categories, t.products))
-    customers, mapping = L.load_customers(t.customers, geo)
-    mapping = write("customer_id_mapping", mapping)
-    write("customers", customers.select("*", key("customer", "customer_id")))
-    sellers = write("sellers", L.load_sellers(t.sellers).select("*", key("seller", "seller_id")))
-    products = _enrich(t.products, t.categories).select("product_id", "specifications", "tags", "photos")
-    products = write("products", L.load_products(t.products).join(products, "product_id", "left")
-                     .select("*", key("product", "product_id")))
-    orders = write("orders", L.load_orders(t.orders, mapping).select(
-        "*", key("order", "order_id"), key("customer", "customer_id")), ["purchase_year"])
-    year = L.purchase_year(F.col("order_purchase_timestamp")).alias("purchase_year")
-    write("order_items", L.load_order_items(t.items, orders, products, sellers).select(
-        *L.ITEM_COLUMNS, key("order", "order_id"), key("product", "product_id"), key("seller", "seller_id"), year),
-        ["purchase_year"])
-    write("order_payments", L.load_order_payments(t.payments, orders).select(
-        *L.PAYMENT_COLUMNS, key("order", "order_id"), year), ["purchase_year"])
-    write("reviews", L.load_reviews(t.reviews).select("*", key("order", "order_id")))
-    write("rejects", L.reject_waterfall({"orders": L.order_rules(t.orders, mapping),
-                                         "order_items": L.item_rules(t.items, orders, products, sellers),
-                                         "order_payments": L.payment_rules(t.payments, orders)}))
-    return out
+    parents = load_parents(t, target)
+    mapping, products, sellers = (parents[n] for n in ("customer_id_mapping", "products", "sellers"))
+    orders = _store(keyed_orders(L.load_orders(t.orders, mapping)), target, "orders", ["purchase_year"])
+    _store(keyed_items(L.load_order_items(t.items, orders, products, sellers)), target, "order_items", ["purchase_year"])
+    _store(keyed_payments(L.load_order_payments(t.payments, orders)), target, "order_payments", ["purchase_year"])
+    _store(L.load_reviews(t.reviews).select("*", entity_key("order", "order_id")), target, "reviews")
+    _store(L.reject_waterfall({"orders": L.order_rules(t.orders, mapping),
+                               "order_items": L.item_rules(t.items, orders, products, sellers),
+                               "order_payments": L.payment_rules(t.payments, orders)}), target, "rejects")
 
 
 def full_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from vitrine.sources.snapshots import exists
 
 
 def write_partitions(batch: DataFrame, path: str, partition_column: str) -> DataFrame:
@@ -37,3 +40,22 @@ def insert_ignore(spark: SparkSession, path: str, batch: DataFrame, key: Sequenc
     new = first.join(existing, key, "left_anti")
     new.write.mode("append").parquet(path)
     return spark.read.parquet(path)
+
+
+def read_partitions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The partitioned table at ``path``; empty if nothing was written yet."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def append_new(rows: DataFrame, path: str, key: Sequence[str], partition_column: str) -> DataFrame:
+    """Add the ``rows`` whose key the partitioned table at ``path`` lacks, as new files; returns the whole table.
+
+    ``rows`` have each key once and are read twice: first their keys pick the stored ones among them, so that
+    a small batch needs no shuffle of the stored keys.
+    """
+    spark, key = rows.sparkSession, list(key)
+    stored = read_partitions(spark, path, rows.schema).select(*key)
+    known = stored.join(rows.select(*key), key, "left_semi")
+    (rows.join(known, key, "left_anti").hint("rebalance", partition_column)
+     .write.mode("append").partitionBy(partition_column).parquet(path))
+    return read_partitions(spark, path, rows.schema)

@@ -27,6 +27,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p)
+
+
 def versions(spark: SparkSession, root: str, committed: bool = True) -> list[int]:
     """Version numbers under ``root``; only committed ones (with ``_SUCCESS``) by default."""
     fs, p, jvm = _fs(spark, root)
