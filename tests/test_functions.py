@@ -113,6 +113,16 @@ def test_grouped_percentiles_match_numpy(spark):
             assert got[k][name] == pytest.approx(float(np.quantile(vs, q)), rel=1e-12, abs=1e-12)
 
 
+def test_percentiles_of_a_large_group_with_outliers_and_ties(spark):
+    i = F.col("id")
+    value = F.when(i % 1000 == 0, F.pow(F.lit(-10.0), i % 7)).when(i % 3 == 0, 5.0).otherwise(F.hash(i) % 100_000 / 1000)
+    df = spark.range(0, 300_000, 1, 8).select(F.when(i % 10 == 9, i % 50).alias("k"), value.cast("double").alias("v"))
+    qs = {"low": 0.0, "a": 0.01, "b": 0.25, "c": 0.5, "d": 0.501, "e": 0.99, "top": 1.0}
+    want = df.groupBy("k").agg(F.percentile("v", list(qs.values())).alias("p"))
+    got = grouped_percentiles(df, ["k"], "v", qs)
+    assert sorted((repr(r[0]), *r[1:]) for r in got.collect()) == sorted((repr(r["k"]), *r["p"]) for r in want.collect())
+
+
 def test_grouped_stats_equal_one_aggregate(spark):
     rnd = random.Random(11)
     rows = [(rnd.randint(0, 5), rnd.random(), rnd.random(), f"city{rnd.randint(0, 3)}") for _ in range(600)]

@@ -12,6 +12,8 @@ that turn local numbers into exact global ranks.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,8 +81,13 @@ def global_ntile(df: DataFrame, order: Sequence[Column], tiles: int, name: str,
                  .drop("_rank_lo", "_rank_hi", "_n")
 
 
-def grouped_percentiles(df: DataFrame, keys: Sequence[str], value: str,
-                        quantiles: Mapping[str, float], partitions: int | None = None) -> DataFrame:
+# Percentile sketches find the part of a group's values that holds a percentile. They may err by one in ACCURACY of a
+# group's ranks; a margin of ten times that on either side is kept.
+ACCURACY = 10_000
+MARGIN = 10 / ACCURACY
+
+
+def grouped_percentiles(df: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
     """Exact linearly interpolated percentiles of one column per group.
 
     For group size ``n`` and quantile ``q`` the result interpolates between the
@@ -89,55 +96,65 @@ def grouped_percentiles(df: DataFrame, keys: Sequence[str], value: str,
     middle values for even ``n``). Returns one row per group having a non-null
     value, with ``keys`` and one column per quantile name.
     """
-    return _ranked_percentiles(df, list(keys), value, quantiles, partitions)
+    return grouped_stats(df.where(F.col(value).isNotNull()), keys, {name: (value, q) for name, q in quantiles.items()}, {})
 
 
 def grouped_stats(df: DataFrame, keys: Sequence[str], percentiles: Mapping[str, tuple[str, float]],
-                  other: Mapping[str, Column], partitions: int | None = None) -> DataFrame:
+                  other: Mapping[str, Column]) -> DataFrame:
     """Per group: exact percentiles ``{name: (column, q)}`` plus ordinary aggregates ``{name: Column}``.
 
-    Values are counted before they are ranked and ranked over many tasks, so a group
-    that holds a third of all rows never lands in one.
+    Percentiles are found by narrowing. Sketches first bound the few values around each. Then all others are only
+    counted, in the gaps between these bounds, and the few are ranked. Nearly all rows are added up before any
+    shuffle, so a group that holds a third of them never lands in one task. ``df`` is read twice.
     """
     keys = list(keys)
-    out = df.groupBy(*keys).agg(*[col.alias(name) for name, col in other.items()]) if other \
-        else df.select(*keys).distinct()
-    # All columns are ranked in one pass, as groups of their own.
-    columns = sorted({c for c, _ in percentiles.values()})
-    long = df.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(c).alias("_column"), F.col(c).cast("double").alias("_value")) for c in columns])).alias("_x"))
-    found = _ranked_percentiles(long.select(*keys, "_x.*"), [*keys, "_column"], "_value",
-                                {f"_q{q}".replace(".", "_"): q for _, q in percentiles.values()}, partitions)
-    right = found.groupBy(*[F.col(k).alias(f"_r_{k}") for k in keys]).agg(*[
-        F.max(F.when(F.col("_column") == c, F.col(f"_q{q}".replace(".", "_")))).alias(name)
-        for name, (c, q) in percentiles.items()])
-    on = F.lit(True)
-    for k in keys:
-        on = on & F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-    return out.join(right, on, "left").select(*keys, *percentiles, *other)
-
-
-def _ranked_percentiles(df: DataFrame, keys: list[str], value: str, quantiles: Mapping[str, float],
-                        partitions: int | None) -> DataFrame:
-    counted = (df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-               .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    ranked = distributed_rank(counted, [F.col("_v").asc()], keys, "_c", partitions)
-    wanted = []
-    for name, q in quantiles.items():
-        pos = F.lit(float(q)) * (F.col("_n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        for which, at in (("lo", lo), ("hi", hi)):
-            wanted.append(F.when((F.col("_rank_lo") <= at) & (at <= F.col("_rank_hi")),
-                                 F.struct(F.lit(name).alias("q"), F.lit(which).alias("side"),
-                                          (hi - pos).alias("w_lo"), (pos - lo).alias("w_hi"))))
-    hits = (ranked.select(*keys, "_v", F.explode(F.filter(F.array(*wanted), lambda x: x.isNotNull())).alias("_t"))
-                  .select(*keys, "_v", "_t.q", "_t.side", "_t.w_lo", "_t.w_hi"))
-    per_q = (hits.groupBy(*keys, "q")
-                 .agg(F.max(F.when(F.col("side") == "lo", F.col("_v"))).alias("_lo"),
-                      F.max(F.when(F.col("side") == "hi", F.col("_v"))).alias("_hi"),
-                      F.max("w_lo").alias("_wl"), F.max("w_hi").alias("_wh"))
-                 # Same interpolation arithmetic as Spark's percentile aggregate.
-                 .withColumn("_p", F.when((F.col("_wl") == 0) & (F.col("_wh") == 0), F.col("_lo"))
-                             .otherwise(F.col("_wl") * F.col("_lo") + F.col("_wh") * F.col("_hi"))))
-    return per_q.groupBy(*keys).agg(*[F.max(F.when(F.col("q") == name, F.col("_p"))).alias(name)
-                                      for name in quantiles])
+    wanted: dict[str, list[float]] = {}
+    for column, q in percentiles.values():
+        wanted.setdefault(column, []).append(q)
+    bounds = [F.percentile_approx(F.col(c).cast("double"), [b for q in qs for b in (max(q - MARGIN, 0.0), min(q + MARGIN, 1.0))],
+                                  ACCURACY).alias(f"_b{i}") for i, (c, qs) in enumerate(wanted.items())]
+    # Stored, because a sketch that is computed again after a loss may give other bounds.
+    groups = materialize(df.groupBy(*keys).agg(*[c.alias(name) for name, c in other.items()], *bounds), "group_bounds")
+
+    def same_group(left: DataFrame, right: DataFrame) -> Column:
+        return reduce(and_, [left[k].eqNullSafe(right[f"_r_{k}"]) for k in keys], F.lit(True))
+
+    limits = groups.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[f"_b{i}" for i in range(len(wanted))])
+    values = df.join(limits, same_group(df, limits)).select(*[df[k] for k in keys], F.explode(F.array(*[
+        F.struct(F.lit(i).alias("column"), df[c].cast("double").alias("v"), F.col(f"_b{i}").alias("b"))
+        for i, c in enumerate(wanted)])).alias("_x")).where("_x.v is not null")
+    ends = F.transform(F.sequence(F.lit(0), F.size("_x.b") - 1, F.lit(2)),
+                       lambda i: F.struct(F.get("_x.b", i).alias("lo"), F.get("_x.b", i + 1).alias("hi")))
+    v = F.col("_x.v")
+    steps = (values.select(*keys, F.col("_x.column").alias("_column"), v.alias("_v"),
+                           F.size(F.filter(ends, lambda e: e["hi"] < v)).alias("_gap"),
+                           F.when(F.exists(ends, lambda e: v.between(e["lo"], e["hi"])), v).alias("_near"))
+             .groupBy(*keys, "_column", "_gap", "_near")
+             .agg(F.count("*").alias("_c"), F.min("_v").alias("_first"), F.max("_v").alias("_last")))
+    group = Window.partitionBy(*keys, "_column")
+    # Partitioned by the keys alone, so that ranking and the last aggregate share one shuffle.
+    ranked = (steps.repartition(*keys) if keys else steps).withColumns({
+        "_end": F.sum("_c").over(group.orderBy("_first").rowsBetween(Window.unboundedPreceding, 0)),
+        "_n": F.sum("_c").over(group)})
+
+    def at(rank: Column) -> Column:
+        # A gap next to the wanted values may hold the lower or upper one of the two, at its very end or start.
+        start, last = F.col("_end") - F.col("_c"), F.col("_end") - 1
+        value = (F.when(rank == start, F.col("_first")).when((rank == last) | (F.col("_first") == F.col("_last")), F.col("_last"))
+                 .otherwise(F.raise_error(F.lit("a percentile lies outside its bounds")).cast("double")))
+        return F.max(F.when((start <= rank) & (rank <= last), value))
+
+    found = []
+    for name, (column, q) in percentiles.items():
+        place = F.lit(float(q)) * (F.col("_n") - 1)
+        here = F.col("_column") == list(wanted).index(column)
+        found += [F.max(F.when(here, place)).alias(f"{name}_at"), *[
+            at(F.when(here, side(place))).alias(f"{name}_{side.__name__}") for side in (F.floor, F.ceil)]]
+    found = ranked.groupBy(*[F.col(k).alias(f"_r_{k}") for k in keys]).agg(*found)
+
+    def between(name: str) -> Column:
+        # Same interpolation arithmetic as Spark's percentile aggregate.
+        place, lo, hi = (F.col(f"{name}_{x}") for x in ("at", "floor", "ceil"))
+        return F.when(F.floor(place) == F.ceil(place), lo).otherwise((F.ceil(place) - place) * lo + (place - F.floor(place)) * hi).alias(name)
+
+    return groups.join(found, same_group(groups, found), "left").select(*keys, *[between(n) for n in percentiles], *other)
