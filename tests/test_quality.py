@@ -17,9 +17,9 @@ def _promo(pid, product, start, end):
             "period": (start, end), "created_at": D(2018, 1, 1)}
 
 
-def _pairs(spark, promos, min_bucket_hours=1.0):
+def _pairs(spark, promos, block=10_000):
     return sorted((r["promotion_id_a"], r["promotion_id_b"], r["overlap_start"], r["overlap_end"])
-                  for r in C.find_promotion_overlaps(frame(spark, "promotions", promos), min_bucket_hours).collect())
+                  for r in C.find_promotion_overlaps(frame(spark, "promotions", promos), block).collect())
 
 
 def test_touching_periods_do_not_overlap(spark):
@@ -36,7 +36,7 @@ def test_unbounded_empty_and_inverted_periods(spark):
     assert _pairs(spark, promos) == [("a", "b", D(2017, 1, 1), D(2018, 5, 1)), ("e", "f", None, None)]
 
 
-def test_overlap_pairs_match_brute_force_for_any_bucket_width(spark):
+def test_overlap_pairs_match_brute_force_for_any_block(spark):
     import random
     rnd = random.Random(5)
     promos = []
@@ -58,8 +58,8 @@ def test_overlap_pairs_match_brute_force_for_any_bucket_width(spark):
             if lo is None or hi is None or lo < hi:
                 expected.append((a["promotion_id"], b["promotion_id"], lo, hi))
     assert _pairs(spark, promos) == sorted(expected)
-    assert _pairs(spark, promos, 24 * 30) == sorted(expected)
-    assert _pairs(spark, promos, 0.01) == sorted(expected)
+    assert _pairs(spark, promos, 1) == sorted(expected)
+    assert _pairs(spark, promos, 7) == sorted(expected)
 
 
 def test_many_short_promotions_on_one_product_form_few_candidates(spark):
@@ -72,6 +72,12 @@ def test_many_short_promotions_on_one_product_form_few_candidates(spark):
                                       start + dt.timedelta(hours=6))]
 
 
+def test_far_dates_and_repeated_promotions(spark):
+    old, new = _promo("old", "p", D(1, 1, 1), D(1, 1, 2)), _promo("new", "p", D(2018, 1, 1), D(2018, 1, 2))
+    far = _promo("far", "p", D(2018, 1, 1, 12), D(9999, 12, 31))
+    assert _pairs(spark, [old, new, new, far, {**far, "product_id": None}]) == [("far", "new", D(2018, 1, 1, 12), D(2018, 1, 2))] * 2
+
+
 def test_keys_with_a_null_part_never_collide(spark):
     df = spark.createDataFrame([("o1", 1), ("o1", 1), ("o1", None), ("o1", None), (None, 2), (None, 2)],
                                "order_id string, order_item_id int")

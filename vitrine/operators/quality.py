@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.ranking import distributed_rank
 from vitrine.operators.curation import ORDER_STATUSES, PAYMENT_TYPES
 
 STATE_PATTERN = r"^[A-Z]{2}\z"
@@ -116,55 +117,36 @@ def apply_delete_policy(products: DataFrame, items: DataFrame, promotions: DataF
             promotions.join(deleted, "product_id", "left_anti"))
 
 
-def find_promotion_overlaps(promotions: DataFrame, min_bucket_hours: float = 1.0) -> DataFrame:
+def find_promotion_overlaps(promotions: DataFrame, block: int = 10_000) -> DataFrame:
     """Pairs of promotions on one product whose half-open periods share an instant.
 
     A null start or end is unbounded; empty and inverted periods overlap
-    nothing; touching periods do not overlap. Instead of pairing every two
-    promotions of a product, each period is spread over the time buckets it
-    covers and pairs are formed only inside a shared bucket -- and kept only
-    in the bucket where their overlap begins, so each pair appears once.
-    Each product gets its own bucket width (its time span divided by its
-    number of promotions, at least ``min_bucket_hours``), so a product with
-    very many short promotions gets fine buckets: candidates stay close to the
-    real overlaps instead of growing with the square of its promotion count.
+    nothing; touching periods do not overlap. The promotions of a product are
+    numbered by start. Those that start inside a promotion's period then have
+    consecutive numbers: from its own to the number of starts before its end.
+    So exactly the overlapping pairs are joined, each by its earlier promotion,
+    however long the periods are. Numbers are written out ``block`` at a time.
     """
-    p = promotions.select("promotion_id", "product_id", F.col("period.start").alias("s"), F.col("period.end").alias("e"))
-    p = p.where(F.col("s").isNull() | F.col("e").isNull() | (F.col("e") > F.col("s")))
-    last_instant = F.col("e") - F.expr("INTERVAL 1 MICROSECOND")
-    stats = p.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.least(F.min("s"), F.min(last_instant)).alias("_lo"),
-        F.greatest(F.max("s"), F.max(last_instant)).alias("_hi"))
-    min_width = int(min_bucket_hours * 3_600_000_000)
-    span = F.unix_micros("_hi") - F.unix_micros("_lo")
-    stats = stats.select(
-        "product_id", F.coalesce(F.unix_micros("_lo"), F.lit(0)).alias("_lo"),
-        F.coalesce(F.greatest(F.lit(min_width), F.floor(span / F.col("_n"))), F.lit(min_width)).cast("long")
-        .alias("_w"), F.coalesce(span, F.lit(0)).alias("_span"))
-    p = p.join(stats, "product_id")
-
-    def bucket(ts: Column) -> Column:
-        return F.floor((F.unix_micros(ts) - F.col("_lo")) / F.col("_w")).cast("long")
-    top = F.floor(F.col("_span") / F.col("_w")).cast("long")
-    first = F.coalesce(bucket(F.col("s")), F.lit(0).cast("long"))
-    last = F.coalesce(bucket(last_instant), top)
-    spread = p.withColumn("b", F.explode(F.sequence(first, F.greatest(first, last))))
-    a = spread.select(*[F.col(c).alias(f"a_{c}") for c in spread.columns])
-    b = spread.select(*[F.col(c).alias(f"b_{c}") for c in spread.columns])
-    pairs = a.join(b, (F.col("a_product_id") == F.col("b_product_id")) & (F.col("a_b") == F.col("b_b"))
-                   & (F.col("a_promotion_id") < F.col("b_promotion_id")))
-    start = F.when(F.col("a_s").isNull(), F.col("b_s")).when(F.col("b_s").isNull(), F.col("a_s")) \
-             .otherwise(F.greatest("a_s", "b_s"))
-    end = F.when(F.col("a_e").isNull(), F.col("b_e")).when(F.col("b_e").isNull(), F.col("a_e")) \
-           .otherwise(F.least("a_e", "b_e"))
-    overlap = start.isNull() | end.isNull() | (start < end)
-    home = F.coalesce(F.floor((F.unix_micros(start) - F.col("a__lo")) / F.col("a__w")).cast("long"),
-                      F.lit(0).cast("long"))
-    return (pairs.where(overlap & (F.col("a_b") == home))
-            .select(F.col("a_product_id").alias("product_id"), F.col("a_promotion_id").alias("promotion_id_a"),
-                    F.col("b_promotion_id").alias("promotion_id_b"), start.alias("overlap_start"),
-                    end.alias("overlap_end")))
+    start, end = F.unix_micros("period.start"), F.unix_micros("period.end")
+    events = (promotions.where("product_id is not null and (period.start is null or period.end is null or period.end > period.start)")
+              .select(F.monotonically_increasing_id().alias("row"), "product_id", "promotion_id", "period")
+              .select("*", F.explode(F.array(
+                  F.struct(F.coalesce(start, F.lit(-2**63)).alias("at"), F.lit(1).alias("starts")),
+                  F.struct(F.coalesce(end, F.lit(2**63 - 1)).alias("at"), F.lit(0).alias("starts")))).alias("event"))
+              .select("*", "event.*").drop("event"))
+    # At equal times ends come first, as a period does not hold its end.
+    counted = distributed_rank(events, [F.col(c) for c in ("at", "starts", "row")], ["product_id"], "starts")
+    numbered = counted.groupBy("row", "product_id", "promotion_id", "period").agg(
+        F.max(F.when(F.col("starts") == 1, F.col("_rank_lo"))).alias("number"),
+        F.max(F.when(F.col("starts") == 0, F.col("_rank_lo"))).alias("following"))
+    blocks = numbered.where(F.col("following") > F.col("number") + 1).withColumn(
+        "block", F.explode(F.sequence(F.col("number") + 1, F.col("following") - 1, F.lit(block).cast("long"))))
+    earlier = blocks.select("product_id", F.explode(F.sequence("block", F.least(F.col("block") + block, "following") - 1)).alias("number"),
+                            F.col("promotion_id").alias("other"), F.col("period.end").alias("other_end"))
+    return (numbered.join(earlier, ["product_id", "number"]).where(F.col("promotion_id") != F.col("other"))
+            .select("product_id", F.least("promotion_id", "other").alias("promotion_id_a"),
+                    F.greatest("promotion_id", "other").alias("promotion_id_b"), F.col("period.start").alias("overlap_start"),
+                    F.least("period.end", "other_end").alias("overlap_end")))
 
 
 def document_rule_failures(docs: DataFrame) -> Column:
