@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.geo import ellipsoid_distance_m, plain_decimal_text, point_in_polygon, sphere_distance_m
-from vitrine.functions.ranking import distributed_rank, global_ntile, grouped_percentiles, grouped_stats
+from vitrine.functions.ranking import distributed_rank, grouped_percentiles, grouped_stats, ntiles
 from vitrine.functions.text import similarity, trigram_similarity, trigrams, words
 
 SP = (-23.5505, -46.6333)
@@ -83,7 +83,7 @@ def test_point_in_polygon(spark):
 
 def test_ntile_tile_sizes_for_seven_rows(spark):
     df = spark.createDataFrame([(f"c{i}", float(i)) for i in range(7)], "id string, v double")
-    tiles = global_ntile(df, [F.col("v").desc(), F.col("id")], 5, "t")
+    tiles = df.withColumns(ntiles(df, {"t": F.struct((-F.col("v")).alias("v"), "id")}, 5))
     sizes = sorted(tiles.groupBy("t").count().collect())
     assert [r["count"] for r in sizes] == [2, 2, 1, 1, 1]
     assert tiles.where(F.col("id") == "c6").first()["t"] == 1
@@ -135,13 +135,16 @@ def test_grouped_stats_equal_one_aggregate(spark):
     assert not math.isnan(fast[0][1])
 
 
-def test_ranks_stay_exact_without_exchange_reuse(spark):
-    before = spark.conf.get("spark.sql.exchange.reuse")
-    spark.conf.set("spark.sql.exchange.reuse", "false")
-    try:
-        df = spark.range(0, 3000).select(F.col("id"), (F.col("id") * 7919 % 101).cast("double").alias("v"))
-        tiles = global_ntile(df, [F.col("v"), F.col("id")], 5, "t")
-        expected = df.withColumn("t", F.ntile(5).over(Window.orderBy("v", "id")))
-        assert sorted(map(tuple, tiles.collect())) == sorted(map(tuple, expected.collect()))
-    finally:
-        spark.conf.set("spark.sql.exchange.reuse", before)
+def test_tiles_equal_the_window_function_however_few_rows_are_ranked(spark, workdir):
+    value = F.when(F.col("id") % 3 > 0, 1).otherwise(F.hash("id") % 1000)
+    spark.range(0, 60_000).select("id", value.cast("long").alias("v"), (F.col("id") * 7919 % 60_013).alias("w")).write.parquet(f"{workdir}/t")
+    df = spark.read.parquet(f"{workdir}/t")
+    orders = {name: F.struct(F.col(name).alias("by"), "id") for name in ("v", "w")}
+    expected = df.select("id", *[F.ntile(7).over(Window.orderBy(name, "id")).alias(name) for name in orders])
+    for rows_at_once in (1_000_000, 900):
+        got = df.select("id", *ntiles(df, orders, 7, rows_at_once).values())
+        assert got.exceptAll(expected).isEmpty() and got.count() == 60_000
+    for n in (0, 1, 3):
+        few = df.where(F.col("id") < n)
+        assert sorted(r[0] for r in few.select(ntiles(few, orders, 5)["v"]).collect()) == list(range(1, n + 1))
+

@@ -13,7 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import and_
+from operator import add, and_, or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,23 +63,66 @@ def distributed_rank(df: DataFrame, order: Sequence[Column], keys: Sequence[str]
                .drop("_pid", "_cum", "_off", "_w", *[f"_k_{c}" for c in ["_pid", *keys]]))
 
 
-def ntile_of_rank(rank: Column, n: Column, tiles: int) -> Column:
-    """SQL NTILE for a 0-based rank among ``n`` rows: the first ``n % tiles``
-    tiles hold one row more than the others."""
-    q = F.floor(n / tiles)
-    r = n % tiles
-    big = r * (q + 1)
-    return F.when(rank < big, F.floor(rank / (q + 1)) + 1) \
-            .otherwise(r + F.floor((rank - big) / F.greatest(q, F.lit(1))) + 1).cast("int")
+class _Range(NamedTuple):
+    """The rows of one order from ``first`` to before ``end`` (None: no limit), and how many lie before and in it."""
 
+    order: str
+    first: tuple | None
+    end: tuple | None
+    before: int
+    rows: int
 
-def global_ntile(df: DataFrame, order: Sequence[Column], tiles: int, name: str,
-                 partitions: int | None = None) -> DataFrame:
-    """``ntile(tiles).over(Window.orderBy(*order))`` without a single-partition window:
-    rows are range-partitioned and ranked with per-partition offsets."""
-    ranked = distributed_rank(df, order, (), None, partitions)
-    return ranked.withColumn(name, ntile_of_rank(F.col("_rank_lo"), F.col("_n"), tiles)) \
-                 .drop("_rank_lo", "_rank_hi", "_n")
+
+SAMPLE = 10_000
+SAMPLE_MARGIN = 250
+
+
+def ntiles(df: DataFrame, orders: Mapping[str, Column], tiles: int, rows_at_once: int = 1_000_000) -> dict[str, Column]:
+    """``ntile(tiles)`` over several orders of a whole table, as columns to add to ``df``.
+
+    Each order is a struct of sort values that no two rows share; all have the same type. Only the rows that start a
+    tile are looked for. A sample tells about where each lies; all rows before that range are counted, and the search goes on
+    inside it until it has at most ``rows_at_once`` rows, which are then ranked. ``df`` should be stored, as it is read several times.
+    """
+    kind = df.select(next(iter(orders.values()))).schema[0].dataType
+    n = df.count()
+    starts = [i * (n // tiles) + min(i, n % tiles) for i in range(1, min(tiles, n))]
+    places = {(name, rank): _Range(name, None, None, 0, n) for name in orders for rank in starts}
+
+    def at(values: tuple) -> Column:
+        return F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, kind.fields)])
+
+    def inside(r: _Range) -> Column:
+        return (orders[r.order] >= at(r.first) if r.first else F.lit(True)) & (orders[r.order] < at(r.end) if r.end else F.lit(True))
+
+    while wide := {k: r for k, r in places.items() if r.rows > rows_at_once}:
+        picks, counts = [], []
+        for (name, rank), r in wide.items():
+            chance = F.pmod(F.xxhash64(orders[name], F.lit(r.rows)), F.lit(1 << 40)) < int(SAMPLE / r.rows * (1 << 40))
+            sample = F.array_sort(F.collect_list(F.when(inside(r) & chance, orders[name])))
+            near = F.floor(F.size(sample) * ((rank - r.before) / r.rows)).cast("int")
+            picks.append(F.struct(*[F.when(i >= 0, F.get(sample, i)) for i in (near - SAMPLE_MARGIN, near + SAMPLE_MARGIN)]))
+        bounds = [(lo and tuple(lo) or r.first, hi and tuple(hi) or r.end) for (lo, hi), r in zip(df.agg(*picks).first(), wide.values())]
+        for r, (lo, hi) in zip(wide.values(), bounds):
+            counts += [F.count_if(inside(r) & ~inside(r._replace(first=lo))), F.count_if(inside(r._replace(first=lo, end=hi)))]
+        counts = iter(df.agg(*[c.alias(f"c{i}") for i, c in enumerate(counts)]).first())
+        for (k, r), (lo, hi), below, within in zip(wide.items(), bounds, counts, counts):
+            rank = k[1] - r.before
+            places[k] = (r._replace(end=lo, rows=below) if rank < below
+                         else r._replace(first=lo, end=hi, before=r.before + below, rows=within) if rank < below + within
+                         else r._replace(first=hi, before=r.before + below + within, rows=r.rows - below - within))
+
+    ranges = list(dict.fromkeys(places.values()))
+    found: dict[str, list[tuple]] = {name: [] for name in orders}
+    if ranges:
+        rows = df.select(F.explode(F.array_compact(F.array(*[
+            F.when(inside(r), F.struct(F.lit(i).alias("i"), orders[r.order].alias("at"))) for i, r in enumerate(ranges)]))).alias("r"))
+        wanted = [(F.col("r.i") == i) & F.col("rank").isin([rank - r.before + 1 for (_, rank), x in places.items() if x == r])
+                  for i, r in enumerate(ranges)]
+        ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("r.i").orderBy("r.at"))).where(reduce(or_, wanted))
+        for r in ranked.select("r.*").collect():
+            found[ranges[r["i"]].order].append(tuple(r["at"]))
+    return {name: reduce(add, [(orders[name] >= at(x)).cast("int") for x in found[name]], F.lit(1)).alias(name) for name in orders}
 
 
 # Percentile sketches find the part of a group's values that holds a percentile. They may err by one in ACCURACY of a

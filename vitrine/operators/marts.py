@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.ranking import global_ntile
+from vitrine.functions.ranking import ntiles
 from vitrine.session import materialize
 from vitrine.operators.curation import unique_rows
 
@@ -83,8 +83,8 @@ def rfm_segment(r: Column, f: Column, m: Column) -> Column:
 
 def customer_segments(orders_one: DataFrame, payments: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Recency, frequency and monetary quintiles (NTILE(5), tile 1 best) per customer
-    with delivered, paid orders; the quintiles are exact but computed with range
-    partitioning instead of a single-partition window."""
+    with delivered, paid orders; the quintiles are exact, but only
+    the few rows at their limits are ranked."""
     o = delivered(orders_one).select("order_id", "customer_id", "order_purchase_timestamp")
     pay = unique_rows(payments).select("order_id", "payment_value")
     per_order = pay.groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
@@ -96,12 +96,13 @@ def customer_segments(orders_one: DataFrame, payments: DataFrame, as_of: dt.date
                  F.sum("paid").cast(TOTAL).alias("monetary_value")))
     cust = cust.withColumn("days_since_last", F.floor(
         (F.unix_micros(asof) - F.unix_micros(F.col("last_order_date"))) / F.lit(86_400_000_000)).cast("int"))
-    # One row per customer, stored once and then ranked three times.
     cust = materialize(cust, "rfm_base")
-    cid = F.col("customer_id").asc()
-    scored = global_ntile(cust, [F.col("last_order_date").desc(), cid], 5, "r_score")
-    scored = global_ntile(scored, [F.col("frequency").desc(), cid], 5, "f_score")
-    scored = global_ntile(scored, [F.col("monetary_value").desc(), cid], 5, "m_score")
+
+    def best_first(measure: Column) -> Column:
+        return F.struct(F.coalesce(-measure.cast("long"), F.lit(2**63 - 1)).alias("measure"), F.col("customer_id"))
+    scored = cust.withColumns(ntiles(cust, {
+        "r_score": best_first(F.unix_micros("last_order_date")), "f_score": best_first(F.col("frequency")),
+        "m_score": best_first(F.col("monetary_value") * 100)}, 5))
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     return scored.select(
         "customer_id", "last_order_date", "days_since_last", F.col("frequency").cast("bigint"),
