@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
@@ -11,9 +12,14 @@ from vitrine.plans import changes as plan
 from vitrine.operators import changes as X
 from vitrine.operators.curation import latest_change_per_order
 from vitrine.plans import changes as plans
+from vitrine.operators.quality import validate_documents
 from vitrine.sources.collections import read_collection
+from vitrine.sources.snapshots import read_snapshot
 from vitrine.sources.tables import RawTables, read_table
 from vitrine.operators.documents import ORDER_SUMMARY
+from vitrine.streaming import order_feed as S
+
+from tests._frames import frame
 
 D = dt.datetime
 
@@ -72,8 +78,8 @@ def test_upsert_counts(spark):
 def test_incremental_sync_equals_full_rebuild_and_skips_the_mark(spark, small, workdir):
     t = RawTables(spark, small)
     target = os.path.join(workdir, "docs")
-    plans.run_orders_sync(t, target, "full", D(2018, 7, 1), buckets=4)
-    counts = plans.run_orders_sync(t, target, "incremental", D(2021, 6, 30), buckets=4)
+    plans.run_orders_sync(t, target, "full", D(2018, 7, 1), bucket_rows=50)
+    counts = plans.run_orders_sync(t, target, "incremental", D(2021, 6, 30), bucket_rows=50)
     docs = read_collection(spark, target, ORDER_SUMMARY)
     full = plans.build_orders_summary(plans.orders_one(t), t.customers, t.items, t.payments, D(2021, 6, 30))
     assert _strip(docs) == _strip(full)
@@ -81,7 +87,7 @@ def test_incremental_sync_equals_full_rebuild_and_skips_the_mark(spark, small, w
     changed = orders.where(F.col("updated_at") > F.lit(D(2018, 7, 1))).count()
     assert counts["inserted"] + counts["modified"] == changed
     # A third run whose mark equals the newest stamp selects nothing stamped exactly at the mark.
-    again = plans.run_orders_sync(t, target, "incremental", D(2021, 7, 1), buckets=4)
+    again = plans.run_orders_sync(t, target, "incremental", D(2021, 7, 1), bucket_rows=50)
     newest = orders.agg(F.max("updated_at")).first()[0]
     assert again["inserted"] + again["modified"] == orders.where(F.col("updated_at") > F.lit(D(2021, 6, 30))).count()
     assert newest is not None
@@ -107,14 +113,13 @@ def test_stream_equals_batch_with_replays_and_many_files(spark, small, workdir):
         src = [s.getPath() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(os.path.join(feed_dir, name)))
                if s.getPath().getName().endswith(".parquet")][0]
         fs.rename(src, jvm.org.apache.hadoop.fs.Path(os.path.join(feed_dir, f"order_changes_{k}.parquet")))
-    from vitrine.streaming import order_feed as S
     t = RawTables(spark, small)
     store, ckpt = os.path.join(workdir, "store"), os.path.join(workdir, "ckpt")
     stream = S.read_change_stream(spark, os.path.join(feed_dir, "order_changes_*.parquet"), max_files_per_trigger=1)
-    S.stream_orders_summary(t, stream, store, ckpt, buckets=4).awaitTermination()
+    S.stream_orders_summary(t, stream, store, ckpt, bucket_rows=50).awaitTermination()
     # A restart with nothing new leaves the result unchanged.
     S.stream_orders_summary(t, S.read_change_stream(spark, os.path.join(feed_dir, "order_changes_*.parquet")), store, ckpt,
-                            buckets=4).awaitTermination()
+                            bucket_rows=50).awaitTermination()
     streamed = S.read_documents(spark, store)
     live = latest_change_per_order(changes).where(~F.col("is_delete")).select(F.col("order_id"))
     batch = plans.build_orders_summary(plans.orders_one(t), t.customers, t.items, t.payments, D(2021, 6, 30)) \
@@ -146,3 +151,49 @@ def test_audit_rows_keep_nulls_and_ids_differ_between_runs(spark):
 def test_means_are_rounded_once(spark):
     amounts = spark.range(20_001).selectExpr("CAST(if(id = 0, 300.01, 0) AS DECIMAL(10,2)) AS v")
     assert str(amounts.agg(mean_rounded(amounts["v"], 2, "decimal(18,2)")).first()[0]) == "0.01"
+
+
+def test_catalogue_sync_stamps_only_changed_products(spark, workdir):
+    def product(pid, length, category="livros"):
+        return {"product_id": pid, "product_category_name": category, "product_length_cm": length and float(length)}
+    names = frame(spark, "category_names", [{"product_category_name": "livros", "product_category_name_english": "books"}])
+    old, new = (SimpleNamespace(spark=spark, categories=names, products=frame(spark, "products", rows)) for rows in (
+        [product("same", 1), product("none", None, None), product("longer", 2), product("gone", 3)],
+        [product("same", 1), product("none", None, None), product("longer", 4), product("new", None)]))
+    target = os.path.join(workdir, "catalogue")
+    assert plan.run_products_sync(old, target, "full", D(2018, 7, 1)) == {"inserted": 4, "modified": 0, "total": 4}
+    assert plan.run_products_sync(new, target, "incremental", D(2021, 6, 30)) == {
+        "inserted": 1, "modified": 1, "deleted": 1, "total": 4}
+    docs = read_collection(spark, target, plan.build_products_catalog(old.products, names, D(2018, 7, 1)).schema)
+    assert {r["_id"]: (r["length_cm"], r["etl_updated_at"].year) for r in docs.collect()} == {
+        "same": (1, 2018), "none": (None, 2018), "longer": (4, 2021), "new": (None, 2021)}
+
+
+def test_nightly_sync_quarantines_invalid_documents(spark, small, workdir):
+    report = {r["collection"]: r for r in plan.nightly_full_sync(spark, small, workdir).collect()}
+    stored = read_collection(spark, os.path.join(workdir, "orders_summary"), ORDER_SUMMARY)
+    quarantined = read_snapshot(spark, os.path.join(workdir, "orders_summary_quarantine"))
+    assert validate_documents(stored)[1].isEmpty() and quarantined.count() > 0
+    assert report["orders_summary"]["documents"] == stored.count()
+    t = RawTables(spark, small)
+    every = plans.build_orders_summary(plans.orders_one(t), t.customers, t.items, t.payments, D(2021, 6, 30))
+    assert stored.count() + quarantined.count() == every.count()
+
+
+def test_notifications_are_sent_once_however_often_changes_return(spark, workdir):
+    feed, sink = os.path.join(workdir, "feed"), os.path.join(workdir, "sink")
+    at = D(2018, 3, 1, 10, 0, 0, 250)
+
+    def deliver(ids):
+        rows = [{"change_id": i, "order_id": f"o{i}", "operation": "delete" if i == 5 else "Update", "updated_at": at} for i in ids]
+        frame(spark, "order_changes", rows).coalesce(1).write.mode("append").parquet(feed)
+        S.stream_notifications(S.read_change_stream(spark, feed), sink, os.path.join(workdir, "progress")).awaitTermination()
+    deliver([1, 2, 2, 5, 9000, None])
+    deliver([2, 3, 1, 9000, -1, None])
+    deliver([3, 4])
+    sent = spark.read.parquet(sink).collect()
+    assert sorted((r["change_id"] is None, r["change_id"]) for r in sent if r["change_id"] is not None) == [
+        (False, i) for i in (-1, 1, 2, 3, 4, 9000)] and len(sent) == 7
+    assert {r["change_id"]: r["message"] for r in sent}[3] == (
+        '{"order_id":"o3","operation":"UPDATE","updated_at":"2018-03-01T10:00:00.000250"}')
+    assert {r["updated_at"] for r in S.read_notifications(spark, sink).collect()} == {at}

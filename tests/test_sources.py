@@ -47,7 +47,7 @@ def test_bucketed_upsert_is_idempotent(spark, workdir):
     new = spark.createDataFrame([("k1", 100), ("k99", 99)], schema)
     gone = spark.createDataFrame([("k2",), ("nope",)], "_id string")
     first = K.upsert_collection(spark, root, schema, new, gone, "_id", 4)
-    assert first == {"inserted": 1, "modified": 1, "deleted": 1}
+    assert first == {"inserted": 1, "modified": 1, "deleted": 1, "total": 20}
     after = sorted(map(tuple, K.read_collection(spark, root, schema).collect()))
     K.upsert_collection(spark, root, schema, new, gone, "_id", 4)
     assert sorted(map(tuple, K.read_collection(spark, root, schema).collect())) == after
@@ -58,14 +58,36 @@ def test_deleting_a_buckets_last_document_removes_it(spark, workdir):
     schema = spark.createDataFrame([], "_id string, v int").schema
     root = os.path.join(workdir, "docs")
     docs = spark.createDataFrame([(f"k{i}", i) for i in range(6)], schema)
-    K.upsert_collection(spark, root, schema, docs, None, "_id", 64)
+    K.upsert_collection(spark, root, schema, docs, None, "_id", 1)
     before = K.read_collection(spark, root, schema)
-    counts = K.upsert_collection(spark, root, schema, docs.limit(0), docs.select("_id"), "_id", 64)
-    assert counts == {"inserted": 0, "modified": 0, "deleted": 6}
+    counts = K.upsert_collection(spark, root, schema, docs.limit(0), docs.select("_id"), "_id", 1)
+    assert counts == {"inserted": 0, "modified": 0, "deleted": 6, "total": 0}
     assert K.read_collection(spark, root, schema).count() == 0
     assert before.count() == 6  # whoever still reads the old version sees it whole
 
 
+def test_buckets_split_as_a_collection_grows(spark, workdir):
+    schema = spark.createDataFrame([], "_id string, v int").schema
+    root = os.path.join(workdir, "docs")
+
+    def put(ids, version, bucket_rows):
+        docs = spark.createDataFrame([(f"k{i}", version) for i in ids], schema)
+        return K.upsert_collection(spark, root, schema, docs, None, "_id", bucket_rows)
+    assert put(range(40), 0, 100)["total"] == 40 and len(K.read_buckets(spark, root)) == 1
+    # The limit may change from one update to the next: there is still one document for each id.
+    for version, (first, end, rows, total) in enumerate([(0, 300, 50, 300), (250, 600, 20, 600), (7, 8, 1000, 600)], 1):
+        put(range(first, end), version, rows)
+        docs = K.read_collection(spark, root, schema).collect()
+        assert len(docs) == len({r["_id"] for r in docs}) == total
+    assert {r["_id"]: r["v"] for r in docs} == {
+        f"k{i}": 3 if i == 7 else 2 if i >= 250 else 1 for i in range(600)}
+    before = K.read_buckets(spark, root)
+    assert max(x.documents for x in before.values()) < 60 and sum(x.documents for x in before.values()) == 600
+    put([7], 4, 20)
+    after = K.read_buckets(spark, root)
+    assert sum(after.get(b) != x for b, x in before.items()) == 1  # only the bucket of the one document was written
+
+
 def test_a_cluster_needs_a_shared_work_folder():
     assert is_local("local[4]") and is_local("local")
     assert not any(map(is_local, ["local-cluster[2,1,1024]", "yarn", "spark://host:7077"]))

@@ -98,10 +98,3 @@ def test_points_within_matches_ray_casting(spark, small):
         return c
     expected = sorted(z for z, lat, lng in zips if inside(lng, lat))
     assert sorted(r[0] for r in geo.points_within(spark, small).collect()) == expected
-
-
-def test_catalogue_sync_equals_a_full_build(spark, small, workdir):
-    got = changes.sync_products_catalog(spark, small, os.path.join(workdir, "catalog"))
-    t = changes.tables(spark, small)
-    full = D.build_products_catalog(t.products, t.categories, dt.datetime(2021, 6, 30))
-    assert sorted(map(str, got.drop("etl_updated_at").collect())) == sorted(map(str, full.drop("etl_updated_at").collect()))

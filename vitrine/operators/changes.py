@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.curation import latest_change_per_order
+from vitrine.sources.snapshots import JSON_TS
 
 
 def _ts(x) -> Column:
@@ -68,22 +69,21 @@ def audit_changes(before: DataFrame, after: DataFrame, key: str, table_name: str
                        _ts(as_of).alias("changed_at"))
 
 
-def order_change_feed(changes: DataFrame) -> DataFrame:
-    """Insert and update notifications (never deletes), one per change id.
-
-    Works unchanged on a batch or a streaming frame; on a stream the change-id
-    de-duplication keeps its seen ids in the state store, so a replayed copy
-    arriving later emits nothing more.
-    """
+def notifications(changes: DataFrame) -> DataFrame:
+    """The feed's inserts and updates (never deletes), replayed copies included."""
     op = F.upper(F.col("operation"))
-    return (changes.where(op.isin("INSERT", "UPDATE"))
-            .dropDuplicates(["change_id"])
-            .select("change_id", "order_id", op.alias("operation"), "updated_at"))
+    return changes.where(op.isin("INSERT", "UPDATE")).select("change_id", "order_id", op.alias("operation"), "updated_at")
+
+
+def order_change_feed(changes: DataFrame) -> DataFrame:
+    """Insert and update notifications, one per change id."""
+    return notifications(changes).dropDuplicates(["change_id"])
 
 
 def notification_json(feed: DataFrame) -> DataFrame:
-    """The feed as JSON notifications {order_id, operation, updated_at}."""
-    return feed.select("change_id", F.to_json(F.struct("order_id", "operation", "updated_at")).alias("payload"))
+    """The feed as messages {order_id, operation, updated_at}, each beside its change id."""
+    options = {"timestampFormat": JSON_TS, "ignoreNullFields": "false"}
+    return feed.select("change_id", F.to_json(F.struct("order_id", "operation", "updated_at"), options).alias("message"))
 
 
 def audit_history(audit: DataFrame, table_name: str, status: str, k: int = 20) -> DataFrame:

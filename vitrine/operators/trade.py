@@ -106,9 +106,15 @@ def promotion_effect(promotions: DataFrame, orders_one: DataFrame, items: DataFr
     first, last = (F.coalesce(span.select(c).scalar(), F.lit(0)) for c in ("first", "last"))
     during = (F.col("s.product_id") == F.col("p.product_id")) & (F.col("at") >= F.col("start")) & (F.col("at") < F.col("end"))
     inside = F.col("start").isNotNull()
+
+    def mean_price(here: Column) -> Column:
+        # The mean of decimals would be cut to a few places.
+        price = F.when(here, F.col("price"))
+        return F.sum(price).cast("double") / F.count(price)
+
     sold = (sales.join(products, "product_id", "left_semi").alias("s").join(periods.alias("p"), during, "left")
             .groupBy("s.product_id").agg(*[x for side, here in (("inside", inside), ("outside", ~inside)) for x in (
-                F.count_if(here).alias(f"items_{side}"), F.avg(F.when(here, F.col("price"))).cast("double").alias(f"avg_price_{side}"))]))
+                F.count_if(here).alias(f"items_{side}"), mean_price(here).alias(f"avg_price_{side}"))]))
     covered = periods.groupBy("product_id").agg(F.sum(F.greatest(
         F.least("end", last) - F.greatest("start", first), F.lit(0))).alias("covered"))
 

@@ -13,13 +13,12 @@ from vitrine.operators.curation import latest_change_per_order, one_row_per_orde
 from vitrine.operators.documents import ORDER_SUMMARY, build_orders_summary, build_products_catalog
 from vitrine.operators.quality import reconcile_counts, validate_documents
 from vitrine.plans.common import AS_OF, orders_one, tables
-from vitrine.session import run_dir
-from vitrine.sources.collections import read_collection, replace_collection, upsert_collection
+from vitrine.session import materialize, run_dir
+from vitrine.sources.collections import BUCKET_ROWS, read_collection, replace_collection, upsert_collection
 from vitrine.sources.snapshots import read_snapshot, write_snapshot, write_together
 from vitrine.sources.tables import RawTables, table_path
 from vitrine.streaming import order_feed as S
 
-BUCKETS = 64
 EPOCH = dt.datetime(1970, 1, 1)
 
 
@@ -59,7 +58,7 @@ def order_change_feed(spark: SparkSession, root: str, target: str | None = None)
 
 
 def run_orders_sync(t: RawTables, target: str, mode: str, as_of: dt.datetime,
-                    buckets: int = BUCKETS) -> dict[str, int]:
+                    bucket_rows: int = BUCKET_ROWS) -> dict[str, int]:
     """One sync of the order document collection at ``target``.
 
     ``full`` rebuilds every document; ``incremental`` rebuilds only orders whose
@@ -71,8 +70,7 @@ def run_orders_sync(t: RawTables, target: str, mode: str, as_of: dt.datetime,
     spark = t.spark
     if mode == "full":
         docs = build_orders_summary(orders_one(t, "customer_id", "order_status", "order_purchase_timestamp"), t.customers, t.items, t.payments, as_of)
-        replace_collection(docs, target, "_id", buckets)
-        n = read_collection(spark, target, ORDER_SUMMARY).count()
+        n = replace_collection(docs, target, "_id", bucket_rows)
         return {"inserted": n, "modified": 0, "total": n}
     if mode != "incremental":
         raise ValueError(mode)
@@ -82,9 +80,7 @@ def run_orders_sync(t: RawTables, target: str, mode: str, as_of: dt.datetime,
     chosen = one_row_per_order(t.orders.join(candidates, "order_id", "left_semi"), ["order_id", "updated_at"]) \
         .where(F.col("updated_at") > mark).select("order_id")
     docs = S.documents_for(t, chosen, as_of)
-    counts = upsert_collection(spark, target, ORDER_SUMMARY, docs, None, "_id", buckets)
-    counts["total"] = read_collection(spark, target, ORDER_SUMMARY).count()
-    return counts
+    return upsert_collection(spark, target, ORDER_SUMMARY, docs, None, "_id", bucket_rows)
 
 
 def _report_counts(spark: SparkSession, target: str, mode: str, as_of: dt.datetime, counts: dict[str, int]) -> None:
@@ -105,45 +101,39 @@ def sync_orders_summary(spark: SparkSession, root: str, target: str | None = Non
 
 
 def run_products_sync(t: RawTables, target: str, mode: str, as_of: dt.datetime,
-                      buckets: int = BUCKETS) -> dict[str, int]:
+                      bucket_rows: int = BUCKET_ROWS) -> dict[str, int]:
     """Full rebuild, or incremental upsert of catalogue documents whose content changed.
 
     Products carry no change timestamp, so the incremental mode compares each
-    rebuilt document (all fields but ``etl_updated_at``) with the stored one; new or changed documents are upserted and vanished products removed.
+    rebuilt document (all fields but ``etl_updated_at``) with the stored one; new or changed documents are upserted
+    and vanished products removed. The run's counts are appended to the sync report next to the collection.
     """
     spark = t.spark
     docs = build_products_catalog(t.products, t.categories, as_of)
     if mode == "full":
-        replace_collection(docs, target, "_id", buckets)
-        n = read_collection(spark, target, docs.schema).count()
-        return {"inserted": n, "modified": 0, "total": n}
-    content = F.struct(*[F.col(c) for c in docs.columns if c != "etl_updated_at"])
-    current = read_collection(spark, target, docs.schema)
-    old = current.select("_id", content.alias("_old"))
-    # A document without a stored version has a null ``_old``, which no document equals.
-    changed = docs.join(old, "_id", "left").where(~content.eqNullSafe(F.col("_old"))).select(*docs.columns)
-    gone = current.select("_id").join(docs.select("_id"), "_id", "left_anti")
-    counts = upsert_collection(spark, target, docs.schema, changed, gone, "_id", buckets)
-    counts["total"] = read_collection(spark, target, docs.schema).count()
+        n = replace_collection(docs, target, "_id", bucket_rows)
+        counts = {"inserted": n, "modified": 0, "total": n}
+    elif mode == "incremental":
+        content = F.struct(*[F.col(c) for c in docs.columns if c != "etl_updated_at"])
+        current = read_collection(spark, target, docs.schema)
+        old = current.select("_id", content.alias("_old"))
+        # A document without a stored version has a null ``_old``, which no document equals.
+        changed = docs.join(old, "_id", "left").where(~content.eqNullSafe(F.col("_old"))).select(*docs.columns)
+        gone = current.select("_id").join(docs.select("_id"), "_id", "left_anti")
+        counts = upsert_collection(spark, target, docs.schema, changed, gone, "_id", bucket_rows)
+    else:
+        raise ValueError(mode)
+    _report_counts(spark, target, mode, as_of, counts)
     return counts
 
 
-def sync_products_catalog(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """A full then an incremental catalogue sync; the catalogue after both."""
-    t = tables(spark, root)
-    target = target or run_dir(spark, "products_catalog")
-    for mode, as_of in (("full", dt.datetime(2018, 7, 1)), ("incremental", AS_OF)):
-        _report_counts(spark, target, mode, as_of, run_products_sync(t, target, mode, as_of))
-    return read_collection(spark, target, build_products_catalog(t.products, t.categories, AS_OF).schema)
-
-
 def stream_orders_summary(spark: SparkSession, root: str, target: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the whole change feed into the order documents (from empty) and return them."""
     t = tables(spark, root)
     target = target or run_dir(spark, "orders_summary_stream")
     changes = S.read_change_stream(spark, table_path(root, "order_changes"), max_files_per_trigger)
-    q = S.stream_orders_summary(t, changes, f"{target}/store", f"{target}/checkpoint", BUCKETS)
+    q = S.stream_orders_summary(t, changes, f"{target}/store", f"{target}/checkpoint")
     q.awaitTermination()
     return S.read_documents(spark, f"{target}/store")
 
@@ -196,11 +186,13 @@ def nightly_full_sync(spark: SparkSession, root: str, target: str | None = None)
     t = tables(spark, root)
     target = target or run_dir(spark, "nightly")
     docs = build_orders_summary(orders_one(t, "customer_id", "order_status", "order_purchase_timestamp"), t.customers, t.items, t.payments, AS_OF)
+    docs = materialize(docs, "order_documents")
     _, bad = validate_documents(docs)
-    replace_collection(docs, f"{target}/orders_summary", "_id", BUCKETS)
     write_snapshot(bad, f"{target}/orders_summary_quarantine")
+    quarantined = read_snapshot(spark, f"{target}/orders_summary_quarantine")
+    replace_collection(docs.join(quarantined, "_id", "left_anti"), f"{target}/orders_summary", "_id")
     catalog = build_products_catalog(t.products, t.categories, AS_OF)
-    replace_collection(catalog, f"{target}/products_catalog", "_id", BUCKETS)
+    replace_collection(catalog, f"{target}/products_catalog", "_id")
     written = read_collection(spark, f"{target}/orders_summary", ORDER_SUMMARY)
     products = read_collection(spark, f"{target}/products_catalog", catalog.schema)
     source = orders_one(t, "order_status").join(written.select(F.col("_id").alias("order_id")), "order_id", "left_semi")

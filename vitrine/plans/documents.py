@@ -10,6 +10,7 @@ from vitrine.operators import documents as D
 from vitrine.operators.geo import zip_points
 from vitrine.plans.common import AS_OF, bought_between, orders_one, tables
 from vitrine.session import run_dir
+from vitrine.sources.collections import read_collection, replace_collection, upsert_collection
 from vitrine.sources.snapshots import read_snapshot, write_snapshot
 from vitrine.sources.tables import RawTables
 
@@ -51,13 +52,12 @@ def build_sellers_geo(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_review_scores(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Store the order documents, then update their review score from each order's latest review."""
-    from vitrine.sources.collections import read_collection, replace_collection, upsert_collection
     t = tables(spark, root)
     target = target or run_dir(spark, "orders_summary")
-    replace_collection(orders_summary(spark, root), target, "_id", 16)
+    replace_collection(orders_summary(spark, root), target, "_id")
     stored = read_collection(spark, target, D.ORDER_SUMMARY)
     scored = D.attach_review_scores(stored, t.reviews)
-    upsert_collection(spark, target, D.ORDER_SUMMARY, scored, None, "_id", 16)
+    upsert_collection(spark, target, D.ORDER_SUMMARY, scored, None, "_id")
     return read_collection(spark, target, D.ORDER_SUMMARY).select("_id", "review_score")
 
 

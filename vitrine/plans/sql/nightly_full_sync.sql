@@ -1,5 +1,5 @@
 -- Documents written, source rows, coverage and status mismatches per rebuilt collection.
-WITH d AS ({build_orders_summary}),
+WITH d AS (SELECT * FROM ({build_orders_summary}) WHERE _id NOT IN (SELECT _id FROM ({validate_documents}))),
 o AS (SELECT * FROM order_headers QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at, order_status) = 1),
 s AS (SELECT order_status AS status, count(*) AS n FROM o WHERE order_id IN (SELECT _id FROM d) GROUP BY 1),
 t AS (SELECT status, count(*) AS n FROM d GROUP BY 1),

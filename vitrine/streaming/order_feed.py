@@ -10,15 +10,19 @@ change's own ``updated_at``, not by arrival order.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from vitrine.operators.changes import order_change_feed
+from vitrine.operators.changes import notification_json, notifications
 from vitrine.operators.curation import latest_change_per_order, one_row_per_order
 from vitrine.operators.documents import ORDER_SUMMARY, build_orders_summary
-from vitrine.sources.collections import read_collection, upsert_collection
+from vitrine.sources.collections import BUCKET_ROWS, read_collection, upsert_collection
 from vitrine.sources.snapshots import JSON_TS
 from vitrine.sources.tables import RAW_SCHEMAS, RawTables
 
@@ -44,16 +48,40 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
+ID_BLOCK = 4096
+
+
+def _first_copies(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Rows of one block of change ids that were not seen before. The seen ones are kept as the places where runs of
+    consecutive ids start and end: two numbers for a block that is complete."""
+    edges = np.asarray(state.get[0] if state.exists else [], dtype="int64")
+    seen = np.zeros(ID_BLOCK, dtype=bool)
+    for start, end in edges.reshape(-1, 2):
+        seen[start:end] = True
+    for rows in batches:
+        place = rows["place"].to_numpy()
+        new = ~seen[place] & ~rows.duplicated("place").to_numpy()
+        seen[place] = True
+        yield rows[new].drop(columns=["place", "block"])
+    state.update((np.flatnonzero(np.diff(seen, prepend=False, append=False)).tolist(),))
+
+
+def once_per_change(feed: DataFrame) -> DataFrame:
+    """Streaming counterpart of dropping repeated change ids, for a feed that may replay any of its changes at any time."""
+    place = F.pmod(F.coalesce("change_id", F.lit(0)), F.lit(ID_BLOCK)).cast("int")
+    return (feed.withColumns({"place": place, "block": F.col("change_id") - place}).groupBy("block")
+            .applyInPandasWithState(_first_copies, feed.schema, "edges array<int>", "append", GroupStateTimeout.NoTimeout))
+
+
 def stream_notifications(changes: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Emit one JSON notification per insert or update change id to ``sink``.
+    """Emit one notification per insert or update change id to ``sink``: the id and a JSON message.
 
     The file sink and the checkpoint together give exactly-once output: a
-    restart resumes after the last committed micro-batch, and the change-id
-    de-duplication state remembers replays across restarts.
+    restart resumes after the last committed micro-batch, and the change ids
+    seen are remembered across restarts.
     """
-    feed = order_change_feed(changes)
-    w = (feed.writeStream.format("json").outputMode("append").option("path", sink)
-         .option("timestampFormat", JSON_TS).option("checkpointLocation", checkpoint))
+    w = (notification_json(once_per_change(notifications(changes))).writeStream.format("parquet").outputMode("append")
+         .option("path", sink).option("checkpointLocation", checkpoint))
     return _trigger(w, available_now).start()
 
 
@@ -81,10 +109,10 @@ class OrderSummaryUpdater:
     leaves the same result.
     """
 
-    def __init__(self, tables: RawTables, target: str, buckets: int = 64):
+    def __init__(self, tables: RawTables, target: str, bucket_rows: int = BUCKET_ROWS):
         self.tables = tables
         self.target = target.rstrip("/")
-        self.buckets = buckets
+        self.bucket_rows = bucket_rows
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -103,28 +131,26 @@ class OrderSummaryUpdater:
         merged.write.mode("errorifexists").parquet(stage)
         merged = spark.read.parquet(stage)
         upsert_collection(spark, state_root, schema, merged.select(*schema.fieldNames()), None, "order_id",
-                          self.buckets)
+                          self.bucket_rows)
         live = merged.where(~F.col("is_delete")).select("order_id")
         batch_time = batch.agg(F.max("received_at")).scalar()
         docs = documents_for(self.tables, live, batch_time)
         upsert_collection(spark, docs_root, ORDER_SUMMARY, docs, merged.select(F.col("order_id").alias("_id")),
-                          "_id", self.buckets)
+                          "_id", self.bucket_rows)
 
 
 def stream_orders_summary(tables: RawTables, changes: DataFrame, target: str, checkpoint: str,
-                          buckets: int = 64, available_now: bool = True) -> StreamingQuery:
+                          bucket_rows: int = BUCKET_ROWS, available_now: bool = True) -> StreamingQuery:
     """Start the streaming job that keeps the order documents under ``target`` current."""
-    w = (changes.writeStream.foreachBatch(OrderSummaryUpdater(tables, target, buckets))
+    w = (changes.writeStream.foreachBatch(OrderSummaryUpdater(tables, target, bucket_rows))
          .option("checkpointLocation", checkpoint))
     return _trigger(w, available_now).start()
 
 
-NOTIFICATION_SCHEMA = "change_id bigint, order_id string, operation string, updated_at timestamp"
-
-
 def read_notifications(spark: SparkSession, sink: str) -> DataFrame:
-    """Notifications written by :func:`stream_notifications`."""
-    return spark.read.schema(NOTIFICATION_SCHEMA).option("timestampFormat", JSON_TS).json(sink)
+    """Notifications written by :func:`stream_notifications`, their messages unpacked."""
+    message = F.from_json("message", "order_id string, operation string, updated_at timestamp", {"timestampFormat": JSON_TS})
+    return spark.read.schema("change_id bigint, message string").parquet(sink).select("change_id", message.alias("m")).select("change_id", "m.*")
 
 
 def read_documents(spark: SparkSession, target: str) -> DataFrame:
