@@ -4,10 +4,8 @@ Customers are located through their zip's point, so distances are computed
 once per zip (at most one row per postal prefix) rather than once per customer,
 and the per-zip result is joined back to the customers.
 
-Warehouses are a small dimension. Its size is checked before it is inlined
-into the plan as a literal array, so every zip row is scored against all sites
-inside one projection -- no join, no shuffle, no all-pairs product of two
-growing tables.
+Zips and warehouses meet in the cells of a map grid, so the work grows with the
+pairs that lie close together and not with the product of the two tables.
 """
 
 from __future__ import annotations
@@ -28,9 +26,6 @@ from vitrine.session import materialize
 LOADER_BOX = (-34.0, 5.3, -74.0, -34.0)
 TABLE_BOX = (-33.75, 5.27, -73.99, -34.73)
 
-# Largest warehouse table that is inlined into plans.
-MAX_SITES = 10_000
-
 
 def in_box(lat: Column, lng: Column, box=LOADER_BOX) -> Column:
     lat_lo, lat_hi, lng_lo, lng_hi = box
@@ -71,28 +66,10 @@ def build_geo_documents(geo: DataFrame, box=LOADER_BOX) -> DataFrame:
         .alias("location"))
 
 
-def _sites_or_none(warehouses: DataFrame, max_sites: int) -> list | None:
-    """The warehouse rows when there are at most ``max_sites`` of them (one bounded collect), else None."""
-    rows = (warehouses.select("warehouse_id", "name", "location.lng", "location.lat", "active")
-            .orderBy("warehouse_id").limit(max_sites + 1).collect())
-    return rows if len(rows) <= max_sites else None
-
-
-def _literal_sites(rows) -> Column:
-    sites = [F.struct(F.lit(r["warehouse_id"]).alias("warehouse_id"), F.lit(r["name"]).alias("name"),
-                      F.lit(r["lng"]).cast("double").alias("lng"), F.lit(r["lat"]).cast("double").alias("lat"),
-                      F.lit(r["active"]).alias("active")) for r in rows]
-    if not sites:
-        return F.array().cast("array<struct<warehouse_id:string,name:string,lng:double,lat:double,active:boolean>>")
-    return F.array(*sites)
-
+def nearest_site_grid(points: DataFrame, key: str, sites: DataFrame, square_rounds: int = 3) -> DataFrame:
+    """Exact nearest site (mean-radius sphere, ties to the smaller id) for every point: a ring search over lat/lng cells.
 
-def nearest_site_grid(points: DataFrame, key: str, sites: DataFrame, cell_deg: float = 1.0,
-                      square_rounds: int = 3) -> DataFrame:
-    """Exact nearest site (mean-radius sphere, ties to the smaller id) for every point, for site
-    tables too large to inline: a ring search over fixed lat/lng cells.
-
-    Sites are bucketed into ``cell_deg`` cells. In the first rounds each
+    Cells are so wide that they would hold one site each if these were spread evenly. In the first rounds each
     unresolved point looks at the (2k+1)^2 cells around its own (k = 1, 2, 4);
     later rounds look at whole latitude bands of 2k+1 rows, which every
     longitude and both poles fall into. A point's best candidate is final once
@@ -102,13 +79,16 @@ def nearest_site_grid(points: DataFrame, key: str, sites: DataFrame, cell_deg: f
     with adaptive skew splitting); each round's leftovers are written out to
     keep the lineage short.
     """
-    c = float(cell_deg)
+    spread = sites.agg(F.count("location"), *[F.max(f"location.{x}") - F.min(f"location.{x}") for x in ("lat", "lng")]).first()
+    width = max(spread[1] or 0, spread[2] or 0) / math.sqrt(spread[0] or 1)
+    # An even number of cells around the globe, so that they meet at the antimeridian.
+    c = 180.0 / math.ceil(180.0 / min(max(width, 0.05), 45.0))
     lng_cells = int(math.ceil(360.0 / c))
     s = sites.select(F.col("warehouse_id"), F.col("name"), F.col("location.lat").alias("s_lat"),
                      F.col("location.lng").alias("s_lng"),
                      F.floor(F.col("location.lat") / c).cast("long").alias("ci"),
                      F.pmod(F.floor(F.col("location.lng") / c).cast("long"), F.lit(lng_cells)).alias("cj"))
-    remaining = points.select(key, "lat", "lng")
+    remaining = materialize(points.select(key, "lat", "lng"), "nearest_site")
     found = []
     k, rnd = 1, 0
     while True:
@@ -125,7 +105,7 @@ def nearest_site_grid(points: DataFrame, key: str, sites: DataFrame, cell_deg: f
             cells = remaining.select(key, "lat", "lng", F.explode(rows).alias("_di")).select(
                 key, "lat", "lng", (F.floor(F.col("lat") / c).cast("long") + F.col("_di")).alias("ci"))
             cand = cells.join(s.drop("cj"), ["ci"])
-        best = cand.groupBy(key, "lat", "lng").agg(F.min(F.struct(
+        best = cand.groupBy(key).agg(F.min(F.struct(
             sphere_distance_m(F.col("lat"), F.col("lng"), F.col("s_lat"), F.col("s_lng")).alias("d"),
             F.col("warehouse_id"), F.col("name"), F.col("s_lat").alias("lat"), F.col("s_lng").alias("lng"))).alias("_n"))
         span = math.radians(k * c)
@@ -136,12 +116,11 @@ def nearest_site_grid(points: DataFrame, key: str, sites: DataFrame, cell_deg: f
             lng_bound = 2 * MEAN_EARTH_RADIUS_M * F.asin(F.least(F.lit(1.0), F.sqrt(
                 F.greatest(F.lit(0.0), F.cos(F.radians("lat")) * far)) * math.sin(span / 2)))
             bound = F.least(bound, lng_bound)
-        done = best if everything else best.where(F.col("_n.d") <= bound)
-        found.append(materialize(done.select(key, "_n"), "nearest_site_round"))
-        if everything:
-            break
-        remaining = materialize(remaining.join(found[-1].select(key), key, "left_anti"), "nearest_site_left")
-        if remaining.isEmpty():
+        final = F.col("_n").isNotNull() if everything else F.coalesce(F.col("_n.d") <= bound, F.lit(False))
+        searched = materialize(remaining.join(best, key, "left").withColumn("_final", final), "nearest_site")
+        found.append(searched.where("_final").drop("_final"))
+        remaining = searched.where("not _final").select(key, "lat", "lng")
+        if everything or remaining.isEmpty():
             break
         k, rnd = k * 2, rnd + 1
     out = found[0]
@@ -168,79 +147,67 @@ def warehouse_distances(customers: DataFrame, zips: DataFrame, warehouses: DataF
             .select("customer_id", "warehouse_id", "warehouse_name", "distance_km"))
 
 
-def _nearest_site(sites: Column, lat: Column, lng: Column) -> Column:
-    """Nearest site by great-circle distance on the mean-radius sphere, ties to the smaller id."""
-    scored = F.transform(sites, lambda w: F.struct(
-        sphere_distance_m(lat, lng, w["lat"], w["lng"]).alias("d"), w["warehouse_id"].alias("warehouse_id"),
-        w["name"].alias("name"), w["lat"].alias("lat"), w["lng"].alias("lng")))
-    return F.array_min(scored)
-
-
-def _nearest_by_zip_raw(zips: DataFrame, warehouses: DataFrame, max_sites: int) -> DataFrame:
+def _nearest_by_zip_raw(zips: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Per zip: nearest active site (id, name) and the unrounded WGS84 geodesic kilometres to it."""
-    active = warehouses.where(F.col("active"))
-    rows = _sites_or_none(active, max_sites)
-    if rows is not None:
-        z = zips.select("zip_code_prefix", "lat", "lng",
-                        _nearest_site(_literal_sites(rows), F.col("lat"), F.col("lng")).alias("_n"))
-        z = z.where(F.col("_n").isNotNull())
-    else:
-        z = nearest_site_grid(zips, "zip_code_prefix", active).join(
-            zips.select("zip_code_prefix", "lat", "lng"), "zip_code_prefix")
+    z = nearest_site_grid(zips, "zip_code_prefix", warehouses.where("active"))
     return z.select(
         "zip_code_prefix", F.col("_n.warehouse_id").alias("warehouse_id"), F.col("_n.name").alias("warehouse_name"),
         (ellipsoid_distance_m(F.col("lat"), F.col("lng"), F.col("_n.lat"), F.col("_n.lng")) / 1000).alias("km"))
 
 
-def nearest_by_zip(zips: DataFrame, warehouses: DataFrame, max_sites: int = MAX_SITES) -> DataFrame:
-    """Per zip: nearest active warehouse and its WGS84 geodesic kilometres (2 decimals).
-
-    Up to ``max_sites`` active sites are inlined and scored in one projection;
-    beyond that the exact grid search :func:`nearest_site_grid` is used.
-    """
-    raw = _nearest_by_zip_raw(zips, warehouses, max_sites)
+def nearest_by_zip(zips: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Per zip: nearest active warehouse and its WGS84 geodesic kilometres (2 decimals)."""
+    raw = _nearest_by_zip_raw(zips, warehouses)
     return raw.select("zip_code_prefix", "warehouse_id", "warehouse_name", F.round("km", 2).alias("distance_km"))
 
 
-def nearest_warehouse(customers: DataFrame, zips: DataFrame, warehouses: DataFrame,
-                      max_sites: int = MAX_SITES) -> DataFrame:
-    per_zip = nearest_by_zip(zips, warehouses, max_sites).withColumnRenamed("zip_code_prefix", "customer_zip_code_prefix")
+def nearest_warehouse(customers: DataFrame, zips: DataFrame, warehouses: DataFrame) -> DataFrame:
+    per_zip = nearest_by_zip(zips, warehouses).withColumnRenamed("zip_code_prefix", "customer_zip_code_prefix")
     return (customers.select("customer_id", "customer_zip_code_prefix")
             .join(per_zip, "customer_zip_code_prefix")
             .select("customer_id", "warehouse_id", "warehouse_name", "distance_km"))
 
 
-def _zips_within(zips: DataFrame, site, radius_m: float) -> DataFrame:
-    """Zips within ``radius_m`` (inclusive, WGS84 geodesic) of one site row; a box prefilter goes first."""
-    lat_lo, lat_hi, lng_lo, lng_hi = degree_box(site["lat"], site["lng"], radius_m)
-    d = ellipsoid_distance_m(F.col("lat"), F.col("lng"), F.lit(site["lat"]), F.lit(site["lng"]))
-    return (zips.where(F.col("lat").between(lat_lo, lat_hi) & F.col("lng").between(lng_lo, lng_hi))
-            .select("zip_code_prefix", d.alias("distance_m"))
-            .where(F.col("distance_m") <= radius_m)
-            .withColumn("warehouse_id", F.lit(site["warehouse_id"])))
-
+def sites_within(points: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
+    """Every pair of a point (``lat``, ``lng``) and a site at most ``radius_m`` apart on the WGS84 geodesic.
 
-def _named_sites(warehouses: DataFrame, name: str) -> list:
-    rows = (warehouses.where(F.col("name") == name).select("warehouse_id", "location.lat", "location.lng")
-            .orderBy("warehouse_id").limit(MAX_SITES + 1).collect())
-    if len(rows) > MAX_SITES:
-        raise ValueError("too many warehouses share the name")
-    return rows
+    Returns the point's columns, ``warehouse_id`` and ``distance_m``. The map is cut into bands one radius high, and each band
+    into cells at least one radius wide, so a site meets only the points of the few cells around it.
+    """
+    # No degree of latitude is shorter than on a sphere of this radius.
+    reach = min(math.degrees(radius_m / 6_335_000.0) * 1.01, 180.0)
+
+    def cells(band: Column) -> Column:
+        farthest = F.least(F.greatest(F.abs(band), F.abs(band + 1)) * reach, F.lit(90.0))
+        return F.greatest(F.floor(F.cos(F.radians(farthest)) * 360 / reach), F.lit(1).cast("long"))
+
+    def cell(lng: Column, n: Column) -> Column:
+        return F.floor((lng + 180) / 360 * n)
+    band = F.floor(F.col("lat") / reach)
+    placed = points.withColumn("_band", band).withColumn("_cell", F.pmod(cell(F.col("lng"), cells(F.col("_band"))), cells(F.col("_band"))))
+    lat, lng = F.col("location.lat"), F.col("location.lng")
+    sides = F.when(F.abs(lat) + reach < 90, F.degrees(F.asin(F.least(
+        F.lit(math.sin(math.radians(min(reach, 90.0)))) / F.cos(F.radians(lat)), F.lit(1.0))))).otherwise(180.0)
+    near = (sites.select("warehouse_id", lat.alias("_lat"), lng.alias("_lng"), sides.alias("_sides"),
+                         F.explode(F.sequence(F.floor(lat / reach) - 1, F.floor(lat / reach) + 1)).alias("_band"))
+            .withColumn("_n", cells(F.col("_band"))).withColumn("_first", cell(F.col("_lng") - F.col("_sides"), F.col("_n"))))
+    last = F.least(cell(F.col("_lng") + F.col("_sides"), F.col("_n")), F.col("_first") + F.col("_n") - 1)
+    near = near.withColumn("_cell", F.explode(F.sequence("_first", last))).withColumn("_cell", F.pmod("_cell", "_n"))
+    return (placed.join(near, ["_band", "_cell"])
+            .select(*points.columns, "warehouse_id", ellipsoid_distance_m(F.col("lat"), F.col("lng"), F.col("_lat"), F.col("_lng")).alias("distance_m"))
+            .where(F.col("distance_m") <= radius_m))
+
+
+def _zips_near(zips: DataFrame, warehouses: DataFrame, name: str, radius_m: float) -> DataFrame:
+    return sites_within(zips.select(F.col("zip_code_prefix").alias("customer_zip_code_prefix"), "lat", "lng"),
+                        warehouses.where(F.col("name") == name), radius_m)
 
 
 def coverage_count(customers: DataFrame, zips: DataFrame, warehouses: DataFrame, name: str,
                    radius_m: float = 50_000) -> DataFrame:
     """Located customers within the radius of each warehouse with that exact name (active or not)."""
-    sites = _named_sites(warehouses, name)
-    spark = customers.sparkSession
-    if not sites:
-        return spark.createDataFrame([], "warehouse_id string, customers bigint")
-    near = None
-    for s in sites:
-        part = _zips_within(zips, s, radius_m)
-        near = part if near is None else near.unionByName(part)
-    near = near.withColumnRenamed("zip_code_prefix", "customer_zip_code_prefix")
-    counts = (customers.select("customer_zip_code_prefix").join(near, "customer_zip_code_prefix")
+    counts = (customers.select("customer_zip_code_prefix")
+              .join(_zips_near(zips, warehouses, name, radius_m), "customer_zip_code_prefix")
               .groupBy("warehouse_id").agg(F.count(F.lit(1)).alias("customers")))
     ids = warehouses.where(F.col("name") == name).select("warehouse_id")
     return ids.join(counts, "warehouse_id", "left").select(
@@ -250,15 +217,7 @@ def coverage_count(customers: DataFrame, zips: DataFrame, warehouses: DataFrame,
 def customers_within_radius(customers: DataFrame, zips: DataFrame, warehouses: DataFrame, name: str,
                             radius_m: float = 50_000, limit: int = 100) -> DataFrame:
     """The nearest located customers within the radius of the named warehouse."""
-    sites = _named_sites(warehouses, name)
-    spark = customers.sparkSession
-    if not sites:
-        return spark.createDataFrame([], "customer_id string, customer_state string, distance_km double")
-    near = None
-    for s in sites:
-        part = _zips_within(zips, s, radius_m)
-        near = part if near is None else near.unionByName(part)
-    near = near.groupBy(F.col("zip_code_prefix").alias("customer_zip_code_prefix")).agg(
+    near = _zips_near(zips, warehouses, name, radius_m).groupBy("customer_zip_code_prefix").agg(
         F.min("distance_m").alias("distance_m"))
     return (customers.join(near, "customer_zip_code_prefix")
             .select("customer_id", "customer_state", F.round(F.col("distance_m") / 1000, 2).alias("distance_km"),
@@ -267,7 +226,7 @@ def customers_within_radius(customers: DataFrame, zips: DataFrame, warehouses: D
 
 
 def shipping_cost(requests: DataFrame, customers: DataFrame, zips: DataFrame, warehouses: DataFrame,
-                  base: float = 5.00, per_km: float = 0.50, max_sites: int = MAX_SITES) -> DataFrame:
+                  base: float = 5.00, per_km: float = 0.50) -> DataFrame:
     """Fee ``round(base + per_km * km, 2)`` per request (order_id, customer_id, requested warehouse name or null).
 
     The requested warehouse must be active; with no request the nearest active
@@ -277,7 +236,7 @@ def shipping_cost(requests: DataFrame, customers: DataFrame, zips: DataFrame, wa
     z = zips.select(F.col("zip_code_prefix").alias("customer_zip_code_prefix"), "lat", "lng")
     located = customers.select("customer_id", "customer_zip_code_prefix").join(
         z, "customer_zip_code_prefix")
-    nearest = _nearest_by_zip_raw(zips, warehouses, max_sites).select(
+    nearest = _nearest_by_zip_raw(zips, warehouses).select(
         F.col("zip_code_prefix").alias("customer_zip_code_prefix"), F.col("warehouse_id").alias("_near_id"),
         F.col("km").alias("_near_km"))
     # A requested name resolves to its active site (smallest id), or to nothing usable.
@@ -313,8 +272,7 @@ def points_near(zips: DataFrame, lng: float, lat: float, max_m: float = 50_000,
 
 def site_distance_report(warehouses: DataFrame, origin: str) -> DataFrame:
     """Every warehouse as a WKT point with its geodesic kilometres from the named origin."""
-    sites = _named_sites(warehouses, origin)
-    o = sites[0] if sites else None
+    o = warehouses.where(F.col("name") == origin).agg(F.min(F.struct("warehouse_id", "location.lat", "location.lng"))).first()[0]
     lng, lat = F.col("location.lng"), F.col("location.lat")
     dist = (F.round(ellipsoid_distance_m(lat, lng, F.lit(o["lat"]), F.lit(o["lng"])) / 1000, 2)
             if o is not None else F.lit(None).cast("double"))
