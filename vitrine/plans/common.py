@@ -34,14 +34,15 @@ def orders_one(t: RawTables, *columns: str) -> DataFrame:
 
 
 def bought_between(t: RawTables, start: dt.datetime, end: dt.datetime | None = None) -> RawTables:
-    """``t`` with only the orders of which some version was bought from ``start`` to before ``end``, and their children.
+    """``t`` with only the orders of which some version was bought from ``start`` to before ``end``.
 
     The period filters the order scan. All versions of these orders stay, as the one that counts may lie
-    outside the period; jobs still compare its time themselves.
+    outside the period; jobs still compare its time themselves. Items and payments of other orders drop out
+    where they are joined to the orders.
     """
     ts = F.col("order_purchase_timestamp")
     inside = ts >= F.lit(start).cast("timestamp")
     if end:
         inside &= ts < F.lit(end).cast("timestamp")
     ids = t.orders.where(inside).select("order_id")
-    return t.replace(**{n: t[n].join(ids, "order_id", "left_semi") for n in ("orders", "items", "payments")})
+    return t.replace(orders=t.orders.join(ids, "order_id", "left_semi"))
