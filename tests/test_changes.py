@@ -197,3 +197,14 @@ def test_notifications_are_sent_once_however_often_changes_return(spark, workdir
     assert {r["change_id"]: r["message"] for r in sent}[3] == (
         '{"order_id":"o3","operation":"UPDATE","updated_at":"2018-03-01T10:00:00.000250"}')
     assert {r["updated_at"] for r in S.read_notifications(spark, sink).collect()} == {at}
+
+
+def test_audit_history_finds_a_status_in_either_image(spark):
+    states = "order_id string, order_status string, updated_at timestamp"
+    before = spark.createDataFrame([("a", "shipped", None), ("b", "canceled", None), ("c", "shipped", None)], states)
+    after = spark.createDataFrame([("a", "canceled", None), ("b", "shipped", None), ("d", "canceled", None)], states)
+    audit = X.audit_changes(before, after, "order_id", "orders", D(2021, 6, 30))
+    other = audit.withColumn("table_name", F.lit("products"))
+    found = X.audit_history(audit.unionByName(other), "orders", "canceled", 5).collect()
+    assert [tuple(r) for r in found] == [("a", "U", D(2021, 6, 30)), ("d", "I", D(2021, 6, 30))]
+    assert len(X.audit_history(audit, "orders", "canceled", 1).collect()) == 1

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from vitrine.operators.documents import build_orders_summary, filter_by_specification, json_contains
+from vitrine.operators.documents import build_orders_summary, filter_by_specification, filter_by_tags, json_contains
 from vitrine.operators.curation import one_row_per_order
 from vitrine.operators.quality import validate_documents
 
@@ -18,20 +18,20 @@ def _docs(spark, orders, items, payments):
 
 
 def test_example_order_totals(spark):
-    docs = _docs(spark, [order("o1")], [item("o1", 2, "45.00", "0.00", "p2"), item("o1", 1, "89.90", "12.50")],
-                 [payment("o1", 1, "credit_card", "147.40")])
+    docs = _docs(spark, [order("o1")], [item("o1", 2, "31.00", "0.00", "p2"), item("o1", 1, "70.25", "8.75")],
+                 [payment("o1", 1, "credit_card", "110.00")])
     d = docs["o1"]
-    assert [(i["product_id"], i["price"]) for i in d["items"]] == [("p1", 89.9), ("p2", 45.0)]
-    assert d["payment_total"] == 147.40 and d["payment_type_main"] == "credit_card"
+    assert [(i["product_id"], i["price"]) for i in d["items"]] == [("p1", 70.25), ("p2", 31.0)]
+    assert d["payment_total"] == 110.00 and d["payment_type_main"] == "credit_card"
     assert d["customer"]["state"] == "SP" and d["review_score"] is None
 
 
 def test_fan_out_does_not_multiply(spark):
-    items = [item("o1", 1, "89.90", "12.50"), item("o1", 2, "45.00", "0.00", "p2")]
-    pays = [payment("o1", 1, "credit_card", "100.00"), payment("o1", 2, "voucher", "47.40")]
+    items = [item("o1", 1, "70.25", "8.75"), item("o1", 2, "31.00", "0.00", "p2")]
+    pays = [payment("o1", 1, "credit_card", "60.00"), payment("o1", 2, "voucher", "50.00")]
     d = _docs(spark, [order("o1")], items + items[:1], pays + pays[:1])["o1"]
     assert len(d["items"]) == 2
-    assert round(d["payment_total"], 2) == 147.40
+    assert round(d["payment_total"], 2) == 110.00
 
 
 def test_main_payment_is_largest_single_payment(spark):
@@ -74,3 +74,9 @@ def test_json_containment_checks_types(spark):
     got = sorted(map(tuple, filter_by_specification(df, frags).collect()))
     assert got == [("removable_battery", "c"), ("voltage_220", "a"), ("warranty_12", "a")]
     assert json_contains is not None
+
+
+def test_tags_all_or_any(spark):
+    products = spark.createDataFrame([("a", ["x", "y", "z"]), ("b", ["y"]), ("c", []), ("d", None)], "product_id string, tags array<string>")
+    found = filter_by_tags(products, {"both": ("all", ["x", "y"]), "either": ("any", ["x", "y"]), "none": ("any", ["q"])})
+    assert sorted(map(tuple, found.collect())) == [("both", "a"), ("either", "a"), ("either", "b")]

@@ -1,4 +1,4 @@
-"""Request-log analytics against recorded load-test figures and brute force."""
+"""Request-log analytics against hand-worked cases and brute force."""
 
 import random
 
@@ -8,25 +8,14 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import logs as P
 
-# Recorded load-test summary: (engine and query type, concurrency, p95 ms, errors).
-RECORDED = [
-    ("PostgreSQL/lookup", 1, 526.56, 0), ("PostgreSQL/lookup", 5, 3725.92, 0), ("PostgreSQL/lookup", 10, 9978.0, 0),
-    ("PostgreSQL/lookup", 15, 13988.74, 0), ("PostgreSQL/lookup", 20, 19275.44, 5), ("PostgreSQL/lookup", 30, 29623.64, 15),
-    ("PostgreSQL/dashboard", 1, 1665.42, 0), ("PostgreSQL/dashboard", 5, 3633.62, 0),
-    ("PostgreSQL/dashboard", 10, 10179.84, 0), ("PostgreSQL/dashboard", 15, 14032.33, 0),
-    ("PostgreSQL/dashboard", 20, 19196.44, 5), ("PostgreSQL/dashboard", 30, 29641.89, 15),
-    ("MongoDB/lookup", 1, 172.3, 0), ("MongoDB/lookup", 5, 173.66, 0), ("MongoDB/lookup", 10, 174.21, 0),
-    ("MongoDB/lookup", 15, 175.87, 0), ("MongoDB/lookup", 20, 285.6, 0), ("MongoDB/lookup", 30, 490.83, 0),
-    ("MongoDB/dashboard", 1, 312.67, 0), ("MongoDB/dashboard", 5, 351.01, 0), ("MongoDB/dashboard", 10, 479.16, 0),
-    ("MongoDB/dashboard", 15, 844.75, 0), ("MongoDB/dashboard", 20, 1592.95, 0), ("MongoDB/dashboard", 30, 2214.09, 0),
-]
-
-
-def test_breakpoints_of_the_recorded_runs(spark):
-    summary = spark.createDataFrame(RECORDED, "engine string, concurrency int, p95_ms double, errors bigint")
+def test_breakpoints(spark):
+    # Made-up runs: (engine, concurrency, p95 ms, errors).
+    runs = [("slow", 1, 100.0, 0), ("slow", 4, 300.0, 0), ("slow", 8, 300.5, 0), ("slow", 16, 900.0, 7),
+            ("failing", 1, 10.0, 0), ("failing", 4, 12.0, 1), ("failing", 8, 90.0, 0),
+            ("steady", 1, 50.0, 0), ("steady", 64, 150.0, 0)]
+    summary = spark.createDataFrame(runs, "engine string, concurrency int, p95_ms double, errors bigint")
     got = {r["engine"]: (r["breakpoint"], r["reason"]) for r in P.find_breakpoints(summary).collect()}
-    assert got == {"PostgreSQL/lookup": (5, "latency"), "PostgreSQL/dashboard": (10, "latency"),
-                   "MongoDB/lookup": (None, "no degradation"), "MongoDB/dashboard": (20, "latency")}
+    assert got == {"slow": (8, "latency"), "failing": (4, "errors"), "steady": (None, "no degradation")}
 
 
 def test_engine_without_baseline_gives_no_row(spark):
@@ -37,11 +26,11 @@ def test_engine_without_baseline_gives_no_row(spark):
 
 
 def test_before_after_speedup(spark):
-    m = spark.createDataFrame([("three_table_join_before", 601.67), ("three_table_join_after", 156.86),
+    m = spark.createDataFrame([("wide_join_before", 500.0), ("wide_join_after", 125.0),
                                ("only_before", 1.0), ("zero_after", 5.0), ("zero_before", 0.0)], "label string, time_ms double")
     got = {r["query"]: r for r in P.before_after_comparison(m).collect()}
-    assert round(got["three_table_join"]["speedup"], 2) == 3.84
-    assert round(got["three_table_join"]["improvement_pct"], 2) == 73.93
+    assert got["wide_join"]["speedup"] == 4.0
+    assert got["wide_join"]["improvement_pct"] == 75.0
     assert got["only"]["after_ms"] is None and got["only"]["speedup"] is None
     assert got["zero"]["improvement_pct"] is None
 

@@ -51,3 +51,19 @@ def test_search_reviews_weights_and_accents(spark):
                                      "review_comment_message string")
     got = [tuple(r) for r in T.search_reviews(df, ["entrega", "atrasou"], 20).collect()]
     assert got == [("r1", "o1", 9), ("r0", "o9", 1), ("r2", "o2", 1)]
+
+
+def test_category_searches_rank_filter_and_cut(spark):
+    names = ["livros", "livros", "livros tecnicos", "livraria", "moveis", None]
+    products = spark.createDataFrame([(f"p{i}", n, i + 3) for i, n in enumerate(names)],
+                                     "product_id string, product_category_name string, product_photos_qty int")
+    score = {n: _sim(n, "livros") for n in names if n}
+    assert 0.3 < score["livraria"] < score["livros tecnicos"] < 1 and score["moveis"] < 0.2
+    ranked = ["livros", "livros tecnicos", "livraria"]
+    assert [tuple(r) for r in T.fuzzy_distinct_values(products, "livros").collect()] == [(n, round(score[n], 3)) for n in ranked]
+    assert [r["category"] for r in T.fuzzy_distinct_values(products, "livros", k=2).collect()] == ranked[:2]
+    found = T.autocomplete_categories(products, "livros").collect()
+    assert [(r["category"], r["products_count"]) for r in found] == [("livros", 2), ("livros tecnicos", 1), ("livraria", 1)]
+    # More than four photos: p1 has exactly four.
+    many = T.fuzzy_search_filtered(products, "livros", 4).collect()
+    assert [(r["product_id"], r["product_photos_qty"]) for r in many] == [("p2", 5), ("p3", 6)]

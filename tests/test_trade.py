@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from vitrine.operators.reports import sample_rows
 from vitrine.operators import changes, profile, quality, trade
 from vitrine.operators.curation import one_row_per_order
 from vitrine.plans import ingest, marts
@@ -104,3 +105,11 @@ def test_periods_reach_the_order_scan(spark, small):
     plan = marts.order_payment_totals(spark, small)._jdf.queryExecution().executedPlan().toString()
     scans = [x for x in plan.split("\n") if "order_headers" in x and "FileScan" in x]
     assert any("GreaterThanOrEqual(order_purchase_timestamp,2018-06-01" in x for x in scans)
+
+
+def test_sample_of_keys_is_uniform_and_ignores_repeats(spark):
+    keys = spark.range(3000).select(F.concat(F.lit("o"), "id").alias("order_id"))
+    sample = {r[0] for r in sample_rows(keys.unionByName(keys.limit(900)), n=500).collect()}
+    assert len(sample) == 500 and sample == {r[0] for r in sample_rows(keys.repartition(7), n=500).collect()}
+    assert sample != {r[0] for r in sample_rows(keys, n=500, seed=1).collect()}
+    assert 190 < sum(int(k[1:]) < 1500 for k in sample) < 310
