@@ -85,7 +85,7 @@ def text_key(text: Column) -> Column:
 
 def first_common_band(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each two rows of MinHash values the first band in which they agree, or -1."""
-    same = (a == b).reshape(len(a), -1, BAND).all(2)
+    same = (a == b).reshape(len(a), VALUES // BAND, BAND).all(2)
     return np.where(same.any(1), same.argmax(1), -1)
 
 
