@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.common import read
+from vitrine.session import materialize
 
 SYMBOLS = b"#*$%&|<>"
 RULE_STATS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_upper long"
+STAT_NAMES = [c.split()[0] for c in RULE_STATS.split(", ")]
 LETTERS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 CONTINUED = bytes(range(0x80, 0xC0))  # bytes of a character after its first
 
@@ -91,79 +93,97 @@ def usual_path(n: int) -> float:
     return 0.0 if n < 2 else 2 * (np.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n
 
 
-def grow_forest(x: np.ndarray, trees: int = 200, rows: int = 64, depth: int = 6, seed: int = 0) -> Forest:
+def grow_tree(x: np.ndarray, seed: int, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features, splits and path lengths of a tree that separates the rows of ``x`` at random."""
     rng = np.random.default_rng(seed)
     nodes = 2 ** (depth + 1) - 1
-    feature, split = np.zeros((trees, nodes), np.int64), np.full((trees, nodes), -np.inf)
-    length = np.zeros((trees, nodes))
-    for t in range(trees):
-        held = {0: x[rng.choice(len(x), min(rows, len(x)), replace=False)]}
-        ended: dict[int, float] = {}
-        for node in range(nodes):
-            here, level = held.pop(node), int(np.log2(node + 1))
-            low, high = (here.min(0), here.max(0)) if len(here) else (np.zeros(x.shape[1]),) * 2
-            wide = np.flatnonzero(high > low)
-            if node not in ended and (level == depth or len(here) < 2 or not len(wide)):
-                ended[node] = level + usual_path(len(here))
-            if level == depth:
-                length[t, node] = ended[node]
-            elif node in ended:  # a path that has ended runs on to the lowest level unchanged
-                held[2 * node + 1], held[2 * node + 2] = here[:0], here
-                ended[2 * node + 1] = ended[2 * node + 2] = ended[node]
-            else:
-                feature[t, node] = f = rng.choice(wide)
-                split[t, node] = s = rng.uniform(low[f], high[f])
-                above = here[:, f] >= s
-                held[2 * node + 1], held[2 * node + 2] = here[~above], here[above]
-    return Forest(feature, split, length, depth, -np.inf)
-
-
-def fit_forest(documents: DataFrame, labels: DataFrame, rows: int = 6_000, good_lost: float = 0.005) -> Forest | None:
-    """Fits the forest and its limit on at most ``rows`` labelled documents, chosen by hash.
-
-    The forest learns from one half of the sample. On the other, ``good_lost`` of the good documents
-    have paths shorter than the limit. Of repeated labels the lower counts. Without at least 20 labelled
-    documents, good ones in both halves, there is no forest.
+    feature, split, length = np.zeros(nodes, np.int64), np.full(nodes, -np.inf), np.zeros(nodes)
+    held, ended = {0: x}, {}
+    for node in range(nodes):
+        here, level = held.pop(node), int(np.log2(node + 1))
+        low, high = (here.min(0), here.max(0)) if len(here) else (np.zeros(x.shape[1]),) * 2
+        wide = np.flatnonzero(high > low)
+        if node not in ended and (level == depth or len(here) < 2 or not len(wide)):
+            ended[node] = level + usual_path(len(here))
+        if level == depth:
+            length[node] = ended[node]
+        elif node in ended:  # a path that has ended runs on to the lowest level unchanged
+            held[2 * node + 1], held[2 * node + 2] = here[:0], here
+            ended[2 * node + 1] = ended[2 * node + 2] = ended[node]
+        else:
+            feature[node] = f = rng.choice(wide)
+            split[node] = s = rng.uniform(low[f], high[f])
+            above = here[:, f] >= s
+            held[2 * node + 1], held[2 * node + 2] = here[~above], here[above]
+    return feature, split, length
+
+
+def fit_forest(documents: DataFrame, labels: DataFrame, trees: int = 200, tree_rows: int = 64, depth: int = 6,
+               good_lost: float = 0.005) -> Forest | None:
+    """Fits the forest and its limit on all labelled documents.
+
+    The documents are dealt to the trees by hash, each to as many that a tree gets about ``tree_rows`` of
+    them or more. Of all good documents, ``good_lost`` have paths shorter than the limit. Of repeated labels
+    the lower counts. Without at least 20 labelled documents, a good one among them, there is no forest.
     """
-    known = (labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("_quality"))
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).withColumnRenamed("doc_id", "_labelled"))
-    # The sample is at most ``rows`` pairs of numbers.
-    sample = (documents.join(F.broadcast(known), F.col("doc_id") == F.col("_labelled"))
-              .select("_quality", measure(F.col("text")).alias("s")).select("_quality", "s.*").where("n_words >= 10")
-              .orderBy(F.xxhash64("n_words", "word_chars"), "n_words", "word_chars", "n_upper", "_quality")
-              .limit(rows).toPandas())
-    x, good = features(sample), sample["_quality"].to_numpy() == 1
-    if len(sample) < 20 or not good[1::2].any():
+    known = (labels.where("quality in (0, 1) and doc_id is not null").groupBy(F.col("doc_id").alias("_labelled"))
+             .agg(F.min("quality").alias("_quality")))
+    found = materialize(measure_texts(documents).join(known, F.col("doc_id") == F.col("_labelled"))
+                        .select("doc_id", "_quality", "stats.*").where("n_words >= 10"), "labelled_rules")
+    good = found.where("_quality = 1")
+    n, n_good = found.count(), good.count()
+    if n < 20 or not n_good:
         return None
-    forest = grow_forest(x[::2])
-    return forest._replace(limit=float(np.quantile(forest.path_lengths(x[1::2][good[1::2]]), good_lost)))
+
+    def grow(rows: pd.DataFrame) -> pd.DataFrame:
+        tree = int(rows["tree"].iloc[0])
+        return pd.DataFrame({"tree": [tree], **{name: [part.tolist()] for name, part in zip(
+            ("feature", "split", "length"), grow_tree(features(rows), tree, depth), strict=True)}})
+
+    copies = F.explode(F.sequence(F.lit(1), F.lit(-(-trees * tree_rows // n))))
+    dealt = found.withColumn("copy", copies).withColumn("tree", F.pmod(F.xxhash64("doc_id", "copy"), F.lit(trees)))
+    grown = (dealt.groupBy("tree").applyInPandas(grow, "tree long, feature array<long>, split array<double>, length array<double>")
+             .toPandas().sort_values("tree"))
+    forest = Forest(*(np.stack(grown[c]) for c in ("feature", "split", "length")), depth, -np.inf)
+    shortest = good.select(path_length(forest, F.struct(*STAT_NAMES)).alias("path")).orderBy("path").limit(int(good_lost * n_good) + 1)
+    return forest._replace(limit=shortest.agg(F.max("path")).first()[0])
 
 
 def measure(text: Column) -> Column:
     """Rule statistics of a text column, as a struct."""
-    names = [c.split()[0] for c in RULE_STATS.split(", ")]
-
     @F.pandas_udf(RULE_STATS)
     def stats(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([rule_stats(t) for t in texts], columns=names)
+        return pd.DataFrame([rule_stats(t) for t in texts], columns=STAT_NAMES)
 
     return stats(text.cast("binary"))
 
 
+def measure_texts(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``stats``, the rule statistics of the text. Documents that were measured stay as they are."""
+    if "text" not in documents.columns:
+        return documents.select("doc_id", "stats")
+    return documents.select("doc_id", measure(F.col("text")).alias("stats"))
+
+
+def path_length(forest: Forest, stats: Column) -> Column:
+    """Mean length of the paths that rule statistics take through the forest."""
+    @F.pandas_udf("double")
+    def length(rows: pd.DataFrame) -> pd.Series:
+        return pd.Series(forest.path_lengths(features(rows)))
+
+    return length(stats)
+
+
 def check_texts(documents: DataFrame, forest: Forest | None, least_words: int = 10,
                 most_repeated: int = 20) -> DataFrame:
     """``doc_id``, the rule statistics, ``base_failed``, ``path_length`` and ``kept`` for every row.
 
     A text fails outright with fewer than ``least_words`` words or if more than ``most_repeated`` percent
     of them lie in repeated runs. Others are kept unless the forest isolates them in fewer steps than
-    its limit. Null counts as empty. Other columns are ignored.
+    its limit. Null counts as empty. Other columns are ignored. The texts may have been measured before.
     """
-    @F.pandas_udf("double")
-    def path_length(stats: pd.DataFrame) -> pd.Series:
-        return pd.Series(forest.path_lengths(features(stats)))
-
-    measured = documents.select("doc_id", measure(F.col("text")).alias("stats"))
-    steps = F.lit(None).cast("double") if forest is None else path_length("stats")
+    measured = measure_texts(documents)
+    steps = F.lit(None).cast("double") if forest is None else path_length(forest, F.col("stats"))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     unusual = F.lit(False) if forest is None else F.col("path_length") < forest.limit
     return (measured.withColumn("path_length", steps).select("doc_id", "stats.*", "path_length")
@@ -172,7 +192,7 @@ def check_texts(documents: DataFrame, forest: Forest | None, least_words: int =
 
 def document_rules(spark: SparkSession, root: str) -> DataFrame:
     """Rule statistics and verdict for every document."""
-    docs = read(spark, root, "documents")
+    docs = materialize(measure_texts(read(spark, root, "documents")), "rule_stats")
     checked = check_texts(docs, fit_forest(docs, read(spark, root, "labels")))
     return checked.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                           "base_failed", "kept", "path_length")
