@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Sequence
 from functools import lru_cache
 from pathlib import Path
 
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.common import read, tokenizer_file
 from vitrine.llm.words import WordMemo
+from vitrine.session import materialize
 
 SPACED = re.compile(r" *[^ ]+| +$")
 SPACE = "▁".encode()
+TEXTS = 256  # texts whose words are encoded together
 
 
 class PieceCodec:
@@ -36,20 +39,28 @@ class PieceCodec:
         self.text = [bytes([int(self.library.id_to_piece(i)[1:-1], 16)]) if self.library.is_byte(i)
                      else b"" if self.library.is_control(i) else self.library.id_to_piece(i).encode() for i in ids]
 
-    def encode(self, text: str, begins: bool = True) -> np.ndarray:
-        """Ids of ``text``; if it doesn't begin its document, it must begin with a space."""
+    @staticmethod
+    def words(text: str, begins: bool) -> list[str]:
+        """``text`` cut at the spaces that begin its words; each word goes without that space."""
         if not text:
-            return np.zeros(0, "<i4")
+            return []
         words = text.split(" ")
         if "" in words[int(not begins):]:  # several spaces in a row belong to the word after them
             words = SPACED.findall(text)
-            words = [*words[:int(begins)], *(w[1:] for w in words[int(begins):])]
-        elif not begins:
-            words = words[1:]
-        # The library puts a space before what it encodes, which is the one that was cut off.
-        new = [w for w in set(words) if w and w not in self.by_word]
-        self.by_word.learn(new, [array("i", ids).tobytes() for ids in self.library.encode(new, num_threads=1)])
-        return np.frombuffer(b"".join(map(self.by_word.__getitem__, words)), "<i4")
+            return [*words[:int(begins)], *(w[1:] for w in words[int(begins):])]
+        return words if begins else words[1:]
+
+    def encode(self, texts: Sequence[str], begins: Sequence[bool]) -> list[np.ndarray]:
+        """Ids of each of ``texts``; one that doesn't begin its document must begin with a space."""
+        out = []
+        for at in range(0, len(texts), TEXTS):
+            lists = [self.words(t, b) for t, b in zip(texts[at:at + TEXTS], begins[at:at + TEXTS], strict=True)]
+            # The library puts a space before what it encodes, which is the one that was cut off. A call costs
+            # as much as hundreds of words, so the new words of many texts are encoded together.
+            new = [w for w in set().union(*lists) if w and w not in self.by_word]
+            self.by_word.learn(new, [array("i", ids).tobytes() for ids in self.library.encode(new, num_threads=1)])
+            out += [np.frombuffer(b"".join(map(self.by_word.__getitem__, words)), "<i4") for words in lists]
+        return out
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.text.__getitem__, ids.tolist())).replace(SPACE, b" ").decode(errors="replace")[1:]
@@ -71,7 +82,7 @@ def encode_texts(documents: DataFrame, model: str, part_chars: int = 65_536) ->
 
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series, part: pd.Series) -> pd.Series:
-        return pd.Series([codec(content).encode(t, p == 0) for t, p in zip(texts, part, strict=True)])
+        return pd.Series(codec(content).encode(texts.tolist(), (part == 0).tolist()))
 
     docs = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     short = docs.where(F.length("text") <= part_chars).withColumn("ids", encode("text", F.lit(0)))
@@ -98,6 +109,8 @@ def decode_pieces(ids: Column, model: str) -> Column:
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Pieces of every document, and whether decoding them gives its text back."""
     model = tokenizer_file("TOKENIZER_DIR", "piece_bpe_32k.model")
-    encoded = encode_texts(read(spark, root, "documents"), model)
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids",
-                          (decode_pieces(F.col("ids"), model) == F.col("text")).alias("restored"))
+    encoded = encode_texts(read(spark, root, "documents"), model).select("doc_id", "ids", F.sha2("text", 256).alias("text_hash"))
+    # Encoding and decoding in one task would take two Python processes with a model each.
+    return materialize(encoded, "pieces", batch_rows=4 * TEXTS).select(
+        "doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids",
+        (F.sha2(decode_pieces(F.col("ids"), model), 256) == F.col("text_hash")).alias("restored"))
