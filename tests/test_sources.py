@@ -3,13 +3,14 @@
 import datetime as dt
 import os
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from vitrine.session import is_local
+from vitrine.session import is_local, work_dir
 from vitrine.sources import collections as K
 from vitrine.sources.export import read_csv, read_json, write_csv, write_json
-from vitrine.sources.partitions import insert_ignore, write_partitions
+from vitrine.sources.partitions import append_new, insert_ignore, write_partitions
 from vitrine.sources.snapshots import read_snapshot, versions, write_snapshot
 
 
@@ -31,6 +32,22 @@ def test_insert_ignore_keeps_existing_rows(spark, workdir):
     assert sorted(map(tuple, out.collect())) == [("o1", "old", 1), ("o2", "z", 3), ("o3", "x", 1)]
 
 
+def test_derived_columns_are_added_last(spark, workdir):
+    path = os.path.join(workdir, "t")
+    copies = Path(work_dir(spark), "vitrine", "new_rows")
+
+    def add(*rows):
+        batch = spark.createDataFrame(rows, "id int, y int")
+        return append_new(batch, path, ["id"], "y", lambda df: df.withColumn("long_key", F.repeat(F.col("id").cast("string"), F.lit(9))))
+    assert add((1, 2016), (2, 2017)) == (2, 2)
+    before = set(copies.glob("*"))
+    assert add((2, 2018), (3, 2018)) == (1, 3)
+    assert sorted(map(tuple, spark.read.parquet(path).select("id", "y", "long_key").collect())) == [
+        (1, 2016, "1" * 9), (2, 2017, "2" * 9), (3, 2018, "3" * 9)]
+    stored, = set(copies.glob("*")) - before
+    assert spark.read.parquet(str(stored)).columns == ["id", "y"]
+
+
 def test_snapshots_switch_versions_as_units(spark, workdir):
     root = os.path.join(workdir, "mart")
     write_snapshot(spark.range(3), root)

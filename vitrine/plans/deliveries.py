@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import loading as L
-from vitrine.plans.ingest import keyed_items, keyed_orders, keyed_payments
+from vitrine.plans.ingest import keyed_items, keyed_orders, keyed_payments, with_year
 from vitrine.session import materialize
-from vitrine.sources.partitions import append_new, read_partitions
+from vitrine.sources.partitions import append_new
 from vitrine.sources.snapshots import read_or_empty, read_snapshot, write_snapshot
 
 REPORT = "delivery int, table_name string, rows_read bigint, rows_added bigint, rows_total bigint"
@@ -39,22 +39,17 @@ class Delivery:
     payments: DataFrame
 
 
-def _add(rows: DataFrame, path: str, key: list[str]) -> tuple[int, int]:
-    """Store the rows with a new key; how many these are, and how many rows the table has then."""
-    rows = materialize(rows, "delivered_rows")
-    before = read_partitions(rows.sparkSession, path, rows.schema).count()
-    after = append_new(rows, path, key, "purchase_year").count()
-    return after - before, after
-
-
 def _add_children(raw: DataFrame, orders: DataFrame, target: str, name: str, key: list[str],
-                  load: Callable[[DataFrame, DataFrame], DataFrame]) -> tuple[int, int, DataFrame]:
-    """Store new children of loaded orders; also returns the rows that have to wait."""
+                  load: Callable[[DataFrame, DataFrame], DataFrame],
+                  keyed: Callable[[DataFrame], DataFrame]) -> tuple[int, int, int, DataFrame]:
+    """Store new children of loaded orders; returns the rows read, added and stored, and those that have to wait."""
     waiting = read_or_empty(raw.sparkSession, f"{target}/waiting/{name}", raw.schema)
-    rows = materialize(raw.where("order_id is not null").unionByName(waiting).distinct(), "delivered_rows")
+    raw = materialize(raw, "delivered_rows")
+    rows = raw.where("order_id is not null").unionByName(waiting)
     # The few ids of a delivery pick their orders from the whole table, not the other way round.
     parents = materialize(orders.join(rows.select("order_id").distinct(), "order_id", "left_semi"), "delivered_orders")
-    return *_add(load(rows, parents), f"{target}/{name}", key), rows.join(parents, "order_id", "left_anti")
+    added = append_new(with_year(load(rows, parents)), f"{target}/{name}", key, "purchase_year", keyed)
+    return raw.count(), *added, rows.join(parents, "order_id", "left_anti").distinct()
 
 
 def load_delivery(spark: SparkSession, target: str, delivery: Delivery) -> DataFrame:
@@ -71,18 +66,18 @@ def load_delivery(spark: SparkSession, target: str, delivery: Delivery) -> DataF
         return spark.createDataFrame(rows, REPORT)
 
     mapping, products, sellers = (read_snapshot(spark, f"{target}/{n}") for n in ("customer_id_mapping", "products", "sellers"))
-    added = {"orders": _add(keyed_orders(L.load_orders(delivery.orders, mapping)), f"{target}/orders", ["order_id"])}
+    new = L.load_orders(delivery.orders, mapping)
+    counts = {"orders": (delivery.orders.count(), *append_new(new, f"{target}/orders", ["order_id"], "purchase_year", keyed_orders))}
     orders = spark.read.parquet(f"{target}/orders").select("order_id", "order_purchase_timestamp")
-    *added["order_items"], items = _add_children(
+    *counts["order_items"], items = _add_children(
         delivery.items, orders, target, "order_items", ["order_id", "order_item_id"],
-        lambda raw, parents: keyed_items(L.load_order_items(raw, parents, products, sellers)))
-    *added["order_payments"], payments = _add_children(
+        lambda raw, parents: L.load_order_items(raw, parents, products, sellers), keyed_items)
+    *counts["order_payments"], payments = _add_children(
         delivery.payments, orders, target, "order_payments", ["order_id", "payment_sequential"],
-        lambda raw, parents: keyed_payments(L.load_order_payments(raw, parents)))
+        L.load_order_payments, keyed_payments)
     write_snapshot(items, f"{target}/waiting/order_items")
     write_snapshot(payments, f"{target}/waiting/order_payments")
 
-    read = {"orders": delivery.orders, "order_items": delivery.items, "order_payments": delivery.payments}
-    report = spark.createDataFrame([(delivery.number, n, read[n].count(), *added[n]) for n in read], REPORT)
+    report = spark.createDataFrame([(delivery.number, n, *c) for n, c in counts.items()], REPORT)
     write_snapshot(record.unionByName(report).coalesce(1), f"{target}/deliveries")
     return report

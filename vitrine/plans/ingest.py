@@ -88,7 +88,7 @@ def load_orders(spark: SparkSession, root: str, target: str | None = None) -> Da
         *L.ORDER_OUTPUT_COLUMNS)
 
 
-def _year(df: DataFrame) -> DataFrame:
+def with_year(df: DataFrame) -> DataFrame:
     return df.withColumn("purchase_year", L.purchase_year(F.col("order_purchase_timestamp")))
 
 
@@ -99,7 +99,7 @@ def load_order_items(spark: SparkSession, root: str, target: str | None = None)
     orders = _orders(t)
     _reject_report(L.item_rules(t.items, orders, t.products, t.sellers), "order_items", target)
     items = L.load_order_items(t.items, orders, t.products, t.sellers).select(*L.ITEM_COLUMNS)
-    return _store(_year(items), target, "order_items", ["purchase_year"]).select(*L.ITEM_COLUMNS)
+    return _store(with_year(items), target, "order_items", ["purchase_year"]).select(*L.ITEM_COLUMNS)
 
 
 def load_order_payments(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -109,7 +109,7 @@ def load_order_payments(spark: SparkSession, root: str, target: str | None = Non
     orders = _orders(t)
     _reject_report(L.payment_rules(t.payments, orders), "order_payments", target)
     pays = L.load_order_payments(t.payments, orders).select(*L.PAYMENT_COLUMNS)
-    return _store(_year(pays), target, "order_payments", ["purchase_year"]).select(*L.PAYMENT_COLUMNS)
+    return _store(with_year(pays), target, "order_payments", ["purchase_year"]).select(*L.PAYMENT_COLUMNS)
 
 
 def load_reviews(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -156,12 +156,12 @@ def keyed_orders(orders: DataFrame) -> DataFrame:
 
 
 def keyed_items(items: DataFrame) -> DataFrame:
-    return _year(items.select(*L.ITEM_COLUMNS, entity_key("order", "order_id"), entity_key("product", "product_id"),
+    return with_year(items.select(*L.ITEM_COLUMNS, entity_key("order", "order_id"), entity_key("product", "product_id"),
                               entity_key("seller", "seller_id")))
 
 
 def keyed_payments(payments: DataFrame) -> DataFrame:
-    return _year(payments.select(*L.PAYMENT_COLUMNS, entity_key("order", "order_id")))
+    return with_year(payments.select(*L.PAYMENT_COLUMNS, entity_key("order", "order_id")))
 
 
 def load_parents(t: RawTables, target: str) -> dict[str, DataFrame]:

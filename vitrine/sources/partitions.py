@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.session import materialize
 from vitrine.sources.snapshots import exists
 
 
@@ -47,15 +48,20 @@ def read_partitions(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def append_new(rows: DataFrame, path: str, key: Sequence[str], partition_column: str) -> DataFrame:
-    """Add the ``rows`` whose key the partitioned table at ``path`` lacks, as new files; returns the whole table.
+def append_new(rows: DataFrame, path: str, key: Sequence[str], partition_column: str,
+               finish: Callable[[DataFrame], DataFrame] = lambda df: df) -> tuple[int, int]:
+    """Add the ``rows`` whose key the partitioned table at ``path`` lacks, as new files.
 
-    ``rows`` have each key once and are read twice: first their keys pick the stored ones among them, so that
-    a small batch needs no shuffle of the stored keys.
+    Returns how many rows were added and how many the table has then. ``rows`` have each key once. If there is a
+    table, they are stored first and read twice: their keys pick the stored ones among them, so that a small batch
+    needs no shuffle of the stored keys. ``finish`` adds columns that follow from the others; as it comes last,
+    they are never shuffled.
     """
-    spark, key = rows.sparkSession, list(key)
-    stored = read_partitions(spark, path, rows.schema).select(*key)
-    known = stored.join(rows.select(*key), key, "left_semi")
-    (rows.join(known, key, "left_anti").hint("rebalance", partition_column)
-     .write.mode("append").partitionBy(partition_column).parquet(path))
-    return read_partitions(spark, path, rows.schema)
+    spark, key, schema, before = rows.sparkSession, list(key), finish(rows).schema, 0
+    if exists(spark, path):
+        rows, stored = materialize(rows, "new_rows"), read_partitions(spark, path, schema)
+        before = stored.count()
+        rows = rows.join(stored.select(*key).join(rows.select(*key), key, "left_semi"), key, "left_anti")
+    finish(rows.hint("rebalance", partition_column)).write.mode("append").partitionBy(partition_column).parquet(path)
+    after = read_partitions(spark, path, schema).count()
+    return after - before, after
