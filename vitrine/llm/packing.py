@@ -11,6 +11,8 @@ lengths are powers of two and so need no padding.
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -28,6 +30,7 @@ from vitrine.llm.words import WordMemo, WordSplitter
 from vitrine.session import materialize
 
 K1, B = 1.2, 0.75
+SAMPLED = 100  # documents for each partition from which the partitions' borders are found
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 
@@ -38,12 +41,12 @@ class TextEncoder:
     def __init__(self, definition: str):
         self.splitter = WordSplitter(definition)
         self.model = self.splitter.library.model
-        self.by_word = WordMemo(lambda word: self._bytes(t.id for t in self.model.tokenize(word)))
+        self.by_word = WordMemo(lambda word: self._bytes([t.id for t in self.model.tokenize(word)]))
         self.by_text = WordMemo(self._between_spaces)
 
     @staticmethod
     def _bytes(ids) -> bytes:
-        return np.fromiter(ids, "<u4").tobytes()
+        return array("I", ids).tobytes()
 
     def _between_spaces(self, text: bytes) -> bytes:
         if self.splitter.holds_special(text):
@@ -71,7 +74,7 @@ class ShardIndex:
         sizes = np.array([len(d) for d in docs])
         pairs, tf = np.unique((np.concatenate(docs).astype(np.int64) << 32)
                               | np.repeat(np.arange(len(docs)), sizes), return_counts=True)
-        terms, self.docs = pairs >> 32, (pairs & 0xFFFFFFFF).astype(np.int32)
+        terms, self.docs = pairs >> 32, pairs & 0xFFFFFFFF
         self.terms, self.starts, df = np.unique(terms, return_index=True, return_counts=True)
         self.ends = self.starts + df
         norm = K1 * (1 - B + B * sizes / statistics.mean_length)
@@ -173,21 +176,37 @@ def term_statistics(tokens: DataFrame, n_docs: int, n_tokens: int) -> TermStatis
     return TermStatistics(np.log1p((n_docs - df + 0.5) / (df + 0.5)), n_tokens / max(n_docs, 1))
 
 
-def group_by_seed(tokens: DataFrame, seeds: int, statistics: TermStatistics) -> DataFrame:
-    """``tokens`` with ``near``, the number of the most similar of ``seeds`` different documents, chosen by hash."""
+def deal_by_seed(tokens: DataFrame, seeds: int, statistics: TermStatistics, n_docs: int, partitions: int) -> DataFrame:
+    """``tokens`` in ``partitions``, ordered by ``near``, the number of the most similar seed document.
+
+    The seeds are ``seeds`` different documents, chosen by hash. Partitions are ranges of the order. Their
+    borders come from a sample, as Spark would search the seeds for every document once more to find them.
+    """
     chosen = tokens.select("text_hash").distinct().orderBy("text_hash").limit(seeds)
     rows = tokens.join(F.broadcast(chosen), "text_hash").groupBy("text_hash").agg(F.first("ids").alias("ids")).collect()
     texts = [bytes(r["ids"]) for r in sorted(rows, key=lambda r: r["text_hash"])]
-
-    @F.pandas_udf("int")
-    def nearest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        index = ShardIndex([np.frombuffer(t, "<u4") for t in texts], statistics)
-        unused = np.zeros(len(texts), bool)
-        for ids in batches:
-            found = (index.neighbours(np.frombuffer(i, "<u4"), unused, 1) for i in ids)
-            yield pd.Series([int(f[0]) if len(f) else 0 for f in found], dtype="int32")
-
-    return tokens.withColumn("near", nearest("ids") if len(texts) > 1 else F.lit(0))
+    order = ["near", "text_hash", "id_hash"]
+    tokens = tokens.withColumn("id_hash", F.xxhash64("doc_id"))
+    if len(texts) < 2:
+        return tokens.withColumn("near", F.lit(0)).repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+
+    def placed(rows: DataFrame, borders: list[tuple]) -> DataFrame:
+        @F.pandas_udf("near int, part int")
+        def place(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+            index = ShardIndex([np.frombuffer(t, "<u4") for t in texts], statistics)
+            unused = np.zeros(len(texts), bool)
+            for ids, *hashes in batches:
+                found = (index.neighbours(np.frombuffer(i, "<u4"), unused, 1) for i in ids)
+                near = [int(f[0]) if len(f) else 0 for f in found]
+                part = [bisect_right(borders, row) for row in zip(near, *hashes, strict=True)]
+                yield pd.DataFrame({"near": near, "part": part}, dtype="int32")
+
+        return rows.withColumn("place", place("ids", "text_hash", "id_hash")).select("doc_id", "ids", "text_hash", "id_hash", "place.*")
+
+    sample = tokens.sample(min(1.0, SAMPLED * partitions / n_docs), seed=0) if partitions > 1 else tokens.limit(0)
+    keys = sorted(map(tuple, placed(sample, []).select(*order).collect()))
+    borders = [keys[len(keys) * i // partitions] for i in range(1, partitions)] if keys else []
+    return placed(tokens, borders).repartitionById(partitions, F.col("part")).sortWithinPartitions(*order)
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2,
@@ -248,8 +267,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, window: int = 4096, end
         if docs:
             yield packed()
 
-    order = ["near", "text_hash", F.xxhash64("doc_id")]
-    dealt = group_by_seed(tokens, shards, statistics).repartitionByRange(shards // 2 + 1, *order).sortWithinPartitions(*order)
+    dealt = deal_by_seed(tokens, shards, statistics, n_docs, shards // 2 + 1)
     return dealt.select("doc_id", "ids", "near").mapInArrow(pack, PIECES)
 
 

@@ -26,11 +26,12 @@ class WordSplitter:
         config = json.loads(definition)
         self.library = Tokenizer.from_str(definition)
         self.special = [t["content"].encode() for t in config["added_tokens"]]
+        self.shortest = min(map(len, self.special), default=0)
         self.pattern = regex.compile(config["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.symbols = dict(enumerate(byte_symbols()))
 
     def holds_special(self, text: bytes) -> bool:
-        return any(t in text for t in self.special)
+        return len(text) >= self.shortest and any(t in text for t in self.special)
 
     def normalized(self, text: str) -> str:
         # Python lowers case as the library does, but for a sigma that ends a word.
@@ -40,8 +41,10 @@ class WordSplitter:
 
     def words(self, text: bytes) -> list[str]:
         """Words of a text without white space; letters alone are one word."""
-        plain = self.normalized(text.decode())
+        plain = text.lower().decode() if text.isascii() else self.normalized(text.decode())
         found = [plain] if plain.isalpha() else self.pattern.findall(plain)
+        if plain.isascii() and plain.isprintable():
+            return found
         return [w if w.isascii() and w.isprintable() else w.encode().decode("latin-1").translate(self.symbols)
                 for w in found]
 
