@@ -11,7 +11,6 @@ lengths are powers of two and so need no padding.
 
 from __future__ import annotations
 
-from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,42 +20,24 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm.byte_pairs import TextEncoder
 from vitrine.llm.common import read, tokenizer_file
-from vitrine.llm.words import WordMemo, WordSplitter
 from vitrine.session import materialize
 
 K1, B = 1.2, 0.75
+TEXT_BYTES = 8_000_000  # of the texts that a task encodes at a time, if they are more than one
+COMMON = 8  # a term that more than one in so many documents has is stored with a weight for each
+SCORES = 2_000_000  # scores, or terms of documents, that a task holds at a time
 SAMPLED = 100  # documents for each partition from which the partitions' borders are found
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 
 
-class TextEncoder:
-    """Token ids of texts as the tokenizers library gives them, as little-endian 32-bit bytes."""
-
-    def __init__(self, definition: str):
-        self.splitter = WordSplitter(definition)
-        self.model = self.splitter.library.model
-        self.by_word = WordMemo(lambda word: self._bytes([t.id for t in self.model.tokenize(word)]))
-        self.by_text = WordMemo(self._between_spaces)
-
-    @staticmethod
-    def _bytes(ids) -> bytes:
-        return array("I", ids).tobytes()
-
-    def _between_spaces(self, text: bytes) -> bytes:
-        if self.splitter.holds_special(text):
-            return self._bytes(self.splitter.library.encode(text.decode(), add_special_tokens=False).ids)
-        return b"".join(map(self.by_word.__getitem__, self.splitter.words(text)))
-
-    def encode(self, text: bytes) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.by_text.__getitem__, text.split())), "<u4")
-
-
 @lru_cache(1)
 def encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
@@ -68,29 +49,48 @@ class TermStatistics(NamedTuple):
 
 
 class ShardIndex:
-    """Inverted index over a shard's token ids with BM25 weights."""
+    """Inverted index over a shard's token ids with BM25 weights.
+
+    Terms that many documents hold have a weight for every document, the others a list of documents.
+    """
 
     def __init__(self, docs: list[np.ndarray], statistics: TermStatistics):
         sizes = np.array([len(d) for d in docs])
         pairs, tf = np.unique((np.concatenate(docs).astype(np.int64) << 32)
                               | np.repeat(np.arange(len(docs)), sizes), return_counts=True)
         terms, self.docs = pairs >> 32, pairs & 0xFFFFFFFF
-        self.terms, self.starts, df = np.unique(terms, return_index=True, return_counts=True)
-        self.ends = self.starts + df
+        known, starts, df = np.unique(terms, return_index=True, return_counts=True)
         norm = K1 * (1 - B + B * sizes / statistics.mean_length)
         self.weights = statistics.idf[terms] * tf * (K1 + 1) / (tf + norm[self.docs])
         self.n = len(docs)
+        common = df * COMMON > self.n
+        order = np.argsort(~common, kind="stable")
+        self.n_terms, self.n_common = len(known), int(common.sum())
+        self.columns = np.full(len(statistics.idf), self.n_terms)  # the last column is for terms of no document
+        self.columns[known[order]] = np.arange(self.n_terms)
+        self.starts, self.sizes = starts[order][self.n_common:], df[order][self.n_common:]
+        self.common = np.zeros((self.n_common, self.n))
+        held = np.repeat(common, df)
+        self.common[self.columns[terms[held]], self.docs[held]] = self.weights[held]
+
+    def scores(self, docs: list[np.ndarray]) -> np.ndarray:
+        """A row for each of ``docs`` with its similarity to every document of the index."""
+        has = np.zeros((len(docs), self.n_terms + 1), bool)
+        has[np.repeat(np.arange(len(docs)), [len(d) for d in docs]), self.columns[np.concatenate(docs)]] = True
+        out = has[:, :self.n_common].astype(float) @ self.common
+        doc, term = np.nonzero(has[:, self.n_common:-1])
+        sizes = self.sizes[term]
+        at = np.repeat(self.starts[term] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return out + np.bincount(np.repeat(doc, sizes) * self.n + self.docs[at], self.weights[at], out.size).reshape(out.shape)
+
+    def most_similar(self, docs: list[np.ndarray]) -> np.ndarray:
+        """For each of ``docs`` the index's document that is most similar to it, or 0."""
+        step = max(SCORES // max(self.n, self.n_terms), 1)
+        return np.concatenate([self.scores(docs[i:i + step]).argmax(1) for i in range(0, len(docs), step)])
 
     def neighbours(self, doc: np.ndarray, used: np.ndarray, wanted: int) -> np.ndarray:
         """Unused documents that share a term with ``doc``, best first, at most ``wanted``."""
-        terms = np.unique(doc)
-        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-        known = at[self.terms[at] == terms]
-        if not len(known):
-            return known
-        spans = [slice(a, b) for a, b in zip(self.starts[known].tolist(), self.ends[known].tolist(), strict=True)]
-        scores = np.bincount(np.concatenate([self.docs[s] for s in spans]),
-                             np.concatenate([self.weights[s] for s in spans]), self.n)
+        scores = self.scores([doc])[0]
         scores[used] = 0
         if wanted < self.n:
             top = np.argpartition(-scores, wanted)[:wanted]
@@ -160,13 +160,16 @@ def _sequence(pieces: list, sequence: int) -> Iterator[tuple]:
 def term_statistics(tokens: DataFrame, n_docs: int, n_tokens: int) -> TermStatistics:
     """Statistics over all rows of ``tokens``. As many numbers as the vocabulary has reach the driver."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        df = np.zeros(0, np.int64)
+        df = last = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                terms = np.unique(np.frombuffer(ids.as_py(), "<u4"))
-                if terms[-1] >= len(df):
-                    df = np.pad(df, (0, int(terms[-1]) + 1 - len(df)))
-                df[terms] += 1
+                terms = np.frombuffer(ids.as_py(), "<u4")
+                more = max(int(terms.max()) + 1 - len(df), 0)
+                if more:
+                    df, last = np.pad(df, (0, more)), np.pad(last, (0, more))
+                places = np.arange(len(terms))
+                last[terms] = places
+                df[terms[last[terms] == places]] += 1
         terms = np.flatnonzero(df)
         yield pa.RecordBatch.from_arrays([pa.array(terms, pa.int64()), pa.array(df[terms], pa.int64())], ["term", "df"])
 
@@ -194,10 +197,8 @@ def deal_by_seed(tokens: DataFrame, seeds: int, statistics: TermStatistics, n_do
         @F.pandas_udf("near int, part int")
         def place(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
             index = ShardIndex([np.frombuffer(t, "<u4") for t in texts], statistics)
-            unused = np.zeros(len(texts), bool)
             for ids, *hashes in batches:
-                found = (index.neighbours(np.frombuffer(i, "<u4"), unused, 1) for i in ids)
-                near = [int(f[0]) if len(f) else 0 for f in found]
+                near = index.most_similar([np.frombuffer(i, "<u4") for i in ids]).tolist()
                 part = [bisect_right(borders, row) for row in zip(near, *hashes, strict=True)]
                 yield pd.DataFrame({"near": near, "part": part}, dtype="int32")
 
@@ -224,10 +225,13 @@ def pack_documents(documents: DataFrame, tokenizer: str, window: int = 4096, end
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(definition).encode, np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            ids = [encode(text.as_py() or b"").tobytes() + end for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            before = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy().astype(np.int64)) // TEXT_BYTES
+            for rows in np.split(np.arange(len(before)), np.flatnonzero(np.diff(before)) + 1):
+                part = batch.slice(rows[0], len(rows)) if len(rows) else batch
+                ids = [text.tobytes() + end for text in encode(part.column(1))]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
-    tokens = materialize(documents.select("doc_id", F.col("text").cast("binary")).mapInArrow(encode, "doc_id long, ids binary")
+    tokens = materialize(documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
                          .withColumn("text_hash", F.xxhash64("ids")), "tokens")
     n_docs, n_bytes = tokens.agg(F.count("*"), F.sum(F.length("ids"))).first()
     n_tokens = (n_bytes or 0) // 4
